@@ -18,6 +18,7 @@ from dosewise.model import (
 )
 from dosewise.operators import aggregates, dedup, filters, joins, projection
 from dosewise.plans import normalize, reports, validate
+from dosewise.sources import feed, snapshot
 from dosewise.sources.tables import read_stored_warehouse, read_table
 
 
@@ -246,3 +247,28 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]
+
+
+# ---------------------------------------------------------------- feed pages and snapshots
+
+def paged_api_scan(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+    """Pages 0..max_pages-1 of every fetch run, the recorded responses standing in for the
+    HTTP feed: the earliest delivery of each page, unparsed. (:mod:`dosewise.sources.feed_api`
+    is the live HTTP source with the same output.)"""
+    return feed.earliest_deliveries(read_table(spark, data_dir, "feed_pages"), max_pages)
+
+
+def page_prefix(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+    """Per fetch run: where it stops, how many pages it keeps, and whether it failed."""
+    pages = feed.earliest_deliveries(read_table(spark, data_dir, "feed_pages"), max_pages)
+    return feed.page_prefix(pages, max_pages)
+
+
+def unnest_records(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+    """The records of every run's kept pages, in arrival order (run_id, page, pos)."""
+    return feed.unnest_records(read_table(spark, data_dir, "feed_pages"), max_pages)
+
+
+def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of JSON array snapshot files, in (file_id, pos) order; unparseable files give none."""
+    return snapshot.scan_array_files(read_table(spark, data_dir, "snapshot_files"))

@@ -387,3 +387,95 @@ SELECT 'fk', tabela, coluna, referencia, linhas FROM ({CHECK_FOREIGN_KEYS})
 """
 
 REPORT_SUITE = _suite(*_WH)
+
+# -- feed pages and snapshots ----------------------------------------------------------
+
+_RECORD_FIELD_LIST = (
+    "codigo_documento data_vacina codigo_lote_vacina status_documento codigo_paciente tipo_sexo_paciente "
+    "numero_idade_paciente numero_cep_paciente descricao_nacionalidade_paciente codigo_raca_cor_paciente "
+    "nome_raca_cor_paciente codigo_etnia_indigena_paciente nome_etnia_indigena_paciente "
+    "codigo_municipio_paciente nome_municipio_paciente sigla_uf_paciente nome_uf_paciente "
+    "codigo_cnes_estabelecimento nome_razao_social_estabelecimento nome_fantasia_estalecimento "
+    "codigo_municipio_estabelecimento nome_municipio_estabelecimento sigla_uf_estabelecimento "
+    "nome_uf_estabelecimento codigo_tipo_estabelecimento descricao_tipo_estabelecimento "
+    "codigo_natureza_estabelecimento descricao_natureza_estabelecimento codigo_vacina descricao_vacina "
+    "sigla_vacina codigo_vacina_fabricante descricao_vacina_fabricante codigo_vacina_grupo_atendimento "
+    "descricao_vacina_grupo_atendimento codigo_vacina_categoria_atendimento "
+    "descricao_vacina_categoria_atendimento codigo_dose_vacina descricao_dose_vacina codigo_local_aplicacao "
+    "descricao_local_aplicacao codigo_via_administracao descricao_via_administracao "
+    "codigo_estrategia_vacinacao descricao_estrategia_vacinacao codigo_condicao_maternal "
+    "descricao_condicao_maternal codigo_origem_registro descricao_origem_registro codigo_sistema_origem "
+    "descricao_sistema_origem"
+).split()
+
+_FIELDS_FROM_E = ", ".join(f"json_extract_string(e, '$.\"{f}\"') AS {f}" for f in _RECORD_FIELD_LIST)
+
+_DELIVERIES = """
+SELECT run_id, page, status, body, fetched_at FROM feed_pages WHERE page >= 0 AND page < 100
+QUALIFY row_number() OVER (PARTITION BY run_id, page ORDER BY fetched_at) = 1
+"""
+
+PAGED_API_SCAN = _DELIVERIES
+
+_PREFIX = f"""
+WITH d AS ({_DELIVERIES}),
+j AS (
+  SELECT run_id, page, status,
+         CASE WHEN coalesce(json_valid(body), false) THEN CAST(body AS JSON) END AS jb FROM d
+),
+o AS (
+  SELECT run_id, page, status,
+         coalesce(json_type(jb) = 'OBJECT', false) AS is_object,
+         CASE WHEN json_type(jb) = 'OBJECT' THEN json_array_length(jb, '$.doses_aplicadas_pni') END AS n
+  FROM j
+),
+f AS (
+  SELECT run_id, page,
+         status <> 200 OR (is_object AND coalesce(n, 0) = 0) AS stop,
+         status = 200 AND NOT is_object AS malformed,
+         row_number() OVER (PARTITION BY run_id ORDER BY page) - 1 AS rk
+  FROM o
+),
+r AS (
+  SELECT run_id, min(CASE WHEN stop THEN page END) AS bad, min(CASE WHEN page <> rk THEN rk END) AS gap,
+         count(*) AS n
+  FROM f GROUP BY run_id
+),
+s AS (
+  SELECT run_id,
+         CASE WHEN bad IS NULL THEN coalesce(gap, CASE WHEN n < 100 THEN n END)
+              WHEN coalesce(gap, CASE WHEN n < 100 THEN n END) IS NULL THEN bad
+              ELSE least(bad, coalesce(gap, CASE WHEN n < 100 THEN n END)) END AS stop_page
+  FROM r
+)
+SELECT s.run_id, CAST(s.stop_page AS INTEGER) AS stop_page, CAST(coalesce(s.stop_page, 100) AS INTEGER) AS kept_pages,
+       coalesce((SELECT bool_or(f.malformed) FROM f WHERE f.run_id = s.run_id AND f.page < coalesce(s.stop_page, 100)),
+                false) AS failed
+FROM s
+"""
+
+PAGE_PREFIX = _PREFIX
+
+UNNEST_RECORDS = f"""
+WITH d AS ({_DELIVERIES}),
+p AS ({_PREFIX}),
+k AS (
+  SELECT d.run_id, d.page, json_extract(d.body, '$.doses_aplicadas_pni[*]') AS elems
+  FROM d JOIN p ON d.run_id = p.run_id
+  WHERE NOT p.failed AND d.page < coalesce(p.stop_page, 100)
+),
+x AS (SELECT run_id, page, CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos, unnest(elems) AS e FROM k)
+SELECT run_id, page, pos, {_FIELDS_FROM_E} FROM x
+"""
+
+FETCH_FEED_SNAPSHOT = UNNEST_RECORDS
+
+JSON_SNAPSHOT_SCAN = f"""
+WITH v AS (
+  SELECT file_id, CASE WHEN coalesce(json_valid(content), false) THEN CAST(content AS JSON) END AS jc
+  FROM snapshot_files
+),
+a AS (SELECT file_id, json_extract(jc, '$[*]') AS elems FROM v WHERE json_type(jc) = 'ARRAY'),
+x AS (SELECT file_id, CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos, unnest(elems) AS e FROM a)
+SELECT file_id, pos, {_FIELDS_FROM_E} FROM x
+"""
