@@ -14,14 +14,30 @@ from pyspark.sql import functions as F
 from dosewise.functions import age_band as _age_band
 from dosewise.functions import parse_age, weekday_name as _weekday_name, weekday_number as _weekday_number
 from dosewise.model import (
-    DEFAULT_CITY, FACILITY_ROLE, MUNICIPIO, NO_RECORD_SITE, ORDER_COLUMN, PACIENTE, PATIENT_ROLE, SPECS,
+    DEFAULT_CITY, FACILITY_ROLE, FLAT_SCHEMA, MUNICIPIO, NO_RECORD_SITE, ORDER_COLUMN, PACIENTE, PATIENT_ROLE,
+    SPECS,
 )
 from dosewise.operators import aggregates, dedup, filters, joins, projection
-from dosewise.plans import normalize, reports, validate
-from dosewise.sources import feed, snapshot
+from dosewise.plans import load, normalize, reports, validate
+from dosewise.session import new_work_dir
+from dosewise.sources import feed, snapshot, warehouse
 from dosewise.sources.tables import read_stored_warehouse, read_table
 
 
+# Default SQL of ``sql_over_tables``: the age-band report written against the load's table names.
+DEFAULT_SQL = """
+SELECT CASE WHEN idade < 12 THEN 'Crianças (0-11)'
+            WHEN idade BETWEEN 12 AND 17 THEN 'Adolescentes (12-17)'
+            WHEN idade BETWEEN 18 AND 59 THEN 'Adultos (18-59)'
+            WHEN idade >= 60 THEN 'Idosos (60+)'
+            ELSE 'Não Informado' END AS faixa_etaria,
+       COUNT(*) AS total_aplicacoes
+FROM Paciente JOIN Aplicacao ON Paciente.id = Aplicacao.paciente_fk
+GROUP BY 1
+ORDER BY total_aplicacoes DESC, faixa_etaria
+"""
+
+
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "dose_records")
 
@@ -272,3 +288,78 @@ def unnest_records(spark: SparkSession, data_dir: str, max_pages: int = feed.DEF
 def json_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of JSON array snapshot files, in (file_id, pos) order; unparseable files give none."""
     return snapshot.scan_array_files(read_table(spark, data_dir, "snapshot_files"))
+
+
+# ---------------------------------------------------------------- sinks and loads
+
+def json_snapshot_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every flat record as a JSON Lines snapshot (arrival order included) and read it back."""
+    path = f"{new_work_dir(spark, 'snapshot')}/records"
+    records = _records(spark, data_dir)
+    snapshot.write_json_lines(records, path, [ORDER_COLUMN])
+    return snapshot.read_json_lines(spark, path, FLAT_SCHEMA)
+
+
+def table_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the stored patient rows to an empty Paciente table location and read it back."""
+    path = f"{new_work_dir(spark, 'table')}/Paciente"
+    return warehouse.table_sink(read_table(spark, data_dir, "wh_paciente"), PACIENTE, path)
+
+
+def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL) -> DataFrame:
+    """Run SQL text over the stored tables, exposed under the load's table names."""
+    for name, df in _wh(spark, data_dir).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def fetch_feed_snapshot(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+    """Collect every run's kept pages, write the raw snapshot and return it read back."""
+    path = f"{new_work_dir(spark, 'feed')}/snapshot"
+    load.feed_snapshot(read_table(spark, data_dir, "feed_pages"), path, max_pages)
+    return load.read_feed_snapshot(spark, path)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish all 20 tables from the flat records; returns the manifest."""
+    root = f"{new_work_dir(spark, 'warehouse')}"
+    return load.full_refresh(_records(spark, data_dir), root)
+
+
+def collect_and_load(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+    """Feed responses → raw snapshot → read back → full refresh; returns the manifest."""
+    work = new_work_dir(spark, "collect")
+    return load.collect_and_load(read_table(spark, data_dir, "feed_pages"), work, f"{work}/warehouse", max_pages)
+
+
+def reload_from_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from saved JSON array snapshot files; returns the manifest."""
+    work = new_work_dir(spark, "reload")
+    return load.reload_from_array_files(read_table(spark, data_dir, "snapshot_files"), work, f"{work}/warehouse")
+
+
+def incremental_merge_load(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
+    """Full refresh of the records below ``cutoff``, then a merge of the rest; returns the
+    manifest, which equals a full refresh over all records. Without a cutoff the median
+    arrival order is used."""
+    records = _records(spark, data_dir)
+    if cutoff is None:
+        cutoff = records.select(F.percentile_approx(ORDER_COLUMN, 0.5)).first()[0]
+    root = new_work_dir(spark, "merge")
+    load.full_refresh(records.where(F.col(ORDER_COLUMN) < cutoff), root)
+    return load.merge_load(records.where(F.col(ORDER_COLUMN) >= cutoff), root)
+
+
+def validate_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key violation of the stored warehouse, written as a table and read back."""
+    path = f"{new_work_dir(spark, 'violations')}/violations"
+    return load.stage(validate.stored_violations(spark, data_dir), path)
+
+
+def report_suite_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully reload the warehouse from the flat records, then run the six reports on it."""
+    root = new_work_dir(spark, "warehouse")
+    load.full_refresh(_records(spark, data_dir), root)
+    t = warehouse.Warehouse(spark, root).tables()
+    return reports.report_suite(t["Aplicacao"], t["Paciente"], t["Estabelecimento"], t["Municipio"],
+                                t["LocalAplicacao"])

@@ -479,3 +479,50 @@ a AS (SELECT file_id, json_extract(jc, '$[*]') AS elems FROM v WHERE json_type(j
 x AS (SELECT file_id, CAST(generate_subscripts(elems, 1) - 1 AS INTEGER) AS pos, unnest(elems) AS e FROM a)
 SELECT file_id, pos, {_FIELDS_FROM_E} FROM x
 """
+
+# -- loads ---------------------------------------------------------------------------------
+
+# Table name and key field of every single-role table, in load order.
+_KEYED = (
+    ("RacaCor", "codigo_raca_cor_paciente"), ("EtniaIndigena", "codigo_etnia_indigena_paciente"),
+    ("Fabricante", "codigo_vacina_fabricante"), ("DoseVacina", "codigo_dose_vacina"),
+    ("GrupoAtendimento", "codigo_vacina_grupo_atendimento"),
+    ("CategoriaAtendimento", "codigo_vacina_categoria_atendimento"),
+    ("TipoEstabelecimento", "codigo_tipo_estabelecimento"),
+    ("NaturezaEstabelecimento", "codigo_natureza_estabelecimento"),
+    ("LocalAplicacao", "codigo_local_aplicacao"), ("ViaAdministracao", "codigo_via_administracao"),
+    ("EstrategiaVacinacao", "codigo_estrategia_vacinacao"), ("CondicaoMaternal", "codigo_condicao_maternal"),
+    ("OrigemRegistro", "codigo_origem_registro"), ("SistemaOrigem", "codigo_sistema_origem"),
+    ("Paciente", "codigo_paciente"), ("Estabelecimento", "codigo_cnes_estabelecimento"),
+    ("Vacina", "codigo_vacina"), ("Aplicacao", "codigo_documento"),
+)
+
+
+def _manifest(records: str) -> str:
+    """Row count per table of a load over the records relation: distinct non-null keys."""
+    parts = [f"SELECT '{t}' AS tabela, count(DISTINCT {k}) AS linhas FROM {records}" for t, k in _KEYED]
+    parts.append(
+        f"SELECT 'UF', count(DISTINCT s) FROM (SELECT sigla_uf_paciente AS s FROM {records} "
+        f"UNION ALL SELECT sigla_uf_estabelecimento FROM {records})"
+    )
+    parts.append(
+        f"SELECT 'Municipio', count(DISTINCT c) FROM (SELECT codigo_municipio_paciente AS c FROM {records} "
+        f"UNION ALL SELECT codigo_municipio_estabelecimento FROM {records})"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+FULL_REFRESH = _manifest("dose_records")
+INCREMENTAL_MERGE_LOAD = FULL_REFRESH
+COLLECT_AND_LOAD = f"WITH recs AS ({UNNEST_RECORDS}) " + _manifest("recs")
+RELOAD_FROM_SNAPSHOT_FILES = f"WITH recs AS ({JSON_SNAPSHOT_SCAN}) " + _manifest("recs")
+
+JSON_SNAPSHOT_SINK = "SELECT * FROM dose_records"
+TABLE_SINK = "SELECT id, sexo, idade, cep, nacionalidade, raca_cor_fk, municipio_fk, etnia_indigena_fk FROM wh_paciente"
+
+REPORT_SUITE_AFTER_LOAD = (
+    f"WITH Aplicacao AS ({FACT_APLICACAO}), Paciente AS ({ENTITY_PACIENTE}), "
+    f"Estabelecimento AS ({ENTITY_ESTABELECIMENTO}), Municipio AS ({DIM_MUNICIPIO}), "
+    f"LocalAplicacao AS ({DIM_LOCAL_APLICACAO}) "
+    + _suite("Aplicacao", "Paciente", "Estabelecimento", "Municipio", "LocalAplicacao")
+)
