@@ -22,6 +22,7 @@ from dosewise.plans import load, normalize, reports, validate
 from dosewise.session import new_work_dir
 from dosewise.sources import feed, snapshot, warehouse
 from dosewise.sources.tables import read_stored_warehouse, read_table
+from dosewise.streaming import feed_stream
 
 
 # Default SQL of ``sql_over_tables``: the age-band report written against the load's table names.
@@ -363,3 +364,18 @@ def report_suite_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     t = warehouse.Warehouse(spark, root).tables()
     return reports.report_suite(t["Aplicacao"], t["Paciente"], t["Estabelecimento"], t["Municipio"],
                                 t["LocalAplicacao"])
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+    """Ingest the recorded feed responses as a stream into the raw snapshot, then read it back.
+
+    The stream runs until every available response is processed (``availableNow``), one
+    file per micro-batch, with its progress checkpointed in the shared folder.
+    """
+    work = new_work_dir(spark, "stream")
+    query = feed_stream.start_feed_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", max_pages,
+                                          files_per_batch=1, file_pattern="feed_pages.parquet")
+    query.awaitTermination()
+    return feed_stream.read_snapshot(spark, f"{work}/out")

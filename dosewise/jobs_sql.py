@@ -526,3 +526,5 @@ REPORT_SUITE_AFTER_LOAD = (
     f"LocalAplicacao AS ({DIM_LOCAL_APLICACAO}) "
     + _suite("Aplicacao", "Paciente", "Estabelecimento", "Municipio", "LocalAplicacao")
 )
+
+STREAM_FEED_INGEST = UNNEST_RECORDS
