@@ -19,7 +19,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from dosewise.model import PAGE_MEMBER
@@ -109,3 +109,19 @@ def register_feed_source(spark: SparkSession, fetch: Fetch | None = None, name:
     })
     spark.dataSource.register(source)
     return name
+
+
+def fetch_run(spark: SparkSession, log_path: str, url: str, run_id: int, source: str = "dosewise_feed",
+              **options) -> DataFrame:
+    """Fetch one run from the feed into the response log at ``log_path`` (appended) and
+    return the log read back.
+
+    The responses are written once before anything reads them: the stop search and the
+    unnesting both read the pages, and reading the live source twice would request every
+    page twice.
+    """
+    reader = spark.read.format(source).option("url", url).option("run_id", run_id)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    reader.load().write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
