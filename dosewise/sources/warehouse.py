@@ -121,7 +121,7 @@ class Warehouse:
     # ------------------------------------------------------------------ writing
 
     def publish(self, state: Mapping[str, DataFrame], order: Sequence[str], kind: str = "full_refresh",
-                parallelism: int = 4) -> str:
+                parallelism: int = 8) -> str:
         """Write a new version from per-table state frames, check its keys, then commit it.
 
         ``state[name]`` holds the table's declared columns plus ``_rank`` and the ``order``
