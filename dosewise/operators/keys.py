@@ -59,3 +59,37 @@ def foreign_key_violations(edges: Sequence[Edge]) -> DataFrame:
         .select(F.lit(e.child).alias("tabela"), F.lit(e.column).alias("coluna"), "referencia", "linhas")
         for e in edges
     ])
+
+
+def stacked_key_violations(tables: Sequence[KeyedTable], edges: Sequence[Edge]) -> tuple[DataFrame, DataFrame]:
+    """All primary- and foreign-key checks of many tables in two shuffles instead of one per key.
+
+    Every table's keys are stacked as (tabela, chave): one aggregate finds keys stored twice
+    or null. Every child's references are stacked as (parent, tabela, coluna, referencia)
+    from one scan per child table, pre-aggregated per distinct reference, and checked in one
+    anti join against the stacked keys of the referenced tables. Returns the same rows as
+    :func:`primary_key_violations` and :func:`foreign_key_violations`.
+    """
+    keys = _union([t.df.select(F.lit(t.name).alias("tabela"), F.col(t.key).cast("string").alias("chave"))
+                   for t in tables])
+    pk = (keys.groupBy("tabela", "chave").agg(F.count(F.lit(1)).alias("linhas"))
+          .where((F.col("linhas") > 1) | F.col("chave").isNull()))
+    by_child: dict[str, list[Edge]] = {}
+    for e in edges:
+        by_child.setdefault(e.child, []).append(e)
+    refs = _union([
+        group[0].child_df.select(F.inline(F.array(*[
+            F.struct(F.lit(e.parent).alias("__parent"), F.lit(e.column).alias("coluna"),
+                     F.col(e.column).cast("string").alias("referencia"))
+            for e in group
+        ]))).select(F.lit(child).alias("tabela"), "__parent", "coluna", "referencia")
+        for child, group in by_child.items()
+    ])
+    referenced = {e.parent for e in edges}
+    parent_keys = keys.where(F.col("tabela").isin(sorted(referenced))).select(
+        F.col("tabela").alias("__parent"), F.col("chave").alias("referencia"))
+    fk = (refs.where(F.col("referencia").isNotNull())
+          .groupBy("tabela", "coluna", "__parent", "referencia").agg(F.count(F.lit(1)).alias("linhas"))
+          .join(parent_keys, ["__parent", "referencia"], "left_anti")
+          .select("tabela", "coluna", "referencia", "linhas"))
+    return pk.select("tabela", "chave", "linhas"), fk

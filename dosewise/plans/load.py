@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewise.model import ORDER_COLUMN, RANK_COLUMN, RECORD_FIELDS, WAREHOUSE, TableSpec
+from dosewise.model import (
+    APLICACAO, ESTABELECIMENTO, ORDER_COLUMN, PACIENTE, RANK_COLUMN, RECORD_FIELDS, VACINA, WAREHOUSE, TableSpec,
+)
 from dosewise.functions.age import parse_age
-from dosewise.operators.dedup import candidate_rows, first_per_key
+from dosewise.operators.dedup import candidate_rows, first_per_key, keep_first
 from dosewise.sources import feed, snapshot
 from dosewise.sources.warehouse import EmptyInputError, Warehouse
 
@@ -46,16 +48,66 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# The 16 code tables (14 lookups, UF, Municipio): few distinct keys each, so they are built
+# together in one pass over the records and one shuffle.
+ENTITIES = (PACIENTE, ESTABELECIMENTO, VACINA, APLICACAO)
+DIMENSIONS = tuple(s for s in WAREHOUSE if s not in ENTITIES)
+_VALUES = ("__v1", "__v2")
+
+
+def dimension_candidates(raw: DataFrame, order: Sequence[str] = (ORDER_COLUMN,),
+                         specs: Sequence[TableSpec] = DIMENSIONS) -> DataFrame:
+    """(tabela, _rank, __key, __v1, __v2, order...): every (table, role) projection of every
+    record, stacked in one scan; rows with a null key are dropped."""
+    structs = []
+    for spec in specs:
+        for rank, mapping in enumerate(spec.roles):
+            sources = [src for _, src in mapping]
+            values = [F.col(v) for v in sources[1:]] + [F.lit(None).cast("string")] * (3 - len(sources))
+            structs.append(F.struct(
+                F.lit(spec.name).alias("tabela"), F.lit(rank).alias(RANK_COLUMN), F.col(sources[0]).alias("__key"),
+                *[v.alias(n) for v, n in zip(values, _VALUES)],
+            ))
+    stacked = raw.select(*[F.col(o) for o in order], F.inline(F.array(*structs)))
+    return stacked.where(F.col("__key").isNotNull()).select("tabela", RANK_COLUMN, "__key", *_VALUES, *order)
+
+
+def dimension_winners(candidates: DataFrame, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
+    """The winner per (table, key): earliest role, then earliest arrival."""
+    return keep_first(candidates, ["tabela", "__key"], [RANK_COLUMN, *order])
+
+
+def dimension_state(winners: DataFrame, spec: TableSpec, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
+    """One dimension's state (declared columns, _rank, order) out of the stacked winners."""
+    cols = spec.columns
+    named = [F.col("__key").alias(cols[0])] + [F.col(v).alias(c) for v, c in zip(_VALUES, cols[1:])]
+    return winners.where(F.col("tabela") == spec.name).select(*named, RANK_COLUMN, *order)
+
+
+def _publish(wh: Warehouse, dims_winners: DataFrame, entity_state: dict[str, DataFrame],
+             order: Sequence[str], kind: str) -> str:
+    version = wh.new_version()
+    path = f"{wh.version_path(version)}/_state/_dimensions"
+    dims_winners.write.mode("errorifexists").partitionBy("tabela").parquet(path)
+    staged = wh.spark.read.schema(dims_winners.schema).parquet(path)
+    state = {s.name: dimension_state(staged, s, order) for s in DIMENSIONS}
+    state.update(entity_state)
+    ordered = {s.name: state[s.name] for s in WAREHOUSE}
+    return wh.publish(ordered, order, kind=kind, version=version, state_written=[s.name for s in DIMENSIONS])
+
+
 def full_refresh(raw: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
     """Rebuild all 20 tables from ``raw`` and publish them as the warehouse's new version.
 
-    Refuses empty input (nothing is written, the old tables stay). Returns the manifest
-    (tabela, linhas) of the published version.
+    The 16 code tables come from one stacked pass and one shuffle; the patient, facility,
+    vaccine and dose tables (many keys each) get one keep-first shuffle each. Refuses empty
+    input (nothing is written, the old tables stay). Returns the manifest (tabela, linhas).
     """
     if raw.isEmpty():
         raise EmptyInputError("no records to load; the current warehouse version is kept")
     wh = Warehouse(raw.sparkSession, root)
-    version = wh.publish({s.name: table_state(raw, s, order) for s in WAREHOUSE}, order)
+    dims = dimension_winners(dimension_candidates(raw, order), order)
+    version = _publish(wh, dims, {s.name: table_state(raw, s, order) for s in ENTITIES}, order, "full_refresh")
     return wh.manifest(version)
 
 
@@ -75,12 +127,14 @@ def merge_load(batch: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN
         return full_refresh(batch, root, order)
     if batch.isEmpty():
         return wh.manifest()
-    state = {}
-    for spec in WAREHOUSE:
+    batch_dims = dimension_candidates(batch, order)
+    stored_dims = wh.spark.read.schema(batch_dims.schema).parquet(f"{wh.version_path(wh.current_version())}/_state/_dimensions")
+    dims = dimension_winners(stored_dims.unionByName(batch_dims), order)
+    entities = {}
+    for spec in ENTITIES:
         stored = wh.state(spec.name).select(*spec.columns, RANK_COLUMN, *order)
-        merged = first_per_key(stored.unionByName(table_state(batch, spec, order)), spec, order)
-        state[spec.name] = merged
-    version = wh.publish(state, order, kind="merge")
+        entities[spec.name] = first_per_key(stored.unionByName(table_state(batch, spec, order)), spec, order)
+    version = _publish(wh, dims, entities, order, "merge")
     return wh.manifest(version)
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.model import SPECS, STORED, TableSpec
-from dosewise.operators.keys import Edge, KeyedTable, foreign_key_violations, primary_key_violations
+from dosewise.operators.keys import (
+    Edge, KeyedTable, foreign_key_violations, primary_key_violations, stacked_key_violations,
+)
 from dosewise.sources.tables import read_table
 
 
@@ -54,13 +56,13 @@ def stored_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_violations(tables: Mapping[str, DataFrame], specs: Mapping[str, TableSpec] = SPECS) -> DataFrame:
-    """Every key violation among built warehouse tables (20 primary keys, 20 foreign keys)."""
-    pk = primary_key_violations([KeyedTable(n, df, specs[n].key) for n, df in tables.items()])
+    """Every key violation among built warehouse tables (20 primary keys, 20 foreign keys),
+    checked with one stacked aggregate and one stacked anti join."""
     edges = [
         Edge(n, df, fk.column, fk.parent, tables[fk.parent], fk.parent_key)
         for n, df in tables.items()
         for fk in specs[n].foreign_keys
         if fk.parent in tables
     ]
-    fk = foreign_key_violations(edges)
+    pk, fk = stacked_key_violations([KeyedTable(n, df, specs[n].key) for n, df in tables.items()], edges)
     return violation_report(pk, fk, {n: specs[n].key for n in tables})

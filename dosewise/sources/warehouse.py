@@ -88,6 +88,16 @@ class Warehouse:
     def _version_dir(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 
+    def version_path(self, version: str) -> str:
+        """Folder of an (unpublished or published) version."""
+        return self._version_dir(version)
+
+    @staticmethod
+    def new_version() -> str:
+        """A new, unique version name that sorts by creation time."""
+        stamp = dt.datetime.now(dt.timezone.utc)
+        return f"{stamp:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
+
     def table(self, name: str, version: str | None = None) -> DataFrame:
         """The named table of the current (or given) version, with its declared schema."""
         version = version or self.current_version()
@@ -121,7 +131,7 @@ class Warehouse:
     # ------------------------------------------------------------------ writing
 
     def publish(self, state: Mapping[str, DataFrame], order: Sequence[str], kind: str = "full_refresh",
-                parallelism: int = 8) -> str:
+                parallelism: int = 8, version: str | None = None, state_written: Sequence[str] = ()) -> str:
         """Write a new version from per-table state frames, check its keys, then commit it.
 
         ``state[name]`` holds the table's declared columns plus ``_rank`` and the ``order``
@@ -131,15 +141,18 @@ class Warehouse:
         """
         from dosewise.plans.validate import warehouse_violations
 
-        stamp = dt.datetime.now(dt.timezone.utc)
-        version = f"{stamp:%Y%m%dT%H%M%S%f}Z-{uuid.uuid4().hex[:8]}"
+        version = version or self.new_version()
         vdir = self._version_dir(version)
+        already = set(state_written)
 
         def write(name: str) -> None:
             spec = self.specs[name]
-            cols = [*spec.columns, RANK_COLUMN, *order]
-            state[name].select(*cols).write.mode("errorifexists").parquet(f"{vdir}/_state/{name}")
-            written = self.spark.read.parquet(f"{vdir}/_state/{name}")
+            if name in already:
+                written = state[name]
+            else:
+                cols = [*spec.columns, RANK_COLUMN, *order]
+                state[name].select(*cols).write.mode("errorifexists").parquet(f"{vdir}/_state/{name}")
+                written = self.spark.read.parquet(f"{vdir}/_state/{name}")
             written.select(*spec.columns).write.mode("errorifexists").parquet(f"{vdir}/{name}")
 
         # Small dimensions finish quickly; running several table jobs at once keeps the
@@ -151,6 +164,7 @@ class Warehouse:
         bad = warehouse_violations(new_tables, self.specs).limit(100).collect()
         if bad:
             raise KeyViolationError(version, bad)
-        commit = self.spark.createDataFrame([(version, stamp.replace(tzinfo=None), kind)], COMMIT_SCHEMA)
+        stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        commit = self.spark.createDataFrame([(version, stamp, kind)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
         return version
