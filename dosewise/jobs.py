@@ -263,8 +263,6 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.stored_foreign_key_violations(spark, data_dir)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F"}]
-
 
 # ---------------------------------------------------------------- feed pages and snapshots
 
