@@ -377,3 +377,16 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, max_pages: int = feed
                                           files_per_batch=1, file_pattern="feed_pages.parquet")
     query.awaitTermination()
     return feed_stream.read_snapshot(spark, f"{work}/out")
+
+
+# ---------------------------------------------------------------- data quality and extra reports
+
+def document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dose document: records received, first arrival, distinct statuses and dates."""
+    return normalize.document_versions(_records(spark, data_dir))
+
+
+def doses_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses per vaccine description, over the Aplicacao and Vacina tables built from the records."""
+    raw = _records(spark, data_dir)
+    return reports.doses_by_vaccine(normalize.build(raw, "Aplicacao"), normalize.build(raw, "Vacina"))

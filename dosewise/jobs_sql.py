@@ -528,3 +528,16 @@ REPORT_SUITE_AFTER_LOAD = (
 )
 
 STREAM_FEED_INGEST = UNNEST_RECORDS
+
+DOCUMENT_VERSIONS = """
+SELECT codigo_documento, count(*) AS versoes, min(_ord) AS primeira_ordem,
+       count(DISTINCT status_documento) AS status_distintos, count(DISTINCT data_vacina) AS datas_distintas
+FROM dose_records WHERE codigo_documento IS NOT NULL GROUP BY codigo_documento
+"""
+
+DOSES_BY_VACCINE = f"""
+WITH Aplicacao AS ({FACT_APLICACAO}), Vacina AS ({ENTITY_VACINA})
+SELECT v.descricao AS vacina, count(*) AS total_aplicacoes
+FROM Aplicacao a JOIN Vacina v ON a.vacina_fk = v.id
+GROUP BY v.descricao ORDER BY total_aplicacoes DESC, vacina ASC NULLS LAST
+"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dosewise.model import ORDER_COLUMN, SPECS, WAREHOUSE
 from dosewise.operators.dedup import build_table
@@ -24,3 +25,20 @@ def build(raw: DataFrame, table: str, order: Sequence[str] = (ORDER_COLUMN,)) ->
 def build_all(raw: DataFrame, order: Sequence[str] = (ORDER_COLUMN,)) -> dict[str, DataFrame]:
     """All 20 tables as lazy plans, in load order."""
     return {spec.name: build_table(raw, spec, order) for spec in WAREHOUSE}
+
+
+def document_versions(raw: DataFrame) -> DataFrame:
+    """(codigo_documento, versoes, primeira_ordem, status_distintos, datas_distintas): how many
+    records each dose document arrived in, and how many distinct statuses and dates they carry.
+
+    It sizes what keep-first drops: every version after the first is ignored by the fact
+    table. Plain and distinct counts only, so the plan stays hash-aggregated (no rows are
+    collected per document, however often one is re-sent).
+    """
+    docs = raw.where(F.col("codigo_documento").isNotNull())
+    return docs.groupBy("codigo_documento").agg(
+        F.count(F.lit(1)).alias("versoes"),
+        F.min(ORDER_COLUMN).alias("primeira_ordem"),
+        F.countDistinct("status_documento").alias("status_distintos"),
+        F.countDistinct("data_vacina").alias("datas_distintas"),
+    )

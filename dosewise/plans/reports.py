@@ -172,3 +172,16 @@ def report_suite(aplicacao: DataFrame, paciente: DataFrame, estabelecimento: Dat
     return rows.select("relatorio", F.row_number().over(w).alias("posicao"), "rotulo", "total").orderBy(
         "relatorio", "posicao"
     )
+
+
+def doses_by_vaccine(aplicacao: DataFrame, vacina: DataFrame) -> DataFrame:
+    """(vacina, total_aplicacoes): doses per vaccine description, codes sharing a description
+    merging; doses whose vaccine code is null or unknown drop out. Pre-aggregated per code."""
+    doses = aplicacao.groupBy("vacina_fk").agg(F.count(F.lit(1)).alias("n"))
+    v = vacina.select(F.col("id").alias("vacina_fk"), F.col("descricao").alias("vacina"))
+    return (
+        doses.join(v, "vacina_fk")
+        .groupBy("vacina")
+        .agg(F.sum("n").cast("long").alias(TOTAL))
+        .orderBy(*count_order(TOTAL, "vacina"))
+    )

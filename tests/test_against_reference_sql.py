@@ -10,7 +10,8 @@ from helpers import assert_same_rows
 
 CHECKED = sorted(n.lower() for n in dir(jobs_sql) if n.isupper() and not n.startswith("_"))
 ORDERED = {"sort_by_count", "top_k", "report_suite", "doses_by_age_band", "doses_by_age_band_in_city",
-           "doses_by_weekday", "doses_by_weekday_in_city", "top_municipalities", "top_body_sites"}
+           "doses_by_weekday", "doses_by_weekday_in_city", "top_municipalities", "top_body_sites",
+           "doses_by_vaccine"}
 
 
 @pytest.mark.parametrize("name", CHECKED)
