@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,12 +33,16 @@ FEED_SNAPSHOT_SCHEMA = T.StructType(
 
 def table_state(raw: DataFrame, spec: TableSpec, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
     """The table's winning rows in declared types, keeping each winner's role rank and order."""
-    won = first_per_key(candidate_rows(raw, spec, order), spec, order)
+    return conform_state(first_per_key(candidate_rows(raw, spec, order), spec, order), spec, order)
+
+
+def conform_state(winners: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
+    """Declared types (the integer age) on winning rows, plus their rank and order."""
     typed = [
         (parse_age(F.col(c)) if spec.type_of(c).typeName() == "integer" else F.col(c)).alias(c)
         for c in spec.columns
     ]
-    return won.select(*typed, RANK_COLUMN, *order)
+    return winners.select(*typed, RANK_COLUMN, *order)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
@@ -48,11 +52,17 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# The 16 code tables (14 lookups, UF, Municipio): few distinct keys each, so they are built
-# together in one pass over the records and one shuffle.
+# The 16 code tables (14 lookups, UF, Municipio) are built together: one stacked pass over
+# the records. Of the four entity tables, facilities and vaccines have few keys too;
+# patients and doses have about as many keys as rows.
 ENTITIES = (PACIENTE, ESTABELECIMENTO, VACINA, APLICACAO)
 DIMENSIONS = tuple(s for s in WAREHOUSE if s not in ENTITIES)
+MANY_KEYS = frozenset({PACIENTE.name, APLICACAO.name})
 _VALUES = ("__v1", "__v2")
+DIMENSION_KEYS = ("tabela", "__key")
+
+# Largest winner-key table that is broadcast to every task; above it the join back shuffles.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def dimension_candidates(raw: DataFrame, order: Sequence[str] = (ORDER_COLUMN,),
@@ -72,11 +82,6 @@ def dimension_candidates(raw: DataFrame, order: Sequence[str] = (ORDER_COLUMN,),
     return stacked.where(F.col("__key").isNotNull()).select("tabela", RANK_COLUMN, "__key", *_VALUES, *order)
 
 
-def dimension_winners(candidates: DataFrame, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
-    """The winner per (table, key): earliest role, then earliest arrival."""
-    return keep_first(candidates, ["tabela", "__key"], [RANK_COLUMN, *order])
-
-
 def dimension_state(winners: DataFrame, spec: TableSpec, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
     """One dimension's state (declared columns, _rank, order) out of the stacked winners."""
     cols = spec.columns
@@ -84,14 +89,58 @@ def dimension_state(winners: DataFrame, spec: TableSpec, order: Sequence[str] =
     return winners.where(F.col("tabela") == spec.name).select(*named, RANK_COLUMN, *order)
 
 
-def _publish(wh: Warehouse, dims_winners: DataFrame, entity_state: dict[str, DataFrame],
-             order: Sequence[str], kind: str) -> str:
+def winner_keys(candidates: DataFrame, keys: Sequence[str], order_column: str) -> DataFrame:
+    """(keys, _rank, order) of the winning row per key, by hash aggregation only.
+
+    The lowest arrival order per (key, role rank) is a fixed-width ``min``, so the partial
+    aggregate collapses every key inside each map task (a hot key included) and nothing is
+    sorted; the second step picks the earliest role among at most one row per role.
+    """
+    per_rank = candidates.groupBy(*keys, RANK_COLUMN).agg(F.min(order_column).alias(order_column))
+    best = Window.partitionBy(*keys).orderBy(RANK_COLUMN)
+    return per_rank.withColumn("__rn", F.row_number().over(best)).where("__rn = 1").drop("__rn")
+
+
+def first_rows(candidates: DataFrame, keys: Sequence[str], order: Sequence[str], stage_path: str,
+               few_keys: bool) -> DataFrame:
+    """The first row per key (earliest role, then earliest arrival), chosen by table shape.
+
+    Few keys and one order column: hash-aggregate the winners' (key, rank, order), stage
+    them, and join them back to the candidates; the join is broadcast only when the staged
+    winner table has at most ``BROADCAST_MAX_ROWS`` rows, and shuffles otherwise. No
+    candidate row is sorted or shuffled on the broadcast path (only the winner-sized join
+    output is, to drop copies of one record). Otherwise: keep-first window
+    with a partial limit before the shuffle.
+    """
+    if few_keys and len(order) == 1:
+        winners = stage(winner_keys(candidates, keys, order[0]), stage_path)
+        small = winners.count() <= BROADCAST_MAX_ROWS
+        joined = candidates.join(F.broadcast(winners) if small else winners, [*keys, RANK_COLUMN, order[0]])
+        # A record merged twice is a candidate twice, with identical values; keep one copy.
+        return joined.dropDuplicates(list(keys))
+    return keep_first(candidates, keys, [RANK_COLUMN, *order])
+
+
+def _as_candidates(state: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
+    """A stored state read back as candidate rows: declared columns as text, rank, order."""
+    return state.select(*[F.col(c).cast("string").alias(c) for c in spec.columns], RANK_COLUMN, *order)
+
+
+def _build_version(wh: Warehouse, dims: DataFrame, entities: dict[str, DataFrame],
+                   order: Sequence[str], kind: str) -> str:
+    """Write the dimension and entity states of a new version, then publish it."""
     version = wh.new_version()
-    path = f"{wh.version_path(version)}/_state/_dimensions"
-    dims_winners.write.mode("errorifexists").partitionBy("tabela").parquet(path)
-    staged = wh.spark.read.schema(dims_winners.schema).parquet(path)
+    vdir = wh.version_path(version)
+    won = first_rows(dims, DIMENSION_KEYS, order, f"{vdir}/_keys/_dimensions", few_keys=True)
+    path = f"{vdir}/_state/_dimensions"
+    won.select("tabela", RANK_COLUMN, "__key", *_VALUES, *order).write.mode("errorifexists") \
+        .partitionBy("tabela").parquet(path)
+    staged = wh.spark.read.schema(dims.schema).parquet(path)
     state = {s.name: dimension_state(staged, s, order) for s in DIMENSIONS}
-    state.update(entity_state)
+    for spec in ENTITIES:
+        first = first_rows(entities[spec.name], [spec.key], order, f"{vdir}/_keys/{spec.name}",
+                           few_keys=spec.name not in MANY_KEYS)
+        state[spec.name] = conform_state(first, spec, order)
     ordered = {s.name: state[s.name] for s in WAREHOUSE}
     return wh.publish(ordered, order, kind=kind, version=version, state_written=[s.name for s in DIMENSIONS])
 
@@ -99,15 +148,15 @@ def _publish(wh: Warehouse, dims_winners: DataFrame, entity_state: dict[str, Dat
 def full_refresh(raw: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
     """Rebuild all 20 tables from ``raw`` and publish them as the warehouse's new version.
 
-    The 16 code tables come from one stacked pass and one shuffle; the patient, facility,
-    vaccine and dose tables (many keys each) get one keep-first shuffle each. Refuses empty
-    input (nothing is written, the old tables stay). Returns the manifest (tabela, linhas).
+    The 16 code tables come from one stacked pass; every table picks its first row per key
+    as :func:`first_rows` says. Refuses empty input (nothing is written, the old tables
+    stay). Returns the manifest (tabela, linhas) of the published version.
     """
     if raw.isEmpty():
         raise EmptyInputError("no records to load; the current warehouse version is kept")
     wh = Warehouse(raw.sparkSession, root)
-    dims = dimension_winners(dimension_candidates(raw, order), order)
-    version = _publish(wh, dims, {s.name: table_state(raw, s, order) for s in ENTITIES}, order, "full_refresh")
+    entities = {s.name: candidate_rows(raw, s, order) for s in ENTITIES}
+    version = _build_version(wh, dimension_candidates(raw, order), entities, order, "full_refresh")
     return wh.manifest(version)
 
 
@@ -115,7 +164,7 @@ def merge_load(batch: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN
     """Merge a batch of raw records into the published warehouse, with full-refresh results.
 
     Per key the winner is the lowest (role rank, arrival order) over the stored winner and
-    the batch's own winner, which is exactly the winner a full reload would pick: a stored
+    the batch's own rows, which is exactly the winner a full reload would pick: a stored
     row is kept against later rows, except that a patient-side row replaces a row taken
     from the facility side (UF, Municipio). New keys are added. Merging the same batch
     twice changes nothing. The merge writes a new version, so readers keep the old one
@@ -123,18 +172,18 @@ def merge_load(batch: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN
     """
     spark = batch.sparkSession
     wh = Warehouse(spark, root)
-    if wh.current_version() is None:
+    current = wh.current_version()
+    if current is None:
         return full_refresh(batch, root, order)
     if batch.isEmpty():
         return wh.manifest()
     batch_dims = dimension_candidates(batch, order)
-    stored_dims = wh.spark.read.schema(batch_dims.schema).parquet(f"{wh.version_path(wh.current_version())}/_state/_dimensions")
-    dims = dimension_winners(stored_dims.unionByName(batch_dims), order)
-    entities = {}
-    for spec in ENTITIES:
-        stored = wh.state(spec.name).select(*spec.columns, RANK_COLUMN, *order)
-        entities[spec.name] = first_per_key(stored.unionByName(table_state(batch, spec, order)), spec, order)
-    version = _publish(wh, dims, entities, order, "merge")
+    stored_dims = spark.read.schema(batch_dims.schema).parquet(f"{wh.version_path(current)}/_state/_dimensions")
+    entities = {
+        s.name: _as_candidates(wh.state(s.name, current), s, order).unionByName(candidate_rows(batch, s, order))
+        for s in ENTITIES
+    }
+    version = _build_version(wh, stored_dims.unionByName(batch_dims), entities, order, "merge")
     return wh.manifest(version)
 
 
