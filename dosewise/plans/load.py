@@ -62,7 +62,7 @@ _VALUES = ("__v1", "__v2")
 DIMENSION_KEYS = ("tabela", "__key")
 
 # Largest winner-key table that is broadcast to every task; above it the join back shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def dimension_candidates(raw: DataFrame, order: Sequence[str] = (ORDER_COLUMN,),

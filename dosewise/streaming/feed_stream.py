@@ -8,7 +8,7 @@ run has at most ``max_pages`` pages: each micro-batch
 
 1. writes its deliveries into a delivery log partitioned by ``run_id`` and batch id
    (overwriting only that batch's partitions, so a replayed batch writes the same files);
-2. reads back the full log of the runs it touched (partition pruning on ``run_id``),
+2. reads back the full log of the runs it touched (only their ``run_id`` folders),
    and recomputes those runs with the batch operators of :mod:`dosewise.sources.feed`;
 3. overwrites exactly those runs' partitions of the snapshot (dynamic partition overwrite).
 
@@ -47,8 +47,10 @@ SNAPSHOT_SCHEMA = T.StructType(
 
 def _run_rows(spark: SparkSession, log_path: str, run_ids: list[int], max_pages: int) -> DataFrame:
     """Header row and record rows of the given runs, recomputed from their whole delivery log."""
-    log = spark.read.schema(LOG_SCHEMA).parquet(log_path)
-    responses = log.where(F.col("run_id").isin(run_ids)).drop("batch_id")
+    # Only the touched runs' folders are listed and read, however long the log grows.
+    folders = [f"{log_path}/run_id={r}" for r in run_ids]
+    log = spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(*folders)
+    responses = log.drop("batch_id")
     pages = feed.earliest_deliveries(responses, max_pages)
     prefix = feed.page_prefix(pages, max_pages)
     records = feed.unnest(feed.kept_pages(pages, prefix))
