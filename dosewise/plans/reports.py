@@ -56,39 +56,55 @@ def _doses_per_patient(aplicacao: DataFrame, estabelecimento: DataFrame | None,
     )
 
 
-def doses_by_age_band(aplicacao: DataFrame, paciente: DataFrame, city: str | None = None,
-                      estabelecimento: DataFrame | None = None, municipio: DataFrame | None = None) -> DataFrame:
-    """(faixa_etaria, total_aplicacoes): doses per patient age band, optionally only at facilities
-    whose municipality is named ``city`` exactly. Without a city no facility is read at all."""
+def ordered_small(df: DataFrame, label: str, total: str) -> DataFrame:
+    """Order a result that is bounded by construction (five bands, eight weekday labels) in
+    one partition: no range-partitioning sample job for a handful of rows."""
+    return df.coalesce(1).sortWithinPartitions(*count_order(total, label))
+
+
+def age_band_counts(aplicacao: DataFrame, paciente: DataFrame, city: str | None = None,
+                    estabelecimento: DataFrame | None = None, municipio: DataFrame | None = None) -> DataFrame:
+    """Unordered (faixa_etaria, total_aplicacoes); at most five rows."""
     doses = _doses_per_patient(aplicacao, estabelecimento, municipio, city)
     return (
         doses.join(_patient_bands(paciente), "paciente_fk")
         .groupBy(AGE_LABEL)
         .agg(F.sum("n").cast("long").alias(TOTAL))
-        .orderBy(*count_order(TOTAL, AGE_LABEL))
     )
 
 
+def doses_by_age_band(aplicacao: DataFrame, paciente: DataFrame, city: str | None = None,
+                      estabelecimento: DataFrame | None = None, municipio: DataFrame | None = None) -> DataFrame:
+    """(faixa_etaria, total_aplicacoes): doses per patient age band, optionally only at facilities
+    whose municipality is named ``city`` exactly. Without a city no facility is read at all."""
+    return ordered_small(age_band_counts(aplicacao, paciente, city, estabelecimento, municipio), AGE_LABEL, TOTAL)
+
+
 def _doses_per_facility_weekday(aplicacao: DataFrame) -> DataFrame:
     return aplicacao.groupBy("estabelecimento_fk", weekday_name("data_aplicacao").alias(WEEKDAY_LABEL)).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
-def doses_by_weekday(aplicacao: DataFrame, estabelecimento: DataFrame, municipio: DataFrame,
-                     city: str | None = None) -> DataFrame:
-    """(dia_semana, total_aplicacoes): doses per weekday among doses whose facility has a
-    stored municipality (optionally named ``city``); invalid dates form the null group."""
+def weekday_counts(aplicacao: DataFrame, estabelecimento: DataFrame, municipio: DataFrame,
+                   city: str | None = None) -> DataFrame:
+    """Unordered (dia_semana, total_aplicacoes); at most eight rows."""
     fac = facility_cities(estabelecimento, municipio, city).select("estabelecimento_fk", "peso")
     return (
         _doses_per_facility_weekday(aplicacao)
         .join(fac, "estabelecimento_fk")
         .groupBy(WEEKDAY_LABEL)
         .agg(F.sum(F.col("n") * F.col("peso")).cast("long").alias(TOTAL))
-        .orderBy(*count_order(TOTAL, WEEKDAY_LABEL))
     )
 
 
+def doses_by_weekday(aplicacao: DataFrame, estabelecimento: DataFrame, municipio: DataFrame,
+                     city: str | None = None) -> DataFrame:
+    """(dia_semana, total_aplicacoes): doses per weekday among doses whose facility has a
+    stored municipality (optionally named ``city``); invalid dates form the null group."""
+    return ordered_small(weekday_counts(aplicacao, estabelecimento, municipio, city), WEEKDAY_LABEL, TOTAL)
+
+
 def top_municipalities(aplicacao: DataFrame, estabelecimento: DataFrame, municipio: DataFrame,
                        k: int = 10) -> DataFrame:
     """(municipio, total_doses): the ``k`` facility municipality names with most doses.
@@ -152,10 +168,10 @@ def report_suite(aplicacao: DataFrame, paciente: DataFrame, estabelecimento: Dat
     """(relatorio, posicao, rotulo, total): the six reports as one plan, so shared scans and
     exchanges (the facility chain, the per-facility doses) are planned once and reused."""
     reports = {
-        "R1": doses_by_age_band(aplicacao, paciente),
-        "R2": doses_by_age_band(aplicacao, paciente, city, estabelecimento, municipio),
-        "R3": doses_by_weekday(aplicacao, estabelecimento, municipio),
-        "R4": doses_by_weekday(aplicacao, estabelecimento, municipio, city),
+        "R1": age_band_counts(aplicacao, paciente),
+        "R2": age_band_counts(aplicacao, paciente, city, estabelecimento, municipio),
+        "R3": weekday_counts(aplicacao, estabelecimento, municipio),
+        "R4": weekday_counts(aplicacao, estabelecimento, municipio, city),
         "R5": top_municipalities(aplicacao, estabelecimento, municipio, k_municipalities),
         "R6": top_body_sites(aplicacao, local_aplicacao, k_sites),
     }
@@ -167,11 +183,11 @@ def report_suite(aplicacao: DataFrame, paciente: DataFrame, estabelecimento: Dat
             for name, df in reports.items()
         ],
     )
-    # Each report has at most max(k, 8) rows, so this per-report window is bounded.
+    # Each report has at most max(k, 8) rows, so the whole suite is bounded: number and
+    # order it in one partition.
     w = Window.partitionBy("relatorio").orderBy(*count_order("total", "rotulo"))
-    return rows.select("relatorio", F.row_number().over(w).alias("posicao"), "rotulo", "total").orderBy(
-        "relatorio", "posicao"
-    )
+    return (rows.coalesce(1).select("relatorio", F.row_number().over(w).alias("posicao"), "rotulo", "total")
+            .sortWithinPartitions("relatorio", "posicao"))
 
 
 def doses_by_vaccine(aplicacao: DataFrame, vacina: DataFrame) -> DataFrame:
