@@ -8,6 +8,7 @@ written, and only then publishes the version (:mod:`dosewise.sources.warehouse`)
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -127,22 +128,36 @@ def _as_candidates(state: DataFrame, spec: TableSpec, order: Sequence[str]) -> D
 
 
 def _build_version(wh: Warehouse, dims: DataFrame, entities: dict[str, DataFrame],
-                   order: Sequence[str], kind: str) -> str:
-    """Write the dimension and entity states of a new version, then publish it."""
+                   order: Sequence[str], kind: str, parallelism: int = 8) -> str:
+    """Write the dimension and entity states of a new version, then publish it.
+
+    The stacked dimension pass and the four entity preparations are independent Spark
+    jobs, so they are submitted together and share the cluster.
+    """
     version = wh.new_version()
     vdir = wh.version_path(version)
-    won = first_rows(dims, DIMENSION_KEYS, order, f"{vdir}/_keys/_dimensions", few_keys=True)
-    path = f"{vdir}/_state/_dimensions"
-    won.select("tabela", RANK_COLUMN, "__key", *_VALUES, *order).write.mode("errorifexists") \
-        .partitionBy("tabela").parquet(path)
-    staged = wh.spark.read.schema(dims.schema).parquet(path)
-    state = {s.name: dimension_state(staged, s, order) for s in DIMENSIONS}
-    for spec in ENTITIES:
+
+    def dimensions() -> dict[str, DataFrame]:
+        won = first_rows(dims, DIMENSION_KEYS, order, f"{vdir}/_keys/_dimensions", few_keys=True)
+        path = f"{vdir}/_state/_dimensions"
+        (won.select("tabela", RANK_COLUMN, "__key", *_VALUES, *order)
+         .write.mode("errorifexists").partitionBy("tabela").parquet(path))
+        staged = wh.spark.read.schema(dims.schema).parquet(path)
+        return {s.name: dimension_state(staged, s, order) for s in DIMENSIONS}
+
+    def entity(spec: TableSpec) -> dict[str, DataFrame]:
         first = first_rows(entities[spec.name], [spec.key], order, f"{vdir}/_keys/{spec.name}",
                            few_keys=spec.name not in MANY_KEYS)
-        state[spec.name] = conform_state(first, spec, order)
+        return {spec.name: conform_state(first, spec, order)}
+
+    state: dict[str, DataFrame] = {}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = [pool.submit(dimensions)] + [pool.submit(entity, s) for s in ENTITIES]
+        for f in futures:
+            state.update(f.result())
     ordered = {s.name: state[s.name] for s in WAREHOUSE}
-    return wh.publish(ordered, order, kind=kind, version=version, state_written=[s.name for s in DIMENSIONS])
+    return wh.publish(ordered, order, kind=kind, version=version, state_written=[s.name for s in DIMENSIONS],
+                      parallelism=parallelism)
 
 
 def full_refresh(raw: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
