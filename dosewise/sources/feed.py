@@ -76,7 +76,7 @@ def page_prefix(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFra
         F.min(F.when(F.col("stop"), F.col("page"))).alias("__bad"),
         F.min("__gap").alias("__gap"),
         F.count(F.lit(1)).alias("__n"),
-        F.collect_list(F.when(F.col("malformed"), F.col("page"))).alias("__malformed"),
+        F.min(F.when(F.col("malformed"), F.col("page"))).alias("__malformed"),
     )
     first_missing = F.coalesce(F.col("__gap"), F.when(F.col("__n") < max_pages, F.col("__n")))
     stop = F.least(F.col("__bad"), first_missing)
@@ -85,7 +85,7 @@ def page_prefix(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFra
         "run_id",
         stop.cast("int").alias("stop_page"),
         bound.cast("int").alias("kept_pages"),
-        F.exists("__malformed", lambda p: p < bound).alias("failed"),
+        F.coalesce(F.col("__malformed") < bound, F.lit(False)).alias("failed"),
     )
 
 
