@@ -100,6 +100,11 @@ def conform_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup.conform_dimension(_records(spark, data_dir), MUNICIPIO, role_order=(FACILITY_ROLE, PATIENT_ROLE))
 
 
+def extract_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14 single-role code lookups (code, first description seen) in one pass, tagged by table."""
+    return normalize.lookup_tables(_records(spark, data_dir))
+
+
 def _table_job(table: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         return normalize.build(_records(spark, data_dir), table)

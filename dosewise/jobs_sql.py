@@ -541,3 +541,16 @@ SELECT v.descricao AS vacina, count(*) AS total_aplicacoes
 FROM Aplicacao a JOIN Vacina v ON a.vacina_fk = v.id
 GROUP BY v.descricao ORDER BY total_aplicacoes DESC, vacina ASC NULLS LAST
 """
+
+EXTRACT_DIMENSION = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tabela, * FROM ({sql})"
+    for t, sql in (
+        ("RacaCor", DIM_RACA_COR), ("EtniaIndigena", DIM_ETNIA_INDIGENA), ("Fabricante", DIM_FABRICANTE),
+        ("DoseVacina", DIM_DOSE_VACINA), ("GrupoAtendimento", DIM_GRUPO_ATENDIMENTO),
+        ("CategoriaAtendimento", DIM_CATEGORIA_ATENDIMENTO), ("TipoEstabelecimento", DIM_TIPO_ESTABELECIMENTO),
+        ("NaturezaEstabelecimento", DIM_NATUREZA_ESTABELECIMENTO), ("LocalAplicacao", DIM_LOCAL_APLICACAO),
+        ("ViaAdministracao", DIM_VIA_ADMINISTRACAO), ("EstrategiaVacinacao", DIM_ESTRATEGIA_VACINACAO),
+        ("CondicaoMaternal", DIM_CONDICAO_MATERNAL), ("OrigemRegistro", DIM_ORIGEM_REGISTRO),
+        ("SistemaOrigem", DIM_SISTEMA_ORIGEM),
+    )
+)
