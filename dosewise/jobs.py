@@ -395,3 +395,8 @@ def doses_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doses per vaccine description, over the Aplicacao and Vacina tables built from the records."""
     raw = _records(spark, data_dir)
     return reports.doses_by_vaccine(normalize.build(raw, "Aplicacao"), normalize.build(raw, "Vacina"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dose documents per import delay band (import day minus dose day, in UTC)."""
+    return normalize.late_arrivals(_records(spark, data_dir))

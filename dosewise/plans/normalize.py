@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dosewise.functions.dates import utc_day
 from dosewise.model import LOOKUPS, ORDER_COLUMN, SPECS, WAREHOUSE, TableSpec
 from dosewise.operators.dedup import build_table, keep_first
 
@@ -59,3 +60,29 @@ def lookup_tables(raw: DataFrame, specs: Sequence[TableSpec] = LOOKUPS,
     ])))
     return keep_first(stacked.where(F.col("codigo").isNotNull()), ["tabela", "codigo"], order).select(
         "tabela", "codigo", "descricao")
+
+
+# Import delay bands, in days from the dose date to the import date (both taken in UTC).
+DELAY_BANDS: tuple[tuple[str, int, int], ...] = (
+    ("0-7 dias", 0, 7),
+    ("8-30 dias", 8, 30),
+    ("31-90 dias", 31, 90),
+    ("91+ dias", 91, 2**31 - 1),
+)
+DELAY_BEFORE_DOSE = "antes da dose"
+DELAY_UNKNOWN = "sem data"
+
+
+def late_arrivals(raw: DataFrame) -> DataFrame:
+    """(atraso, documentos): dose documents per import delay band.
+
+    Each document counts once, by its first record (the version the fact table keeps). The
+    delay is the import day minus the dose day, both as UTC days under the dose-date rule;
+    an invalid or missing date on either side is ``sem data``.
+    """
+    first = keep_first(raw.where(F.col("codigo_documento").isNotNull()), ["codigo_documento"], [ORDER_COLUMN])
+    delay = utc_day(F.col("data_importacao")) - utc_day(F.col("data_vacina"))
+    band = F.when(delay.isNull(), DELAY_UNKNOWN).when(delay < 0, DELAY_BEFORE_DOSE)
+    for label, low, high in DELAY_BANDS:
+        band = band.when(delay.between(low, high), label)
+    return first.groupBy(band.alias("atraso")).agg(F.count(F.lit(1)).alias("documentos"))
