@@ -47,17 +47,21 @@ def rank_rows(df: DataFrame, order: Sequence[Column], name: str = "posicao",
     Rows are range-partitioned and sorted within partitions; the id from
     ``monotonically_increasing_id`` then holds (partition, index in partition). The
     per-partition row counts (one row per partition, a proven bound) give each
-    partition's offset. No task ever holds more than its range.
+    partition's offset. No task ever holds more than its range. Needs the session's
+    checkpoint folder (``spark.checkpoint.dir``).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     mid = "__mid"
+    # Written once to the checkpoint folder before its two uses (partition sizes and the
+    # numbering): a recomputed range partitioning could sample other bounds.
     ids = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn(mid, F.monotonically_increasing_id())
         .withColumn("__part", F.shiftright(F.col(mid), 33))
         .withColumn("__idx", F.col(mid).bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
     )
     sizes = ids.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.select(
