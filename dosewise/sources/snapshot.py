@@ -64,8 +64,6 @@ def rejected_array_files(files: DataFrame, id_column: str = "file_id", text_colu
 
 def read_array_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """(file_id, file_name, content) for JSON array files on storage, one row per whole file."""
-    raw = spark.read.option("wholetext", "true").text(paths)
-    return raw.select(
-        F.xxhash64(F.input_file_name()).alias("file_id"), F.input_file_name().alias("file_name"),
-        F.col("value").alias("content"),
-    )
+    raw = spark.read.text(paths, wholetext=True)
+    name = F.col("_metadata.file_path")
+    return raw.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))

@@ -90,3 +90,15 @@ def test_feed_snapshot_reports_failed_runs_and_saves_none_of_their_records(spark
     runs = {r.run_id: r.failed for r in load.feed_snapshot(responses, path).collect()}
     assert runs == {1: True, 2: False}
     assert [(r.run_id, r.page, r.pos) for r in load.read_feed_snapshot(spark, path).collect()] == [(2, 0, 0)]
+
+
+def test_array_files_read_from_storage(spark, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "one.json").write_text(json.dumps([{"codigo_documento": "d1"}, {"codigo_documento": "d2"}], indent=2))
+    (folder / "two.json").write_text("[\n  {\"codigo_documento\": \"d3\"")
+    files = snapshot.read_array_files(spark, str(folder))
+    assert files.count() == 2
+    recs = snapshot.scan_array_files(files).collect()
+    assert sorted(r.codigo_documento for r in recs) == ["d1", "d2"]
+    assert snapshot.rejected_array_files(files).count() == 1
