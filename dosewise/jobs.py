@@ -280,8 +280,7 @@ def paged_api_scan(spark: SparkSession, data_dir: str, max_pages: int = feed.DEF
 
 def page_prefix(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Per fetch run: where it stops, how many pages it keeps, and whether it failed."""
-    pages = feed.earliest_deliveries(read_table(spark, data_dir, "feed_pages"), max_pages)
-    return feed.page_prefix(pages, max_pages)
+    return feed.run_outcomes(read_table(spark, data_dir, "feed_pages"), max_pages)
 
 
 def unnest_records(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:

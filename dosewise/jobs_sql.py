@@ -462,7 +462,15 @@ SELECT s.run_id, CAST(s.stop_page AS INTEGER) AS stop_page, CAST(coalesce(s.stop
 FROM s
 """
 
-PAGE_PREFIX = _PREFIX
+PAGE_PREFIX = f"""
+WITH p AS ({_PREFIX}),
+runs AS (SELECT DISTINCT run_id FROM feed_pages WHERE run_id IS NOT NULL)
+SELECT runs.run_id,
+       CAST(CASE WHEN p.kept_pages IS NULL THEN 0 ELSE p.stop_page END AS INTEGER) AS stop_page,
+       CAST(coalesce(p.kept_pages, 0) AS INTEGER) AS kept_pages,
+       coalesce(p.failed, false) AS failed
+FROM runs LEFT JOIN p ON runs.run_id = p.run_id
+"""
 
 UNNEST_RECORDS = f"""
 WITH d AS ({_DELIVERIES}),

@@ -210,8 +210,7 @@ def feed_snapshot(responses: DataFrame, path: str, max_pages: int = feed.DEFAULT
     per-run outcome (run_id, stop_page, kept_pages, failed).
     """
     pages = feed.earliest_deliveries(responses, max_pages)
-    prefix = feed.page_prefix(pages, max_pages)
-    runs = stage(prefix, f"{path}_runs")
+    runs = stage(feed.run_outcomes(responses, max_pages, pages), f"{path}_runs")
     records = feed.unnest(feed.kept_pages(pages, runs))
     snapshot.write_json_lines(records, path, FEED_ORDER)
     return runs

@@ -89,6 +89,23 @@ def page_prefix(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFra
     )
 
 
+def run_outcomes(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
+                 pages: DataFrame | None = None) -> DataFrame:
+    """:func:`page_prefix` for every run in the response log, including a run with no
+    delivery below ``max_pages``: its page 0 has no response, so it stops at 0 and keeps
+    nothing. ``pages`` may pass the earliest deliveries when they are already planned."""
+    if pages is None:
+        pages = earliest_deliveries(responses, max_pages)
+    prefix = page_prefix(pages, max_pages)
+    runs = responses.select("run_id").where(F.col("run_id").isNotNull()).distinct()
+    return runs.join(prefix, "run_id", "left").select(
+        "run_id",
+        F.when(F.col("kept_pages").isNull(), F.lit(0)).otherwise(F.col("stop_page")).cast("int").alias("stop_page"),
+        F.coalesce(F.col("kept_pages"), F.lit(0)).cast("int").alias("kept_pages"),
+        F.coalesce(F.col("failed"), F.lit(False)).alias("failed"),
+    )
+
+
 def kept_pages(pages: DataFrame, prefix: DataFrame) -> DataFrame:
     """The deliveries below their run's stop, from runs that did not fail."""
     ok = prefix.where(~F.col("failed")).select(

@@ -105,3 +105,10 @@ def test_live_source_requests_each_page_once(spark, tmp_path):
     assert all(lim == 1000 for lim, _ in requested)
     # Each page once; the reader of pages 6-8 stops after the empty page 7.
     assert sorted(offsets) == [0, 1, 2, 3, 4, 5, 6, 7, 9]
+
+
+def test_a_run_with_no_page_below_the_cap_stops_at_zero(spark):
+    rows = [(1, 0, 200, GOOD, T0), (2, 5, 200, GOOD, T0)]
+    resp = spark.createDataFrame(rows, "run_id bigint, page int, status int, body string, fetched_at timestamp")
+    got = {r.run_id: (r.stop_page, r.kept_pages, r.failed) for r in feed.run_outcomes(resp, max_pages=3).collect()}
+    assert got == {1: (1, 1, False), 2: (0, 0, False)}
