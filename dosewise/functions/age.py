@@ -30,7 +30,7 @@ def parse_age(text: Column | str) -> Column:
     trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     number = trimmed.try_cast("decimal(38,18)")
     whole = (number == F.floor(number)) & number.between(_INT_MIN, _INT_MAX)
-    return F.when(whole, number.cast("int")).cast("int")
+    return F.when(whole, number.try_cast("int")).cast("int")
 
 
 def age_band(age: Column | str) -> Column:

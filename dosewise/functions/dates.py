@@ -24,7 +24,8 @@ def _col(c: Column | str) -> Column:
 
 
 def _int(s: Column) -> Column:
-    return s.cast("int")
+    # Never raises under ANSI mode, whatever text reaches it.
+    return s.try_cast("int")
 
 
 def utc_day(text: Column | str) -> Column:

@@ -59,3 +59,11 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.createDataFrame([("2025-01-05", "12")], "d string, a string")
     plan = df.select(weekday_name("d"), age_band(parse_age("a"))).select(F.lit(1))._jdf.queryExecution().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_garbage_text_never_raises(spark):
+    # Made-up junk values of the kind dirty feeds carry.
+    junk = ["não informado em 2025", "2025-01-05Tab:cd:efZ", "9" * 40, "2025-13-45 99:99", "--", "1e400", "NaN"]
+    df = spark.createDataFrame([(j,) for j in junk], "t string")
+    rows = df.select(weekday_number("t").alias("w"), parse_age("t").alias("a")).collect()
+    assert all(r.w is None for r in rows) and all(r.a is None for r in rows)
