@@ -48,10 +48,10 @@ def violation_report(pk: DataFrame, fk: DataFrame, keys: Mapping[str, str]) -> D
 
 
 def stored_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every primary- and foreign-key violation of the stored warehouse in one table."""
+    """Every primary- and foreign-key violation of the stored warehouse in one table, from one
+    stacked key aggregate and one stacked anti join."""
     t = _stored(spark, data_dir)
-    pk = primary_key_violations([KeyedTable(s.file, t[s.file], s.key) for s in STORED])
-    fk = foreign_key_violations(_stored_edges(t))
+    pk, fk = stacked_key_violations([KeyedTable(s.file, t[s.file], s.key) for s in STORED], _stored_edges(t))
     return violation_report(pk, fk, {s.file: s.key for s in STORED})
 
 
