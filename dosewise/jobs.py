@@ -160,21 +160,25 @@ def weekday_name(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- joins
 
 def join_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored dose paired with its stored patient: (id, paciente_fk, sexo, idade)."""
     w = _wh(spark, data_dir)
     return joins.join_patient(w["Aplicacao"], w["Paciente"])
 
 
 def join_facility_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored dose chained to its facility and the facility's municipality."""
     w = _wh(spark, data_dir)
     return joins.join_facility_municipality(w["Aplicacao"], w["Estabelecimento"], w["Municipio"])
 
 
 def join_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored dose with its body-site code decoded: (id, local_aplicacao_fk, descricao)."""
     w = _wh(spark, data_dir)
     return joins.join_lookup(w["Aplicacao"], w["LocalAplicacao"])
 
 
 def join_four_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored dose with its patient's age and its facility's municipality name."""
     w = _wh(spark, data_dir)
     return joins.join_four_way(w["Aplicacao"], w["Paciente"], w["Estabelecimento"], w["Municipio"])
 
@@ -210,41 +214,49 @@ def top_k(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def doses_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored doses per patient age band (report 1), largest first."""
     w = _wh(spark, data_dir)
     return reports.doses_by_age_band(w["Aplicacao"], w["Paciente"])
 
 
 def doses_by_age_band_in_city(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Report 1 restricted to facilities whose municipality is named ``city`` exactly."""
     w = _wh(spark, data_dir)
     return reports.doses_by_age_band(w["Aplicacao"], w["Paciente"], city, w["Estabelecimento"], w["Municipio"])
 
 
 def doses_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored doses per weekday of the dose date, among doses whose facility has a stored municipality (report 2)."""
     w = _wh(spark, data_dir)
     return reports.doses_by_weekday(w["Aplicacao"], w["Estabelecimento"], w["Municipio"])
 
 
 def doses_by_weekday_in_city(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY) -> DataFrame:
+    """Report 2 restricted to facilities whose municipality is named ``city`` exactly."""
     w = _wh(spark, data_dir)
     return reports.doses_by_weekday(w["Aplicacao"], w["Estabelecimento"], w["Municipio"], city)
 
 
 def top_municipalities(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` facility municipality names with most stored doses (report 3)."""
     w = _wh(spark, data_dir)
     return reports.top_municipalities(w["Aplicacao"], w["Estabelecimento"], w["Municipio"], k)
 
 
 def top_body_sites(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` most used body sites among stored doses, placeholder excluded (report 4)."""
     w = _wh(spark, data_dir)
     return reports.top_body_sites(w["Aplicacao"], w["LocalAplicacao"], k)
 
 
 def age_band_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses per patient age band for every facility municipality name at once."""
     w = _wh(spark, data_dir)
     return reports.age_band_by_municipality(w["Aplicacao"], w["Paciente"], w["Estabelecimento"], w["Municipio"])
 
 
 def weekday_by_municipality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses per weekday for every facility municipality name at once."""
     w = _wh(spark, data_dir)
     return reports.weekday_by_municipality(w["Aplicacao"], w["Estabelecimento"], w["Municipio"])
 
