@@ -19,6 +19,7 @@ from dosewise.model import (
 )
 from dosewise.functions.age import parse_age
 from dosewise.operators.dedup import candidate_rows, first_per_key, keep_first
+from dosewise.session import stage
 from dosewise.sources import feed, snapshot
 from dosewise.sources.warehouse import EmptyInputError, Warehouse
 
@@ -46,14 +47,6 @@ def conform_state(winners: DataFrame, spec: TableSpec, order: Sequence[str]) ->
     return winners.select(*typed, RANK_COLUMN, *order)
 
 
-def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back: later jobs scan only
-    the columns they need, and a lost executor does not replay the lineage before it."""
-    df.write.mode("errorifexists").parquet(path)
-    # Read with the written schema: an empty result (no data files) still reads back.
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # The 16 code tables (14 lookups, UF, Municipio) are built together: one stacked pass over
 # the records. Of the four entity tables, facilities and vaccines have few keys too;
 # patients and doses have about as many keys as rows.
