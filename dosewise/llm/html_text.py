@@ -105,11 +105,11 @@ def render(root: Node) -> str:
         elif item.tag == "br":
             out.append("\n")
         elif item.tag == "pre":
-            out.append("\v\v" + "".join(_strings(item)).strip("\n") + "\v\v")
+            out.append("\f" + "".join(_strings(item)).strip("\n") + "\f")
         elif item.tag == "table" and item is not root:
-            out.append("\v\v" + _table(item) + "\v\v")
+            out.append("\f" + _table(item) + "\f")
         else:
-            edge = "\v\v" if item.tag in SPACED else "\v" if item.tag in BLOCK else ""
+            edge = "\f" if item.tag in SPACED else "\v" if item.tag in BLOCK else ""
             children, number = [], 0
             for child in item.children:
                 if isinstance(child, Node) and child.tag == "li" and not child.hidden:
@@ -122,7 +122,8 @@ def render(root: Node) -> str:
             todo.append((edge,))
             todo.extend(reversed(children))
             todo.append((edge,))
-    text = re.sub(r" *(\v[ \v]*)", lambda m: "\n\n" if "\v\v" in m[1].replace(" ", "") and m[1].count("\v") > 1 else "\n", "".join(out))
+    # Form feeds stand for blank lines, vertical tabs for line ends; neighbouring ones are one break.
+    text = re.sub(r" *[\v\f][ \v\f]*", lambda m: "\n\n" if "\f" in m[0] else "\n", "".join(out))
     return re.sub(r"\n{3,}", "\n\n", re.sub(r"(?m)^ (?=\S)", "", text)).strip()
 
 

@@ -84,5 +84,6 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     base = F.filter("spans", lambda s: s["base"])
     places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
     return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places("spans").alias("spans"))

@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +40,15 @@ DEALS = 6  # how often a set with many empty parts is dealt anew
 RARITY_BUCKETS = 1 << 18  # counters behind the order from rare to common; they affect speed only
 
 
+@dataclass(frozen=True)
 class Similarity:
     """Integer arithmetic for "100 * intersection >= percent * union"."""
 
-    def __init__(self, percent: int):
-        if not 50 <= percent <= 100:
+    percent: int
+
+    def __post_init__(self):
+        if not 50 <= self.percent <= 100:
             raise ValueError("the threshold must lie between 50 and 100 percent")
-        self.percent = percent
 
     def smallest_partner(self, size: int) -> int:
         return -(-self.percent * size // 100)
@@ -69,6 +73,7 @@ def size_bands(largest: int, ratio: float = BAND_RATIO) -> np.ndarray:
     return np.array(starts)
 
 
+@lru_cache(maxsize=4096)
 def _parts(start: int, end: int, sim: Similarity) -> tuple[int, int]:
     """(number of parts, spare parts) for pairs whose larger set has ``start`` to ``end`` elements."""
     k = sim.differences(2 * end)
@@ -78,6 +83,11 @@ def _parts(start: int, end: int, sim: Similarity) -> tuple[int, int]:
     return k + 1 + spare, spare
 
 
+@lru_cache(maxsize=4096)
+def _range_starts(n: int) -> np.ndarray:
+    return np.array([i * (1 << 64) // n for i in range(n)], dtype=np.uint64)
+
+
 def signatures(elements: np.ndarray, sim: Similarity, starts: np.ndarray) -> np.ndarray:
     """PartEnum signatures of one set of hashed elements.
 
@@ -93,21 +103,25 @@ def signatures(elements: np.ndarray, sim: Similarity, starts: np.ndarray) -> np.
     out = []
     own = int(np.searchsorted(starts, size, side="right")) - 1
     last = int(np.searchsorted(starts, sim.largest_partner(size), side="right")) - 1
-    weights = mix(elements + np.uint64(0x51ED27))
-    for band in range(own, last + 1):
-        n, spare = _parts(int(starts[band]), int(starts[band + 1]) - 1, sim)
-        for deal in range(DEALS + 1):
+    for deal in range(DEALS + 1):
+        # Elements are random numbers: parts are equal ranges of them, and sums tell their contents.
+        dealt = elements if deal == 0 else np.sort(mix(elements ^ np.uint64(deal * 0x9E3779B1)))
+        sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(dealt)])
+        sparse = []
+        for band in range(own, last + 1) if deal == 0 else again:
             tag = np.uint64((band << 40) | (deal << 32))
             if deal == DEALS:
                 out.append(mix(np.array([tag], dtype=np.uint64)))
-                break
-            part = (mix(elements ^ np.uint64(deal * 0x9E3779B1 + 1)) % np.uint64(n)).astype(np.int64)
-            sums, counts = np.zeros(n, dtype=np.uint64), np.bincount(part, minlength=n)
-            np.add.at(sums, part, weights)
-            full = np.flatnonzero(counts)
-            out.append(mix(sums[full] ^ mix(tag + full.astype(np.uint64))))
-            if n - len(full) <= spare:
-                break
+                continue
+            n, spare = _parts(int(starts[band]), int(starts[band + 1]) - 1, sim)
+            cuts = np.append(np.searchsorted(dealt, _range_starts(n)), size)
+            full = np.flatnonzero(cuts[1:] > cuts[:-1])
+            out.append(mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mix(tag + full.astype(np.uint64))))
+            if n - len(full) > spare:
+                sparse.append(band)
+        again = sparse
+        if not again:
+            break
     return np.concatenate(out)
 
 
@@ -282,9 +296,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
     rest = sets.join(crowded, "node")
     slots = rest.select(F.explode("elements").alias("e")).groupBy(F.pmod("e", F.lit(RARITY_BUCKETS)).alias("slot")).count()
-    counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
-    for row in slots.toLocalIterator():  # at most RARITY_BUCKETS rows
-        counts[row[0]] = row[1]
+    counts, table = np.zeros(RARITY_BUCKETS, dtype=np.int64), slots.toArrow()  # at most RARITY_BUCKETS rows
+    counts[table.column(0).to_numpy()] = table.column(1).to_numpy()
     rarity = spark.sparkContext.broadcast(counts)
     rare = stage(rest.mapInArrow(_rare_shingles(percent, rarity),
                                  "key long, place long, size long, reach long, node long"), f"{path}/rare")
@@ -302,8 +315,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                      & (F.col("x.size") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.reach")))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     crossing = stage(_verified(across, sets, percent), f"{path}/crossing")
-    stars_of_merged = merged.select(F.col("component").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(stars_of_merged.unionByName(crossing), f"{path}/groups")
+    groups = merged
+    if not crossing.isEmpty():
+        so_far = merged.select(F.col("component").alias("a"), F.col("node").alias("b"))
+        groups = connected_components(so_far.unionByName(crossing), f"{path}/groups")
 
     plain = described.select("doc_id", "node", "n_shingles")
     named = plain.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

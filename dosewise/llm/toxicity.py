@@ -19,7 +19,8 @@ from dosewise.llm.text_arrays import Texts, hash_spans, mix, slices, split_words
 
 HASH_BITS = 20
 SAMPLE_ROWS = 8000  # labelled documents to fit on, at most
-EPOCHS = 4
+EPOCHS = 6
+TOXIC_WEIGHT = 3.0  # toxic documents are rare, so each counts for several
 
 # Words are runs of ASCII letters and non-ASCII characters, so that punctuation doesn't hide one.
 _SEPARATORS = np.ones(256, dtype=bool)
@@ -30,10 +31,10 @@ _SEPARATORS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
 class Ftrl:
     """FTRL-proximal for features that are present or absent."""
 
-    alpha: float = 0.3
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
-    l2: float = 0.5
+    l1: float = 6.0
+    l2: float = 0.0
 
     def __post_init__(self):
         self.z = np.zeros((1 << HASH_BITS) + 1)  # the last one is the intercept, without a penalty
@@ -48,6 +49,7 @@ class Ftrl:
         at = np.append(features, 1 << HASH_BITS)
         w = self.weights(at)
         gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+        gradient *= TOXIC_WEIGHT if label else 1.0
         root = np.sqrt(self.n[at])
         self.n[at] += gradient * gradient
         self.z[at] += gradient - (np.sqrt(self.n[at]) - root) / self.alpha * w
