@@ -59,8 +59,8 @@ def parse(page: str) -> Node:
                 del stack[depth:]
             continue
         ends, within = IMPLIED_END.get(tag, (frozenset(), frozenset()))
-        if tag in BLOCK and tag not in ("html", "body"):
-            ends, within = ends | {"p"}, within | {"table", "td", "th", "button"}
+        if not ends and tag in BLOCK:
+            ends, within = frozenset({"p"}), frozenset({"table", "td", "th", "button"})
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in within:
                 break
