@@ -29,7 +29,9 @@ def parse_age(text: Column | str) -> Column:
     """
     trimmed = F.regexp_replace(_col(text), r"^\s+|\s+$", "")
     number = trimmed.try_cast("decimal(38,18)")
-    whole = (number == F.floor(number)) & number.between(_INT_MIN, _INT_MAX)
+    # The text decides on fractions: the cast rounds digits beyond the 18th away.
+    fraction = trimmed.rlike(r"^[^eE]*\.\d*[1-9]\d*$")
+    whole = ~fraction & (number == F.floor(number)) & number.between(_INT_MIN, _INT_MAX)
     return F.when(whole, number.try_cast("int")).cast("int")
 
 

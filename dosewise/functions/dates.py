@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 WEEKDAY_NAMES: tuple[str, ...] = ("Domingo", "Segunda", "Terça", "Quarta", "Quinta", "Sexta", "Sábado")
 
 _TIME = r"(?:[ T](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?"
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}" + _TIME + r"$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}" + _TIME + r"\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -14,28 +14,36 @@ from pyspark.sql import functions as F
 from dosewise.functions import age_band as _age_band
 from dosewise.functions import parse_age, weekday_name as _weekday_name, weekday_number as _weekday_number
 from dosewise.model import (
-    DEFAULT_CITY, FACILITY_ROLE, FLAT_SCHEMA, MUNICIPIO, NO_RECORD_SITE, ORDER_COLUMN, PACIENTE, PATIENT_ROLE,
+    DEFAULT_CITY, FACILITY_ROLE, FLAT_SCHEMA, LOOKUPS, MUNICIPIO, NO_RECORD_SITE, ORDER_COLUMN, PACIENTE, PATIENT_ROLE,
     SPECS,
 )
 from dosewise.operators import aggregates, dedup, filters, joins, projection
 from dosewise.plans import load, normalize, reports, validate
-from dosewise.session import new_work_dir
+from dosewise.session import new_work_dir, stage
 from dosewise.sources import feed, snapshot, warehouse
 from dosewise.sources.tables import read_stored_warehouse, read_table
 from dosewise.streaming import feed_stream
 
 
-# Default SQL of ``sql_over_tables``: the age-band report written against the load's table names.
+# Default SQL of ``sql_over_tables``: how widely each municipality's facilities spread their vaccine lots.
 DEFAULT_SQL = """
-SELECT CASE WHEN idade < 12 THEN 'Crianças (0-11)'
-            WHEN idade BETWEEN 12 AND 17 THEN 'Adolescentes (12-17)'
-            WHEN idade BETWEEN 18 AND 59 THEN 'Adultos (18-59)'
-            WHEN idade >= 60 THEN 'Idosos (60+)'
-            ELSE 'Não Informado' END AS faixa_etaria,
-       COUNT(*) AS total_aplicacoes
-FROM Paciente JOIN Aplicacao ON Paciente.id = Aplicacao.paciente_fk
-GROUP BY 1
-ORDER BY total_aplicacoes DESC, faixa_etaria
+SELECT m.nome AS municipio, COUNT(DISTINCT a.lote) AS lotes, COUNT(DISTINCT e.id) AS estabelecimentos
+FROM Municipio m
+LEFT JOIN Estabelecimento e ON e.municipio_fk = m.codigo
+LEFT JOIN Aplicacao a ON a.estabelecimento_fk = e.id
+GROUP BY m.nome
+"""
+
+# Default SQL of ``sql_over_loaded_warehouse``: doses per manufacturer and facility state.
+MANUFACTURERS_BY_STATE = """
+SELECT f.descricao AS fabricante, u.nome AS uf, COUNT(*) AS total_aplicacoes
+FROM Aplicacao a
+JOIN Vacina v ON v.id = a.vacina_fk
+JOIN Fabricante f ON f.codigo = v.fabricante_fk
+JOIN Estabelecimento e ON e.id = a.estabelecimento_fk
+JOIN Municipio m ON m.codigo = e.municipio_fk
+JOIN UF u ON u.sigla = m.uf_sigla
+GROUP BY f.descricao, u.nome
 """
 
 
@@ -102,7 +110,9 @@ def conform_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14 single-role code lookups (code, first description seen) in one pass, tagged by table."""
-    return normalize.lookup_tables(_records(spark, data_dir))
+    candidates = load.dimension_candidates(_records(spark, data_dir), specs=LOOKUPS)
+    first = load.first_rows(candidates, load.DIMENSION_KEYS, [ORDER_COLUMN], f"{new_work_dir(spark, 'lookups')}/keys", few_keys=True)
+    return first.select("tabela", F.col("__key").alias("codigo"), F.col("__v1").alias("descricao"))
 
 
 def _table_job(table: str):
@@ -283,19 +293,19 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed pages and snapshots
 
-def paged_api_scan(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+def paged_api_scan(spark: SparkSession, data_dir: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Pages 0..max_pages-1 of every fetch run, the recorded responses standing in for the
     HTTP feed: the earliest delivery of each page, unparsed. (:mod:`dosewise.sources.feed_api`
     is the live HTTP source with the same output.)"""
     return feed.earliest_deliveries(read_table(spark, data_dir, "feed_pages"), max_pages)
 
 
-def page_prefix(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+def page_prefix(spark: SparkSession, data_dir: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Per fetch run: where it stops, how many pages it keeps, and whether it failed."""
     return feed.run_outcomes(read_table(spark, data_dir, "feed_pages"), max_pages)
 
 
-def unnest_records(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+def unnest_records(spark: SparkSession, data_dir: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """The records of every run's kept pages, in arrival order (run_id, page, pos)."""
     return feed.unnest_records(read_table(spark, data_dir, "feed_pages"), max_pages)
 
@@ -328,7 +338,7 @@ def sql_over_tables(spark: SparkSession, data_dir: str, sql: str = DEFAULT_SQL)
     return spark.sql(sql)
 
 
-def fetch_feed_snapshot(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+def fetch_feed_snapshot(spark: SparkSession, data_dir: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Collect every run's kept pages, write the raw snapshot and return it read back."""
     path = f"{new_work_dir(spark, 'feed')}/snapshot"
     load.feed_snapshot(read_table(spark, data_dir, "feed_pages"), path, max_pages)
@@ -341,7 +351,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.full_refresh(_records(spark, data_dir), root)
 
 
-def collect_and_load(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+def collect_and_load(spark: SparkSession, data_dir: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Feed responses → raw snapshot → read back → full refresh; returns the manifest."""
     work = new_work_dir(spark, "collect")
     return load.collect_and_load(read_table(spark, data_dir, "feed_pages"), work, f"{work}/warehouse", max_pages)
@@ -361,14 +371,16 @@ def incremental_merge_load(spark: SparkSession, data_dir: str, cutoff: int | Non
     if cutoff is None:
         cutoff = records.select(F.percentile_approx(ORDER_COLUMN, 0.5)).first()[0]
     root = new_work_dir(spark, "merge")
-    load.full_refresh(records.where(F.col(ORDER_COLUMN) < cutoff), root)
+    before = records.where(F.col(ORDER_COLUMN) < cutoff)
+    if not before.isEmpty():
+        load.full_refresh(before, root)
     return load.merge_load(records.where(F.col(ORDER_COLUMN) >= cutoff), root)
 
 
 def validate_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key violation of the stored warehouse, written as a table and read back."""
     path = f"{new_work_dir(spark, 'violations')}/violations"
-    return load.stage(validate.stored_violations(spark, data_dir), path)
+    return stage(validate.stored_violations(spark, data_dir), path)
 
 
 def report_suite_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -380,17 +392,26 @@ def report_suite_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                 t["LocalAplicacao"])
 
 
+def sql_over_loaded_warehouse(spark: SparkSession, data_dir: str, sql: str = MANUFACTURERS_BY_STATE) -> DataFrame:
+    """Fully reload the warehouse, then run SQL text over its 20 tables."""
+    root = new_work_dir(spark, "warehouse")
+    load.full_refresh(_records(spark, data_dir), root)
+    warehouse.Warehouse(spark, root).register_views()
+    return spark.sql(sql)
+
+
 # ---------------------------------------------------------------- streaming
 
-def stream_feed_ingest(spark: SparkSession, data_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Ingest the recorded feed responses as a stream into the raw snapshot, then read it back.
 
     The stream runs until every available response is processed (``availableNow``), one
     file per micro-batch, with its progress checkpointed in the shared folder.
     """
     work = new_work_dir(spark, "stream")
-    query = feed_stream.start_feed_stream(spark, data_dir, f"{work}/out", f"{work}/checkpoint", max_pages,
-                                          files_per_batch=1, file_pattern="feed_pages.parquet")
+    # As a pattern the path may be one file or a folder of files; a stream takes no plain file.
+    source = f"{data_dir.rstrip('/')}/feed_pages.parque[t]"
+    query = feed_stream.start_feed_stream(spark, source, f"{work}/out", f"{work}/checkpoint", max_pages, files_per_batch=1)
     query.awaitTermination()
     return feed_stream.read_snapshot(spark, f"{work}/out")
 

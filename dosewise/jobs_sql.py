@@ -8,6 +8,8 @@ Spark job with its constant. Nothing in the library executes them.
 
 from __future__ import annotations
 
+from dosewise.model import RECORD_FIELDS
+
 # -- scalar pieces ---------------------------------------------------------------------
 
 # Age text to INT: trimmed, read as a decimal; whole values in INT range only.
@@ -258,98 +260,6 @@ FROM (SELECT vacina_fk, count(*) AS total FROM wh_aplicacao GROUP BY vacina_fk)
 ORDER BY posicao LIMIT 10
 """
 
-# -- reports -------------------------------------------------------------------------------
-
-
-def _age_report(aplicacao: str, paciente: str, estabelecimento: str, municipio: str, city: str | None) -> str:
-    city_join = (
-        f"JOIN {estabelecimento} e ON a.estabelecimento_fk = e.id JOIN {municipio} m ON e.municipio_fk = m.codigo "
-        f"WHERE m.nome = '{city}'"
-        if city else ""
-    )
-    return f"""
-SELECT {band_sql('p.idade')} AS faixa_etaria, count(*) AS total_aplicacoes
-FROM {paciente} p JOIN {aplicacao} a ON p.id = a.paciente_fk {city_join}
-GROUP BY faixa_etaria ORDER BY total_aplicacoes DESC, faixa_etaria ASC NULLS LAST
-"""
-
-
-def _weekday_report(aplicacao: str, estabelecimento: str, municipio: str, city: str | None) -> str:
-    where = f"WHERE m.nome = '{city}'" if city else ""
-    return f"""
-SELECT {weekday_name_sql('a.data_aplicacao')} AS dia_semana, count(*) AS total_aplicacoes
-FROM {aplicacao} a JOIN {estabelecimento} e ON a.estabelecimento_fk = e.id
-JOIN {municipio} m ON e.municipio_fk = m.codigo {where}
-GROUP BY dia_semana ORDER BY total_aplicacoes DESC, dia_semana ASC NULLS LAST
-"""
-
-
-def _top_municipalities(aplicacao: str, estabelecimento: str, municipio: str, k: int) -> str:
-    return f"""
-SELECT m.nome AS municipio, count(*) AS total_doses
-FROM {aplicacao} a JOIN {estabelecimento} e ON a.estabelecimento_fk = e.id
-JOIN {municipio} m ON e.municipio_fk = m.codigo
-GROUP BY m.nome ORDER BY total_doses DESC, municipio ASC NULLS LAST LIMIT {k}
-"""
-
-
-def _top_body_sites(aplicacao: str, local: str, k: int) -> str:
-    return f"""
-SELECT l.descricao AS local_anatomico, count(*) AS total_aplicacoes
-FROM {aplicacao} a JOIN {local} l ON a.local_aplicacao_fk = l.codigo
-WHERE l.descricao <> {_SENTINEL}
-GROUP BY l.descricao ORDER BY total_aplicacoes DESC, local_anatomico ASC NULLS LAST LIMIT {k}
-"""
-
-
-_WH = ("wh_aplicacao", "wh_paciente", "wh_estabelecimento", "wh_municipio", "wh_local_aplicacao")
-
-DOSES_BY_AGE_BAND = _age_report(*_WH[:4], None)
-DOSES_BY_AGE_BAND_IN_CITY = _age_report(*_WH[:4], "BELO HORIZONTE")
-DOSES_BY_WEEKDAY = _weekday_report(_WH[0], _WH[2], _WH[3], None)
-DOSES_BY_WEEKDAY_IN_CITY = _weekday_report(_WH[0], _WH[2], _WH[3], "BELO HORIZONTE")
-TOP_MUNICIPALITIES = _top_municipalities(_WH[0], _WH[2], _WH[3], 10)
-TOP_BODY_SITES = _top_body_sites(_WH[0], _WH[4], 15)
-
-AGE_BAND_BY_MUNICIPALITY = f"""
-SELECT m.nome AS municipio, {band_sql('p.idade')} AS faixa_etaria, count(*) AS total_aplicacoes
-FROM wh_aplicacao a JOIN wh_paciente p ON a.paciente_fk = p.id
-JOIN wh_estabelecimento e ON a.estabelecimento_fk = e.id JOIN wh_municipio m ON e.municipio_fk = m.codigo
-GROUP BY 1, 2
-"""
-
-WEEKDAY_BY_MUNICIPALITY = f"""
-SELECT m.nome AS municipio, {weekday_name_sql('a.data_aplicacao')} AS dia_semana, count(*) AS total_aplicacoes
-FROM wh_aplicacao a JOIN wh_estabelecimento e ON a.estabelecimento_fk = e.id
-JOIN wh_municipio m ON e.municipio_fk = m.codigo
-GROUP BY 1, 2
-"""
-
-
-def _suite(aplicacao: str, paciente: str, estabelecimento: str, municipio: str, local: str) -> str:
-    parts = [
-        ("R1", "faixa_etaria", "total_aplicacoes", _age_report(aplicacao, paciente, estabelecimento, municipio, None)),
-        ("R2", "faixa_etaria", "total_aplicacoes",
-         _age_report(aplicacao, paciente, estabelecimento, municipio, "BELO HORIZONTE")),
-        ("R3", "dia_semana", "total_aplicacoes", _weekday_report(aplicacao, estabelecimento, municipio, None)),
-        ("R4", "dia_semana", "total_aplicacoes",
-         _weekday_report(aplicacao, estabelecimento, municipio, "BELO HORIZONTE")),
-        ("R5", "municipio", "total_doses", _top_municipalities(aplicacao, estabelecimento, municipio, 10)),
-        ("R6", "local_anatomico", "total_aplicacoes", _top_body_sites(aplicacao, local, 15)),
-    ]
-    union = "\nUNION ALL\n".join(
-        f"SELECT '{r}' AS relatorio, {label} AS rotulo, CAST({total} AS BIGINT) AS total FROM ({sql})"
-        for r, label, total, sql in parts
-    )
-    return f"""
-SELECT relatorio,
-       CAST(row_number() OVER (PARTITION BY relatorio ORDER BY total DESC, rotulo ASC NULLS LAST) AS INTEGER) AS posicao,
-       rotulo, total
-FROM ({union})
-ORDER BY relatorio, posicao
-"""
-
-
 # -- key checks ------------------------------------------------------------------------
 
 CHECK_PRIMARY_KEYS = """
@@ -394,29 +304,9 @@ UNION ALL
 SELECT 'fk', tabela, coluna, referencia, linhas FROM ({CHECK_FOREIGN_KEYS})
 """
 
-REPORT_SUITE = _suite(*_WH)
-
 # -- feed pages and snapshots ----------------------------------------------------------
 
-_RECORD_FIELD_LIST = (
-    "codigo_documento data_vacina codigo_lote_vacina status_documento codigo_paciente tipo_sexo_paciente "
-    "numero_idade_paciente numero_cep_paciente descricao_nacionalidade_paciente codigo_raca_cor_paciente "
-    "nome_raca_cor_paciente codigo_etnia_indigena_paciente nome_etnia_indigena_paciente "
-    "codigo_municipio_paciente nome_municipio_paciente sigla_uf_paciente nome_uf_paciente "
-    "codigo_cnes_estabelecimento nome_razao_social_estabelecimento nome_fantasia_estalecimento "
-    "codigo_municipio_estabelecimento nome_municipio_estabelecimento sigla_uf_estabelecimento "
-    "nome_uf_estabelecimento codigo_tipo_estabelecimento descricao_tipo_estabelecimento "
-    "codigo_natureza_estabelecimento descricao_natureza_estabelecimento codigo_vacina descricao_vacina "
-    "sigla_vacina codigo_vacina_fabricante descricao_vacina_fabricante codigo_vacina_grupo_atendimento "
-    "descricao_vacina_grupo_atendimento codigo_vacina_categoria_atendimento "
-    "descricao_vacina_categoria_atendimento codigo_dose_vacina descricao_dose_vacina codigo_local_aplicacao "
-    "descricao_local_aplicacao codigo_via_administracao descricao_via_administracao "
-    "codigo_estrategia_vacinacao descricao_estrategia_vacinacao codigo_condicao_maternal "
-    "descricao_condicao_maternal codigo_origem_registro descricao_origem_registro codigo_sistema_origem "
-    "descricao_sistema_origem"
-).split()
-
-_FIELDS_FROM_E = ", ".join(f"json_extract_string(e, '$.\"{f}\"') AS {f}" for f in _RECORD_FIELD_LIST)
+_FIELDS_FROM_E = ", ".join(f"json_extract_string(e, '$.\"{f}\"') AS {f}" for f in RECORD_FIELDS)
 
 _DELIVERIES = """
 SELECT run_id, page, status, body, fetched_at FROM feed_pages WHERE page >= 0 AND page < 100
@@ -536,13 +426,6 @@ RELOAD_FROM_SNAPSHOT_FILES = f"WITH recs AS ({JSON_SNAPSHOT_SCAN}) " + _manifest
 JSON_SNAPSHOT_SINK = "SELECT * FROM dose_records"
 TABLE_SINK = "SELECT id, sexo, idade, cep, nacionalidade, raca_cor_fk, municipio_fk, etnia_indigena_fk FROM wh_paciente"
 
-REPORT_SUITE_AFTER_LOAD = (
-    f"WITH Aplicacao AS ({FACT_APLICACAO}), Paciente AS ({ENTITY_PACIENTE}), "
-    f"Estabelecimento AS ({ENTITY_ESTABELECIMENTO}), Municipio AS ({DIM_MUNICIPIO}), "
-    f"LocalAplicacao AS ({DIM_LOCAL_APLICACAO}) "
-    + _suite("Aplicacao", "Paciente", "Estabelecimento", "Municipio", "LocalAplicacao")
-)
-
 STREAM_FEED_INGEST = UNNEST_RECORDS
 
 DOCUMENT_VERSIONS = """

@@ -30,12 +30,24 @@ def facility_municipality(estabelecimento: DataFrame, municipio: DataFrame) -> D
     )
 
 
+def at_municipality(doses: DataFrame, estabelecimento: DataFrame, municipio: DataFrame) -> DataFrame:
+    """``doses`` with municipio_codigo and municipio_nome, one row per (facility row, municipality row).
+
+    Doses meet one stored table after the other: the planner knows the size of each, so it can
+    broadcast them and leave the doses where they are. The size of a joined chain is a guess,
+    and a wrong one shuffles every dose by facility, the most skewed key there is.
+    """
+    e = estabelecimento.select(F.col("id").alias("__facility"), F.col("municipio_fk").alias("__municipality"))
+    m = municipio.select(F.col("codigo").alias("municipio_codigo"), F.col("nome").alias("municipio_nome"))
+    here = doses.join(e, F.col("estabelecimento_fk") == F.col("__facility"))
+    return here.join(m, F.col("__municipality") == F.col("municipio_codigo")).drop("__facility", "__municipality")
+
+
 def join_facility_municipality(aplicacao: DataFrame, estabelecimento: DataFrame,
                                municipio: DataFrame) -> DataFrame:
     """(id, estabelecimento_fk, municipio_codigo, municipio_nome) per dose → facility → municipality chain.
-    The facility is joined to its municipality first, then the (small) result to the doses."""
-    chain = facility_municipality(estabelecimento, municipio)
-    return aplicacao.select("id", "estabelecimento_fk").join(chain, "estabelecimento_fk").select(
+    """
+    return at_municipality(aplicacao.select("id", "estabelecimento_fk"), estabelecimento, municipio).select(
         "id", "estabelecimento_fk", "municipio_codigo", "municipio_nome"
     )
 
@@ -50,8 +62,7 @@ def join_lookup(aplicacao: DataFrame, lookup: DataFrame, fk: str = "local_aplica
 def join_four_way(aplicacao: DataFrame, paciente: DataFrame, estabelecimento: DataFrame,
                   municipio: DataFrame) -> DataFrame:
     """(id, idade, municipio_nome): dose, patient, facility and the facility's municipality.
-    The facility chain (dimension-sized) is applied first, then the patient (fact-sized) join."""
-    chain = facility_municipality(estabelecimento, municipio)
-    doses = aplicacao.select("id", "paciente_fk", "estabelecimento_fk").join(chain, "estabelecimento_fk")
+    The facility and municipality tables come first, then the patient (fact-sized) join."""
+    doses = at_municipality(aplicacao.select("id", "paciente_fk", "estabelecimento_fk"), estabelecimento, municipio)
     p = paciente.select(F.col("id").alias("__pid"), "idade")
     return doses.join(p, doses.paciente_fk == p.__pid).select("id", "idade", "municipio_nome")

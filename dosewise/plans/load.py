@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,9 +56,6 @@ MANY_KEYS = frozenset({PACIENTE.name, APLICACAO.name})
 _VALUES = ("__v1", "__v2")
 DIMENSION_KEYS = ("tabela", "__key")
 
-# Largest winner-key table that is broadcast to every task; above it the join back shuffles.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def dimension_candidates(raw: DataFrame, order: Sequence[str] = (ORDER_COLUMN,),
                          specs: Sequence[TableSpec] = DIMENSIONS) -> DataFrame:
@@ -98,31 +95,37 @@ def winner_keys(candidates: DataFrame, keys: Sequence[str], order_column: str) -
 
 def first_rows(candidates: DataFrame, keys: Sequence[str], order: Sequence[str], stage_path: str,
                few_keys: bool) -> DataFrame:
-    """The first row per key (earliest role, then earliest arrival), chosen by table shape.
-
-    Few keys and one order column: hash-aggregate the winners' (key, rank, order), stage
-    them, and join them back to the candidates; the join is broadcast only when the staged
-    winner table has at most ``BROADCAST_MAX_ROWS`` rows, and shuffles otherwise. No
-    candidate row is sorted or shuffled on the broadcast path (only the winner-sized join
-    output is, to drop copies of one record). Otherwise: keep-first window
-    with a partial limit before the shuffle.
+    """The first row per key (earliest role, then earliest arrival).
+
+    Few keys: the winners' (key, rank, order) are found by hash aggregation, staged, and joined
+    back to the candidates. The planner knows the staged table's size and broadcasts it if it is
+    small; no candidate is sorted then. About as many keys as rows: keep-first window with a
+    partial limit before the shuffle, which needs one shuffle less.
     """
-    if few_keys and len(order) == 1:
-        winners = stage(winner_keys(candidates, keys, order[0]), stage_path)
-        small = winners.count() <= BROADCAST_MAX_ROWS
-        joined = candidates.join(F.broadcast(winners) if small else winners, [*keys, RANK_COLUMN, order[0]])
+    if few_keys:
+        (place,) = order
+        winners = stage(winner_keys(candidates, keys, place), stage_path)
         # A record merged twice is a candidate twice, with identical values; keep one copy.
-        return joined.dropDuplicates(list(keys))
+        return candidates.join(winners, [*keys, RANK_COLUMN, place]).dropDuplicates(list(keys))
     return keep_first(candidates, keys, [RANK_COLUMN, *order])
 
 
+def arrival_order(first: str, *others: str) -> Column:
+    """Several order columns packed into one decimal that sorts alike, so that a plain minimum
+    finds the earliest row. The others are INT and not negative; two of them leave 18 digits to the first."""
+    packed = F.col(first).cast("decimal(38,0)")
+    for name in others:
+        packed = (packed * F.lit(10**10) + F.col(name)).cast("decimal(38,0)")
+    return packed
+
+
 def _as_candidates(state: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
     """A stored state read back as candidate rows: declared columns as text, rank, order."""
     return state.select(*[F.col(c).cast("string").alias(c) for c in spec.columns], RANK_COLUMN, *order)
 
 
 def _build_version(wh: Warehouse, dims: DataFrame, entities: dict[str, DataFrame],
-                   order: Sequence[str], kind: str, parallelism: int = 8) -> str:
+                   order: Sequence[str], kind: str, base: str | None, parallelism: int = 8) -> str:
     """Write the dimension and entity states of a new version, then publish it.
 
     The stacked dimension pass and the four entity preparations are independent Spark
@@ -151,7 +154,7 @@ def _build_version(wh: Warehouse, dims: DataFrame, entities: dict[str, DataFrame
             state.update(f.result())
     ordered = {s.name: state[s.name] for s in WAREHOUSE}
     return wh.publish(ordered, order, kind=kind, version=version, state_written=[s.name for s in DIMENSIONS],
-                      parallelism=parallelism)
+                      parallelism=parallelism, base=base)
 
 
 def full_refresh(raw: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
@@ -164,8 +167,9 @@ def full_refresh(raw: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN
     if raw.isEmpty():
         raise EmptyInputError("no records to load; the current warehouse version is kept")
     wh = Warehouse(raw.sparkSession, root)
+    base = wh.current_version()
     entities = {s.name: candidate_rows(raw, s, order) for s in ENTITIES}
-    version = _build_version(wh, dimension_candidates(raw, order), entities, order, "full_refresh")
+    version = _build_version(wh, dimension_candidates(raw, order), entities, order, "full_refresh", base)
     return wh.manifest(version)
 
 
@@ -192,11 +196,11 @@ def merge_load(batch: DataFrame, root: str, order: Sequence[str] = (ORDER_COLUMN
         s.name: _as_candidates(wh.state(s.name, current), s, order).unionByName(candidate_rows(batch, s, order))
         for s in ENTITIES
     }
-    version = _build_version(wh, stored_dims.unionByName(batch_dims), entities, order, "merge")
+    version = _build_version(wh, stored_dims.unionByName(batch_dims), entities, order, "merge", current)
     return wh.manifest(version)
 
 
-def feed_snapshot(responses: DataFrame, path: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+def feed_snapshot(responses: DataFrame, path: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Collect every fetch run's kept pages and write the raw snapshot (JSON Lines) at ``path``,
     replacing the previous one, with the per-run outcome in ``<path>_runs``.
 
@@ -204,7 +208,7 @@ def feed_snapshot(responses: DataFrame, path: str, max_pages: int = feed.DEFAULT
     per-run outcome (run_id, stop_page, kept_pages, failed).
     """
     pages = feed.earliest_deliveries(responses, max_pages)
-    runs = stage(feed.run_outcomes(responses, max_pages, pages), f"{path}_runs")
+    runs = stage(feed.run_outcomes(responses, max_pages), f"{path}_runs")
     records = feed.unnest(feed.kept_pages(pages, runs))
     snapshot.write_json_lines(records, path, FEED_ORDER)
     return runs
@@ -215,7 +219,7 @@ def read_feed_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def collect_and_load(responses: DataFrame, work_dir: str, warehouse_root: str,
-                     max_pages: int = feed.DEFAULT_MAX_PAGES) -> DataFrame:
+                     max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> DataFrame:
     """Fetch → snapshot → read back → full refresh. Arrival order is (run_id, page, pos).
 
     The snapshot is written before the load; with no record at all nothing is loaded and
@@ -223,8 +227,8 @@ def collect_and_load(responses: DataFrame, work_dir: str, warehouse_root: str,
     """
     spark = responses.sparkSession
     feed_snapshot(responses, f"{work_dir}/snapshot", max_pages)
-    records = stage(read_feed_snapshot(spark, f"{work_dir}/snapshot"), f"{work_dir}/records")
-    return full_refresh(records, warehouse_root, FEED_ORDER)
+    records = read_feed_snapshot(spark, f"{work_dir}/snapshot").withColumn(ORDER_COLUMN, arrival_order(*FEED_ORDER))
+    return full_refresh(stage(records, f"{work_dir}/records"), warehouse_root)
 
 
 def reload_from_array_files(files: DataFrame, work_dir: str, warehouse_root: str) -> DataFrame:
@@ -233,5 +237,5 @@ def reload_from_array_files(files: DataFrame, work_dir: str, warehouse_root: str
     Files that are not a JSON array are rejected whole and listed in ``<work_dir>/rejected``.
     """
     stage(snapshot.rejected_array_files(files), f"{work_dir}/rejected")
-    records = stage(snapshot.scan_array_files(files), f"{work_dir}/records")
-    return full_refresh(records, warehouse_root, FILE_ORDER)
+    records = snapshot.scan_array_files(files).withColumn(ORDER_COLUMN, arrival_order(*FILE_ORDER))
+    return full_refresh(stage(records, f"{work_dir}/records"), warehouse_root)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.functions.dates import utc_day
-from dosewise.model import LOOKUPS, ORDER_COLUMN, SPECS, WAREHOUSE, TableSpec
+from dosewise.model import ORDER_COLUMN, SPECS, WAREHOUSE, TableSpec
 from dosewise.operators.dedup import build_table, keep_first
 
 
@@ -45,23 +45,6 @@ def document_versions(raw: DataFrame) -> DataFrame:
     )
 
 
-def lookup_tables(raw: DataFrame, specs: Sequence[TableSpec] = LOOKUPS,
-                  order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
-    """(tabela, codigo, descricao): the single-role code lookups extracted in one pass.
-
-    Each record is stacked once per lookup (``inline``), null codes are dropped, and the
-    first whole (code, description) pair per (table, code) is kept by arrival order; one
-    scan and one shuffle serve all the lookups.
-    """
-    stacked = raw.select(*[F.col(o) for o in order], F.inline(F.array(*[
-        F.struct(F.lit(s.name).alias("tabela"), F.col(s.roles[0][0][1]).alias("codigo"),
-                 F.col(s.roles[0][1][1]).alias("descricao"))
-        for s in specs
-    ])))
-    return keep_first(stacked.where(F.col("codigo").isNotNull()), ["tabela", "codigo"], order).select(
-        "tabela", "codigo", "descricao")
-
-
 # Import delay bands, in days from the dose date to the import date (both taken in UTC).
 DELAY_BANDS: tuple[tuple[str, int, int], ...] = (
     ("0-7 dias", 0, 7),

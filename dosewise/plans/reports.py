@@ -20,7 +20,7 @@ from dosewise.functions import age_band, weekday_name
 from dosewise.model import DEFAULT_CITY, NO_RECORD_SITE
 from dosewise.operators.aggregates import count_order, top_k
 from dosewise.operators.filters import filter_sentinel
-from dosewise.operators.joins import facility_municipality
+from dosewise.operators.joins import at_municipality, facility_municipality
 
 AGE_LABEL, WEEKDAY_LABEL, TOTAL = "faixa_etaria", "dia_semana", "total_aplicacoes"
 
@@ -47,13 +47,9 @@ def _doses_per_patient(aplicacao: DataFrame, estabelecimento: DataFrame | None,
         return aplicacao.groupBy("paciente_fk").agg(F.count(F.lit(1)).alias("n"))
     if estabelecimento is None or municipio is None:
         raise ValueError("a city filter needs the facility and municipality tables")
-    fac = facility_cities(estabelecimento, municipio, city).select("estabelecimento_fk", "peso")
-    return (
-        aplicacao.select("paciente_fk", "estabelecimento_fk")
-        .join(fac, "estabelecimento_fk")
-        .groupBy("paciente_fk")
-        .agg(F.sum("peso").alias("n"))
-    )
+    here = at_municipality(aplicacao.select("paciente_fk", "estabelecimento_fk"), estabelecimento,
+                           municipio.where(F.col("nome") == F.lit(city)))
+    return here.groupBy("paciente_fk").agg(F.count(F.lit(1)).alias("n"))
 
 
 def ordered_small(df: DataFrame, label: str, total: str) -> DataFrame:
@@ -137,13 +133,8 @@ def age_band_by_municipality(aplicacao: DataFrame, paciente: DataFrame, estabele
                              municipio: DataFrame) -> DataFrame:
     """(municipio, faixa_etaria, total_aplicacoes): the city variant of the age report for
     every facility municipality name at once."""
-    fac = facility_cities(estabelecimento, municipio)
-    doses = (
-        aplicacao.select("paciente_fk", "estabelecimento_fk")
-        .join(fac, "estabelecimento_fk")
-        .groupBy("paciente_fk", "municipio")
-        .agg(F.sum("peso").alias("n"))
-    )
+    here = at_municipality(aplicacao.select("paciente_fk", "estabelecimento_fk"), estabelecimento, municipio)
+    doses = here.groupBy("paciente_fk", F.col("municipio_nome").alias("municipio")).agg(F.count(F.lit(1)).alias("n"))
     return (
         doses.join(_patient_bands(paciente), "paciente_fk")
         .groupBy("municipio", AGE_LABEL)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dosewise.functions.json import is_object
 from dosewise.model import PAGE_MEMBER, RECORD_FIELDS, RECORD_SCHEMA
 from dosewise.operators.dedup import keep_first
 
@@ -30,44 +31,48 @@ ENVELOPE_SCHEMA = T.StructType([T.StructField(PAGE_MEMBER, T.ArrayType(RECORD_SC
 PAGE_COLUMNS = ("run_id", "page", "status", "body", "fetched_at")
 
 
-def earliest_deliveries(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def requested(responses: DataFrame, max_pages: int | None) -> DataFrame:
+    """Deliveries of pages 0 to ``max_pages`` - 1; None sets no end."""
+    rows = responses.where(F.col("page") >= 0)
+    return rows if max_pages is None else rows.where(F.col("page") < max_pages)
+
+
+def earliest_deliveries(responses: DataFrame, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """One row per (run_id, page) with page below ``max_pages``: the earliest-fetched delivery,
     its columns unchanged. Identical repeated deliveries count once."""
-    rows = responses.select(*PAGE_COLUMNS).where((F.col("page") >= 0) & (F.col("page") < max_pages))
+    rows = requested(responses.select(*PAGE_COLUMNS), max_pages)
     return keep_first(rows, ["run_id", "page"], ["fetched_at"])
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (``json_object_keys`` is null otherwise)."""
-    return F.json_object_keys(body).isNotNull()
-
-
 def record_count(body: Column) -> Column:
     """Length of the page's record array; null when the member is missing, null or not an array."""
     return F.json_array_length(F.get_json_object(body, f"$.{PAGE_MEMBER}"))
 
 
 def page_flags(pages: DataFrame) -> DataFrame:
-    """(run_id, page, stop, malformed) per delivered page, without building any record row."""
-    obj = is_json_object(F.col("body"))
+    """(run_id, page, fetched_at, stop, malformed) per delivery, without building any record row."""
+    obj = is_object(F.col("body"))
     good = F.col("status") == GOOD_STATUS
     n = record_count(F.col("body"))
     return pages.select(
         "run_id",
         "page",
+        "fetched_at",
         ((~good) | (obj & (F.coalesce(n, F.lit(0)) == 0))).alias("stop"),
         (good & ~obj).alias("malformed"),
     )
 
 
-def page_prefix(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
-    """(run_id, stop_page, kept_pages, failed) per run, from its earliest deliveries.
+def page_prefix(responses: DataFrame, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
+    """(run_id, stop_page, kept_pages, failed) per run with a delivery, from its earliest deliveries.
+
+    The bodies are judged where they are read; only the flags are shuffled to pick deliveries.
 
     ``stop_page`` is the lowest stop: a bad page or the first page number with no
     response; null only if pages 0 to ``max_pages``-1 all pass. ``failed`` is true when a
     kept page (below the stop) is not a JSON object.
     """
-    flags = page_flags(pages)
+    flags = keep_first(page_flags(requested(responses, max_pages)), ["run_id", "page"], ["fetched_at"])
     by_run = Window.partitionBy("run_id")
     # Pages are unique per run here, so page == rank - 1 exactly while there is no gap.
     rank = F.row_number().over(by_run.orderBy("page")) - 1
@@ -78,9 +83,9 @@ def page_prefix(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFra
         F.count(F.lit(1)).alias("__n"),
         F.min(F.when(F.col("malformed"), F.col("page"))).alias("__malformed"),
     )
-    first_missing = F.coalesce(F.col("__gap"), F.when(F.col("__n") < max_pages, F.col("__n")))
+    first_missing = F.coalesce(F.col("__gap"), F.when(F.lit(True) if max_pages is None else F.col("__n") < max_pages, F.col("__n")))
     stop = F.least(F.col("__bad"), first_missing)
-    bound = F.coalesce(stop, F.lit(max_pages))
+    bound = stop if max_pages is None else F.coalesce(stop, F.lit(max_pages))
     return per_run.select(
         "run_id",
         stop.cast("int").alias("stop_page"),
@@ -89,14 +94,11 @@ def page_prefix(pages: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFra
     )
 
 
-def run_outcomes(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES,
-                 pages: DataFrame | None = None) -> DataFrame:
+def run_outcomes(responses: DataFrame, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """:func:`page_prefix` for every run in the response log, including a run with no
     delivery below ``max_pages``: its page 0 has no response, so it stops at 0 and keeps
-    nothing. ``pages`` may pass the earliest deliveries when they are already planned."""
-    if pages is None:
-        pages = earliest_deliveries(responses, max_pages)
-    prefix = page_prefix(pages, max_pages)
+    nothing."""
+    prefix = page_prefix(responses, max_pages)
     runs = responses.select("run_id").where(F.col("run_id").isNotNull()).distinct()
     return runs.join(prefix, "run_id", "left").select(
         "run_id",
@@ -127,7 +129,7 @@ def unnest(pages: DataFrame) -> DataFrame:
     )
 
 
-def unnest_records(responses: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+def unnest_records(responses: DataFrame, max_pages: int | None = DEFAULT_MAX_PAGES) -> DataFrame:
     """Records of every run's kept pages, in arrival order (run_id, page, pos)."""
     pages = earliest_deliveries(responses, max_pages)
-    return unnest(kept_pages(pages, page_prefix(pages, max_pages)))
+    return unnest(kept_pages(pages, page_prefix(responses, max_pages)))

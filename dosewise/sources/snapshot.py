@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dosewise.functions.json import is_array
 from dosewise.model import RECORD_FIELDS, RECORD_SCHEMA
 
 ARRAY_SCHEMA = T.ArrayType(RECORD_SCHEMA)
@@ -40,11 +41,10 @@ def parse_array_files(files: DataFrame, id_column: str = "file_id", text_column:
     for text that is not a JSON array (a truncated file, an object, junk)."""
     text = F.col(text_column)
     parsed = F.from_json(text, ARRAY_SCHEMA)
-    is_array = F.ltrim(text).startswith("[") & (F.json_array_length(text).isNotNull())
     return files.select(
         F.col(id_column),
-        (is_array & parsed.isNotNull()).alias("ok"),
-        F.when(is_array, parsed).alias("records"),
+        (is_array(text) & parsed.isNotNull()).alias("ok"),
+        F.when(is_array(text), parsed).alias("records"),
     )
 
 
@@ -59,7 +59,7 @@ def scan_array_files(files: DataFrame, id_column: str = "file_id", text_column:
 
 def rejected_array_files(files: DataFrame, id_column: str = "file_id", text_column: str = "content") -> DataFrame:
     """The ids of the files rejected whole because their text is not a JSON array."""
-    return parse_array_files(files, id_column, text_column).where(~F.col("ok")).select(id_column)
+    return files.where(~F.coalesce(is_array(F.col(text_column)), F.lit(False))).select(id_column)
 
 
 def read_array_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

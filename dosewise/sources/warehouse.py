@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dosewise.model import RANK_COLUMN, SPECS, TableSpec
+from dosewise.session import stage
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType()),
@@ -38,12 +39,17 @@ COMMIT_SCHEMA = T.StructType([
 class KeyViolationError(RuntimeError):
     """A freshly written version broke a primary or foreign key; it was not published."""
 
-    def __init__(self, version: str, violations: list):
-        super().__init__(f"version {version} not published: {len(violations)} key violation(s), e.g. {violations[:5]}")
+    def __init__(self, version: str, count: int, path: str, violations: list):
+        super().__init__(f"version {version} not published: {count} key violation(s), listed in {path}, e.g. {violations}")
+        self.count, self.path = count, path
         self.version = version
         self.violations = violations
 
 
+class ConcurrentLoadError(RuntimeError):
+    """Another load published a version meanwhile; publishing this one would lose it."""
+
+
 class EmptyInputError(RuntimeError):
     """A load was asked to replace the warehouse with nothing; the old tables stay."""
 
@@ -75,8 +81,10 @@ class Warehouse:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # nothing was published yet
+                return None
+            raise
 
     def current_version(self) -> str | None:
         commits = self._commits()
@@ -131,13 +139,16 @@ class Warehouse:
     # ------------------------------------------------------------------ writing
 
     def publish(self, state: Mapping[str, DataFrame], order: Sequence[str], kind: str = "full_refresh",
-                parallelism: int = 8, version: str | None = None, state_written: Sequence[str] = ()) -> str:
+                parallelism: int = 8, version: str | None = None, state_written: Sequence[str] = (),
+                base: str | None = None) -> str:
         """Write a new version from per-table state frames, check its keys, then commit it.
 
         ``state[name]`` holds the table's declared columns plus ``_rank`` and the ``order``
         columns of each winner. The state is written once to the shared storage (which also
         cuts the lineage); the declared table is a projection of what was written, so no
         table is computed twice and a lost executor recomputes only its own tasks.
+        ``base`` is the version the load started from (None: there was none); if another
+        one is current by now, nothing is published.
         """
         from dosewise.plans.validate import warehouse_violations
 
@@ -161,9 +172,11 @@ class Warehouse:
             list(pool.map(write, list(state)))
 
         new_tables = {n: self.table(n, version) for n in state}
-        bad = warehouse_violations(new_tables, self.specs).limit(100).collect()
-        if bad:
-            raise KeyViolationError(version, bad)
+        violations = stage(warehouse_violations(new_tables, self.specs), f"{vdir}/_violations")
+        if count := violations.count():
+            raise KeyViolationError(version, count, f"{vdir}/_violations", violations.take(5))
+        if (now := self.current_version()) != base:
+            raise ConcurrentLoadError(f"version {version} not published: it started from {base}, but {now} is current")
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         commit = self.spark.createDataFrame([(version, stamp, kind)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(f"{self.root}/_commits")

@@ -6,21 +6,22 @@ an earlier decision: a stop page that arrives late cuts off pages already ingest
 a malformed page fails its whole run. So the state that matters is per *run*, and every
 run has at most ``max_pages`` pages: each micro-batch
 
-1. writes its deliveries into a delivery log partitioned by ``run_id`` and batch id
+1. writes its deliveries into a delivery log partitioned by bucket and batch id
    (overwriting only that batch's partitions, so a replayed batch writes the same files);
-2. reads back the full log of the runs it touched (only their ``run_id`` folders),
-   and recomputes those runs with the batch operators of :mod:`dosewise.sources.feed`;
-3. overwrites exactly those runs' partitions of the snapshot (dynamic partition overwrite).
+2. reads back the log of the buckets it touched and recomputes their runs with the batch
+   operators of :mod:`dosewise.sources.feed`;
+3. overwrites exactly those buckets of the snapshot (dynamic partition overwrite).
 
-Each run's partition always holds one header row (``pos`` null, with the run's outcome),
-so a run whose records all disappear is still replaced. Progress is checkpointed by
+Runs are dealt to a fixed number of buckets, so neither the folders nor what the driver
+knows of a batch grow with the runs. Each run always has one header row (``pos`` null, with
+its outcome), so a run whose records all disappear is still replaced. Progress is checkpointed by
 Structured Streaming; after a stop and restart the last batch is replayed with the same
 id and data, and both writes are idempotent, so no record is lost or written twice.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,24 +36,30 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
-LOG_SCHEMA = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+LOG_SCHEMA = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+
+BUCKETS = 64
+
+
+def bucket_of_run() -> Column:
+    return F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+
 
 SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("page", T.IntegerType()), T.StructField("pos", T.IntegerType())]
     + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS]
     + [T.StructField("stop_page", T.IntegerType()), T.StructField("kept_pages", T.IntegerType()),
-       T.StructField("failed", T.BooleanType()), T.StructField("run_id", T.LongType())]
+       T.StructField("failed", T.BooleanType()), T.StructField("run_id", T.LongType()), T.StructField("bucket", T.IntegerType())]
 )
 
 
-def _run_rows(spark: SparkSession, log_path: str, run_ids: list[int], max_pages: int) -> DataFrame:
-    """Header row and record rows of the given runs, recomputed from their whole delivery log."""
-    # Only the touched runs' folders are listed and read, however long the log grows.
-    folders = [f"{log_path}/run_id={r}" for r in run_ids]
+def _run_rows(spark: SparkSession, log_path: str, buckets: list[int], max_pages: int | None) -> DataFrame:
+    """Header row and record rows of all runs in the given buckets, recomputed from their whole delivery log."""
+    folders = [f"{log_path}/bucket={b}" for b in buckets]
     log = spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(*folders)
-    responses = log.drop("batch_id")
+    responses = log.drop("bucket", "batch_id")
     pages = feed.earliest_deliveries(responses, max_pages)
-    prefix = feed.page_prefix(pages, max_pages)
+    prefix = feed.run_outcomes(responses, max_pages)
     records = feed.unnest(feed.kept_pages(pages, prefix))
     header = prefix.select(
         F.lit(None).cast("int").alias("page"), F.lit(None).cast("int").alias("pos"),
@@ -67,34 +74,31 @@ def _run_rows(spark: SparkSession, log_path: str, run_ids: list[int], max_pages:
     return header.unionByName(body)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str, max_pages: int = feed.DEFAULT_MAX_PAGES) -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str, max_pages: int | None = feed.DEFAULT_MAX_PAGES) -> None:
     """Apply one micro-batch of responses to the delivery log and the snapshot (idempotent)."""
     spark = batch.sparkSession
     log_path, snap_path = f"{output_dir}/deliveries", f"{output_dir}/snapshot"
     rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSE_SCHEMA]).where(F.col("run_id").isNotNull())
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    (rows.select("*", bucket_of_run(), F.lit(batch_id).cast("long").alias("batch_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "batch_id").parquet(log_path))
-    # One id per run touched by this micro-batch: bounded by the batch, used for partition pruning.
-    run_ids = [r[0] for r in rows.select("run_id").distinct().collect()]
-    if not run_ids:
+     .partitionBy("bucket", "batch_id").parquet(log_path))
+    buckets = [r[0] for r in rows.select(bucket_of_run()).distinct().collect()]  # at most BUCKETS
+    if not buckets:
         return
-    out = _run_rows(spark, log_path, run_ids, max_pages)
-    (out.repartition("run_id").sortWithinPartitions("page", "pos")
+    out = _run_rows(spark, log_path, buckets, max_pages).select("*", bucket_of_run())
+    (out.repartition("run_id").sortWithinPartitions("bucket", "run_id", "page", "pos")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-     .partitionBy("run_id").json(snap_path))
+     .partitionBy("bucket").json(snap_path))
 
 
 def start_feed_stream(spark: SparkSession, source: str, output_dir: str, checkpoint: str,
-                      max_pages: int = feed.DEFAULT_MAX_PAGES, files_per_batch: int | None = None,
-                      available_now: bool = True, file_pattern: str | None = None):
-    """Start the stream over the Parquet response files landing in the folder ``source``
-    (only names matching ``file_pattern`` when given); returns the StreamingQuery."""
+                      max_pages: int | None = feed.DEFAULT_MAX_PAGES, files_per_batch: int | None = None,
+                      available_now: bool = True):
+    """Start the stream over the Parquet response files landing in the folder ``source``, which
+    may be a glob pattern; returns the StreamingQuery."""
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     stream = reader.parquet(source)
     writer = (stream.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda df, i: ingest_batch(df, i, output_dir, max_pages)))

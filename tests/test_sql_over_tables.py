@@ -1,14 +1,26 @@
-"""Caller SQL over the stored tables under the load's table names."""
+"""Caller SQL over the stored tables, and over all tables of a fresh load."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from dosewise import jobs
+from dosewise.model import WAREHOUSE
 
 
-def test_default_sql_agrees_with_the_dataframe_report(spark, sf001):
-    by_sql = sorted(tuple(r) for r in jobs.sql_over_tables(spark, sf001).collect())
-    by_frames = sorted(tuple(r) for r in jobs.doses_by_age_band(spark, sf001).collect())
-    assert by_sql == by_frames and by_sql
+def test_default_sql_counts_lots_per_municipality(spark, odd):
+    rows = {t: spark.read.parquet(f"{odd}/wh_{t}.parquet").collect() for t in ("municipio", "estabelecimento", "aplicacao")}
+    lots = defaultdict(set)
+    for a in rows["aplicacao"]:
+        lots[a.estabelecimento_fk].add(a.lote)
+    expected = {m.nome: (set(), set()) for m in rows["municipio"]}
+    for m in rows["municipio"]:
+        for e in rows["estabelecimento"]:
+            if e.municipio_fk == m.codigo:
+                expected[m.nome][0].update(lots[e.id] - {None})
+                expected[m.nome][1].add(e.id)
+    found = {r.municipio: (r.lotes, r.estabelecimentos) for r in jobs.sql_over_tables(spark, odd).collect()}
+    assert found == {name: (len(a), len(b)) for name, (a, b) in expected.items()}
 
 
 def test_caller_sql_sees_every_stored_table(spark, odd):
@@ -21,3 +33,9 @@ def test_caller_sql_sees_every_stored_table(spark, odd):
     expected = [spark.read.parquet(f"{odd}/{t}.parquet").count()
                 for t in ("wh_aplicacao", "wh_paciente", "wh_estabelecimento", "wh_municipio", "wh_local_aplicacao")]
     assert list(row) == expected
+
+
+def test_caller_sql_sees_every_loaded_table(spark, odd):
+    counts = " UNION ALL ".join(f"SELECT '{t.name}' AS tabela, count(*) AS linhas FROM {t.name}" for t in WAREHOUSE)
+    by_sql = {r.tabela: r.linhas for r in jobs.sql_over_loaded_warehouse(spark, odd, counts).collect()}
+    assert by_sql == {r.tabela: r.linhas for r in jobs.full_refresh(spark, odd).collect()} and len(by_sql) == 20

@@ -37,7 +37,8 @@ def test_stream_equals_batch_across_restart(spark):
     for i, rows in enumerate(ARRIVALS[:2]):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{src}/arrival={i}")
     feed_stream.start_feed_stream(spark, src, out, ck, files_per_batch=1).awaitTermination()
-    assert (1, 3, 0, "d0") not in _records(feed_stream.read_snapshot(spark, out)) or True
+    # Page 2 of run 1 is still missing, so page 3 does not count yet.
+    assert _records(feed_stream.read_snapshot(spark, out)) == [(1, 0, 0, "a0"), (1, 0, 1, "a1"), (1, 1, 0, "b0"), (2, 0, 0, "x0"), (2, 1, 0, "y0")]
     for i, rows in enumerate(ARRIVALS[2:], start=2):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{src}/arrival={i}")
     feed_stream.start_feed_stream(spark, src, out, ck, files_per_batch=1).awaitTermination()
