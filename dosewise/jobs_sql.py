@@ -8,7 +8,7 @@ Spark job with its constant. Nothing in the library executes them.
 
 from __future__ import annotations
 
-from dosewise.model import RECORD_FIELDS
+from dosewise.model import RECORD_FIELDS as _RECORD_FIELDS
 
 # -- scalar pieces ---------------------------------------------------------------------
 
@@ -306,7 +306,7 @@ SELECT 'fk', tabela, coluna, referencia, linhas FROM ({CHECK_FOREIGN_KEYS})
 
 # -- feed pages and snapshots ----------------------------------------------------------
 
-_FIELDS_FROM_E = ", ".join(f"json_extract_string(e, '$.\"{f}\"') AS {f}" for f in RECORD_FIELDS)
+_FIELDS_FROM_E = ", ".join(f"json_extract_string(e, '$.\"{f}\"') AS {f}" for f in _RECORD_FIELDS)
 
 _DELIVERIES = """
 SELECT run_id, page, status, body, fetched_at FROM feed_pages WHERE page >= 0 AND page < 100
