@@ -37,6 +37,7 @@ from dosewise.session import new_work_dir, stage
 
 BAND_RATIO = 1.3  # of the largest and the smallest set size in a band
 DEALS = 6  # how often a set with many empty parts is dealt anew
+ROWS_AT_ONCE = 500  # whose shingles a task holds in memory
 RARITY_BUCKETS = 1 << 18  # counters behind the order from rare to common; they affect speed only
 
 
@@ -208,13 +209,22 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield groups(rest_s, rest_n)
 
 
+def _name_texts(k: int):
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = [_node(s) if len(s) else None for s in shingle_sets(batch.column(0), k)]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch.column(0)], names=["node", "text"])
+
+    return name
+
+
 def _elements(k: int):
     def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), k))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) if len(s) else None for s in sets], pa.int64()), _lists(sets)],
-                names=["node", "elements"])
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(shingle_sets(part.column(1), k)))],
+                                                 names=["node", "elements"])
 
     return elements
 
@@ -255,13 +265,34 @@ def _rare_shingles(percent: int, rarity):
     return rare
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, counted exactly."""
-    a = sets.select(F.col("node").alias("a"), F.col("elements").alias("x"))
-    b = sets.select(F.col("node").alias("b"), F.col("elements").alias("y"))
-    common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(a, "a").join(b, "b").select("a", "b", common.alias("n"), (F.size("x") + F.size("y")).alias("s"))
-            .where(F.lit(100 + percent) * F.col("n") >= F.lit(percent) * F.col("s")).select("a", "b"))
+def _similar(k: int, percent: int):
+    """Rows (a, b, text of a, text of b) to the pairs (a, b) that are similar enough, counted exactly."""
+    sim = Similarity(percent)
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                a, b, x, y = batch.slice(start, ROWS_AT_ONCE).columns
+                nodes, first = np.unique(np.concatenate([a.to_numpy(), b.to_numpy()]), return_index=True)
+                texts = pa.concat_arrays([x, y]).take(pa.array(first))  # a node in many pairs is split once
+                sets = dict(zip(nodes.tolist(), shingle_sets(texts, k)))
+                linked = []
+                for one, other in zip(a.to_pylist(), b.to_pylist()):
+                    s, t = sets[one], sets[other]
+                    least = sim.overlap(len(s), len(t))
+                    linked.append(min(len(s), len(t)) >= least and len(np.intersect1d(s, t, assume_unique=True)) >= least)
+                keep = pa.array(linked, pa.bool_())
+                yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], names=["a", "b"])
+
+    return similar
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are similar enough. Texts travel, not their shingles: a text
+    compresses to a fraction of its hashed shingles."""
+    a = texts.select(F.col("node").alias("a"), F.col("text").alias("x"))
+    b = texts.select(F.col("node").alias("b"), F.col("text").alias("y"))
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "x", "y").mapInArrow(_similar(k, percent), "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -285,16 +316,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     found = stage(found.distinct(), f"{path}/candidates")
     pairs, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"))
 
-    # Read one document of every candidate node again for its shingles.
+    # Read the text of one document of every candidate node again.
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded).distinct()
     readers = (described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
                .join(wanted, "node").select("doc_id").distinct())
     texts = docs.join(readers.withColumnRenamed("doc_id", "reader"), F.col("doc_id").eqNullSafe(F.col("reader")))
-    sets = texts.select("text").mapInArrow(_elements(shingle_words), "node long, elements array<long>")
-    sets = stage(sets.where("node is not null").dropDuplicates(["node"]), f"{path}/sets")
-    direct = stage(_verified(pairs, sets, percent), f"{path}/direct")
+    texts = texts.select("text").mapInArrow(_name_texts(shingle_words), "node long, text string")
+    texts = stage(texts.where("node is not null").dropDuplicates(["node"]), f"{path}/texts")
 
-    rest = sets.join(crowded, "node")
+    rest = texts.join(crowded, "node").select("node", "text").mapInArrow(_elements(shingle_words), "node long, elements array<long>")
     slots = rest.select(F.explode("elements").alias("e")).groupBy(F.pmod("e", F.lit(RARITY_BUCKETS)).alias("slot")).count()
     counts, table = np.zeros(RARITY_BUCKETS, dtype=np.int64), slots.toArrow()  # at most RARITY_BUCKETS rows
     counts[table.column(0).to_numpy()] = table.column(1).to_numpy()
@@ -304,9 +334,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     shared = rare.groupBy("key").agg(F.min(F.struct("place", "node")).alias("typical"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = (rare.join(shared.select("key", F.col("typical.node").alias("a")), "key").where("node <> a")
              .select("a", F.col("node").alias("b")).distinct())
-    starred = stage(_verified(stars, sets, percent), f"{path}/starred")
+    linked = stage(_verified(pairs.unionByName(stars), texts, shingle_words, percent), f"{path}/linked")
 
-    merged = connected_components(direct.unionByName(starred), f"{path}/merged")
+    merged = connected_components(linked, f"{path}/merged")
     labelled = (rare.join(shared.select("key"), "key").join(merged, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     x, y = labelled.alias("x"), labelled.alias("y")
@@ -314,7 +344,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                      & (F.col("x.component") != F.col("y.component"))
                      & (F.col("x.size") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.reach")))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    crossing = stage(_verified(across, sets, percent), f"{path}/crossing")
+    crossing = stage(_verified(across, texts, shingle_words, percent), f"{path}/crossing")
     groups = merged
     if not crossing.isEmpty():
         so_far = merged.select(F.col("component").alias("a"), F.col("node").alias("b"))
