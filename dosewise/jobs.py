@@ -18,7 +18,7 @@ from dosewise.model import (
     SPECS,
 )
 from dosewise.operators import aggregates, dedup, filters, joins, projection
-from dosewise.plans import load, normalize, reports, validate
+from dosewise.plans import analysis, load, normalize, reports, validate
 from dosewise.session import new_work_dir, stage
 from dosewise.sources import feed, snapshot, warehouse
 from dosewise.sources.tables import read_stored_warehouse, read_table
@@ -432,3 +432,53 @@ def doses_by_vaccine(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dose documents per import delay band (import day minus dose day, in UTC)."""
     return normalize.late_arrivals(_records(spark, data_dir))
+
+
+def correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that a re-sent dose document changed; the warehouse ignores these corrections."""
+    return analysis.correction_log(_records(spark, data_dir))
+
+
+def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes that arrive with several descriptions, and which one a load keeps."""
+    return analysis.description_conflicts(_records(spark, data_dir))
+
+
+def _built(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    raw = _records(spark, data_dir)
+    return [normalize.build(raw, name) for name in names]
+
+
+def daily_dose_trend(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Doses per vaccine and calendar day of ``year``, with seven-day average and running total."""
+    return analysis.daily_dose_trend(*_built(spark, data_dir, "Aplicacao"), year)
+
+
+def double_registered_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses that were probably registered twice under different document ids."""
+    return analysis.double_registered_doses(*_built(spark, data_dir, "Aplicacao"))
+
+
+def lot_recall_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facilities that used each vaccine lot, with doses, patients and dates."""
+    return analysis.lot_recall_list(*_built(spark, data_dir, "Aplicacao", "Estabelecimento", "Municipio"))
+
+
+def patient_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Doses from each home municipality to each facility municipality."""
+    return analysis.patient_flows(*_built(spark, data_dir, "Aplicacao", "Paciente", "Estabelecimento", "Municipio"))
+
+
+def vaccine_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vaccine, how many patients never came back and how long the others waited."""
+    return analysis.vaccine_dropout(*_built(spark, data_dir, "Aplicacao", "Vacina"))
+
+
+def export_decoded_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse, then export every dose as one flat row with its codes decoded.
+
+    The export is written as Parquet files in a new folder and read back.
+    """
+    work = new_work_dir(spark, "export")
+    load.full_refresh(_records(spark, data_dir), f"{work}/warehouse")
+    return stage(analysis.decoded_doses(warehouse.Warehouse(spark, f"{work}/warehouse").tables()), f"{work}/doses")
