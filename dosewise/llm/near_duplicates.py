@@ -39,6 +39,7 @@ BAND_RATIO = 1.3  # of the largest and the smallest set size in a band
 DEALS = 6  # how often a set with many empty parts is dealt anew
 ROWS_AT_ONCE = 500  # whose shingles a task holds in memory
 RARITY_BUCKETS = 1 << 18  # counters behind the order from rare to common; they affect speed only
+MARKS = 1 << 24  # bits that mark wanted rows before a join; they affect speed only
 
 
 @dataclass(frozen=True)
@@ -152,28 +153,41 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.uint64).view(np.int64)))
 
 
-def _describe(k: int, percent: int):
-    """Per document: its node, set size and, where the task sees the node first, its signatures."""
+def _describe(k: int):
+    """Per document: its node and set size."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [(_node(elements) if len(elements) else None, len(elements)) for elements in shingle_sets(batch.column(1), k)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([node for node, _ in sets], pa.int64()), pa.array([size for _, size in sets], pa.int64())],
+                names=["doc_id", "node", "n_shingles"])
+
+    return describe
+
+
+def _sign(k: int, percent: int):
+    """Texts to the (signature, node) rows of every set that the task hasn't seen before."""
     sim = Similarity(percent)
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         starts = size_bands(1 << 10)
         for batch in batches:
-            nodes, sizes, found = [], [], []
-            for elements in shingle_sets(batch.column(1), k):
-                node = _node(elements) if len(elements) else None
+            nodes, found = [], [np.empty(0, dtype=np.uint64)]
+            for elements in shingle_sets(batch.column(0), k):
+                node = _node(elements)
+                if not len(elements) or node in seen:
+                    continue
+                seen.add(node)
                 if len(elements) * 2 >= starts[-2]:
                     starts = size_bands(4 * len(elements))
-                found.append(signatures(elements if node not in seen else elements[:0], sim, starts))
-                seen.add(node)
+                found.append(signatures(elements, sim, starts))
                 nodes.append(node)
-                sizes.append(len(elements))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), _lists(found)],
-                names=["doc_id", "node", "n_shingles", "signatures"])
+            repeated = np.repeat(np.array(nodes, dtype=np.int64), [len(x) for x in found[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(repeated)],
+                                             names=["signature", "node"])
 
-    return describe
+    return sign
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,6 +301,22 @@ def _similar(k: int, percent: int):
     return similar
 
 
+def _only_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``wanted`` (distinct keys, stored).
+
+    A bitmap of hashed keys, 2 MB at most whatever the input, drops most other rows before
+    the join shuffles them; the join itself decides.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(MARKS)) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = (rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("part"))
+              .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
+    names = wanted.select(F.col(key).alias("wanted"))
+    return marked.join(names, F.col(key).eqNullSafe(F.col("wanted"))).select(*rows.columns)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets are similar enough. Texts travel, not their shingles: a text
     compresses to a fraction of its hashed shingles."""
@@ -309,9 +339,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     path = new_work_dir(spark, "near-duplicates")
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
 
-    described = stage(docs.mapInArrow(_describe(shingle_words, percent),
-                                      "doc_id long, node long, n_shingles long, signatures array<long>"), f"{path}/described")
-    signed = described.select(F.explode("signatures").alias("signature"), "node")
+    described = stage(docs.mapInArrow(_describe(shingle_words), "doc_id long, node long, n_shingles long"), f"{path}/described")
+    # Signatures are worth more disk than a second look at the texts: they go straight into the shuffle.
+    signed = docs.select("text").mapInArrow(_sign(shingle_words, percent), "signature long, node long")
     found = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_candidates, "a long, b long")
     found = stage(found.distinct(), f"{path}/candidates")
     pairs, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"))
@@ -320,8 +350,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded).distinct()
     readers = (described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
                .join(wanted, "node").select("doc_id").distinct())
-    texts = docs.join(readers.withColumnRenamed("doc_id", "reader"), F.col("doc_id").eqNullSafe(F.col("reader")))
-    texts = texts.select("text").mapInArrow(_name_texts(shingle_words), "node long, text string")
+    texts = _only_wanted(docs, stage(readers, f"{path}/readers"), "doc_id").select("text").mapInArrow(_name_texts(shingle_words), "node long, text string")
     texts = stage(texts.where("node is not null").dropDuplicates(["node"]), f"{path}/texts")
 
     rest = texts.join(crowded, "node").select("node", "text").mapInArrow(_elements(shingle_words), "node long, elements array<long>")
@@ -344,7 +373,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
                      & (F.col("x.component") != F.col("y.component"))
                      & (F.col("x.size") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.reach")))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    crossing = stage(_verified(across, texts, shingle_words, percent), f"{path}/crossing")
+    across = stage(across, f"{path}/across")
+    ends = stage(across.select(F.col("a").alias("node")).union(across.select("b")).distinct(), f"{path}/ends")
+    crossing = stage(_verified(across, _only_wanted(texts, ends, "node"), shingle_words, percent), f"{path}/crossing")
     groups = merged
     if not crossing.isEmpty():
         so_far = merged.select(F.col("component").alias("a"), F.col("node").alias("b"))
