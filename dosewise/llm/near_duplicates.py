@@ -154,13 +154,13 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _describe(k: int):
-    """Per document: its node and set size."""
+    """Rows (doc_id, reader, text) to (doc_id, reader, node, set size)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(_node(elements) if len(elements) else None, len(elements)) for elements in shingle_sets(batch.column(1), k)]
+            sets = [(_node(elements) if len(elements) else None, len(elements)) for elements in shingle_sets(batch.column(2), k)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([node for node, _ in sets], pa.int64()), pa.array([size for _, size in sets], pa.int64())],
-                names=["doc_id", "node", "n_shingles"])
+                [batch.column(0), batch.column(1), pa.array([node for node, _ in sets], pa.int64()), pa.array([size for _, size in sets], pa.int64())],
+                names=["doc_id", "reader", "node", "n_shingles"])
 
     return describe
 
@@ -227,7 +227,7 @@ def _name_texts(k: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             nodes = [_node(s) if len(s) else None for s in shingle_sets(batch.column(0), k)]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch.column(0)], names=["node", "text"])
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), *batch.columns], names=["node", "text", "crowded"])
 
     return name
 
@@ -302,7 +302,7 @@ def _similar(k: int, percent: int):
 
 
 def _only_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` is in ``wanted`` (distinct keys, stored).
+    """The rows whose ``key`` is in ``wanted`` (distinct keys, stored), with its other columns.
 
     A bitmap of hashed keys, 2 MB at most whatever the input, drops most other rows before
     the join shuffles them; the join itself decides.
@@ -313,8 +313,7 @@ def _only_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     marked = (rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("part"))
               .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
-    names = wanted.select(F.col(key).alias("wanted"))
-    return marked.join(names, F.col(key).eqNullSafe(F.col("wanted"))).select(*rows.columns)
+    return marked.join(wanted, key)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -338,22 +337,26 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     spark = documents.sparkSession
     path = new_work_dir(spark, "near-duplicates")
     docs = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    docs = docs.select("doc_id", F.coalesce("doc_id", F.xxhash64("text")).alias("reader"), "text")  # reader: finds a text again
 
-    described = stage(docs.mapInArrow(_describe(shingle_words), "doc_id long, node long, n_shingles long"), f"{path}/described")
+    described = stage(docs.mapInArrow(_describe(shingle_words), "doc_id long, reader long, node long, n_shingles long"), f"{path}/described")
     # Signatures are worth more disk than a second look at the texts: they go straight into the shuffle.
     signed = docs.select("text").mapInArrow(_sign(shingle_words, percent), "signature long, node long")
     found = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_candidates, "a long, b long")
     found = stage(found.distinct(), f"{path}/candidates")
-    pairs, crowded = found.where("b is not null"), found.where("b is null").select(F.col("a").alias("node"))
-
-    # Read the text of one document of every candidate node again.
-    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded).distinct()
-    readers = (described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-               .join(wanted, "node").select("doc_id").distinct())
-    texts = _only_wanted(docs, stage(readers, f"{path}/readers"), "doc_id").select("text").mapInArrow(_name_texts(shingle_words), "node long, text string")
-    texts = stage(texts.where("node is not null").dropDuplicates(["node"]), f"{path}/texts")
-
-    rest = texts.join(crowded, "node").select("node", "text").mapInArrow(_elements(shingle_words), "node long, elements array<long>")
+    pairs = found.where("b is not null")
+
+    # Read the text of one document of every candidate node again. Only repeated ids can bring
+    # a node twice, which repeats some pairs below and changes no result.
+    wanted = found.select(F.col("a").alias("node"), F.col("b").isNull().alias("crowded")).union(pairs.select("b", F.lit(False)))
+    readers = (described.where("node is not null").groupBy("node").agg(F.min("reader").alias("reader"))
+               .join(wanted.groupBy("node").agg(F.max("crowded").alias("crowded")), "node")
+               .groupBy("reader").agg(F.max("crowded").alias("crowded")))
+    texts = _only_wanted(docs.select("reader", "text"), stage(readers, f"{path}/readers"), "reader").distinct()
+    texts = texts.select("text", "crowded").mapInArrow(_name_texts(shingle_words), "node long, text string, crowded boolean")
+    texts = stage(texts.where("node is not null"), f"{path}/texts")
+
+    rest = texts.where("crowded").select("node", "text").mapInArrow(_elements(shingle_words), "node long, elements array<long>")
     slots = rest.select(F.explode("elements").alias("e")).groupBy(F.pmod("e", F.lit(RARITY_BUCKETS)).alias("slot")).count()
     counts, table = np.zeros(RARITY_BUCKETS, dtype=np.int64), slots.toArrow()  # at most RARITY_BUCKETS rows
     counts[table.column(0).to_numpy()] = table.column(1).to_numpy()

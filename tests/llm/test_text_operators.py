@@ -220,3 +220,23 @@ def test_empty_tables(spark, documents):
     assert sharding.write_shards(none, 4, f"{new_work_dir(spark, 't-empty')}/out").count() == 0
     assert language_id.identify_languages(none, language_id.fit_language_model(none)).count() == 0
     assert personal_data.find_personal_data(none).count() == 0
+
+
+def test_wanted_rows_are_found_by_shuffled_joins(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.range(-500, 500).selectExpr("id as reader", "'t' || id as text")
+        wanted = spark.range(-500, 2000, 7).selectExpr("id as reader", "id % 2 = 0 as crowded")
+        found = near_duplicates._only_wanted(rows, wanted, "reader").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(tuple(r) for r in found) == [(i, f"t{i}", i % 2 == 0) for i in range(-500, 500, 7)]
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    common = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, common), (1, common), (1, "quite another text of more than five words"), (None, common + " end"), (None, None), (7, common + " x")]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in found.collect() if r["n_shingles"]) == [
+        (0, 57, 1), (1, 4, 1), (1, 56, 1), (1, 56, 1), (7, 57, 1)]
