@@ -2,8 +2,9 @@
 
 The corpus is first summed up to cells, one per combination of source, language and topic.
 The token weights of the cells are then scaled to one margin after another (raking) until
-every margin meets its target share. Documents are sampled with probabilities in proportion
-to the weight of their cell.
+every margin meets its target share. A document is taken as often as its cell's weight says:
+the whole part for certain, and once more with the fraction as its probability. The size of
+the sample is set by the caller and doesn't depend on any single cell.
 """
 
 from __future__ import annotations
@@ -58,36 +59,57 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], path: str, tolerance:
     return current
 
 
-def mixing_weights(documents: DataFrame, exponent: float = 0.9, seed: int = 29, margins: Sequence[str] = MARGINS,
-                   targets: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Per document row: doc_id, the margins, n_tokens, weight, probability and sampled.
-
-    ``documents`` has doc_id and text; a margin that it lacks is the text's form (topic). Margins
-    are compared as text, and null is a value of its own. ``targets`` maps a margin to a table
-    (margin, target) of shares; the default flattens the present shares with ``exponent``.
-    ``probability`` is the weight over the largest one, so the sample meets the targets without
-    repeating a document. ``sampled`` depends on the seed, id and text: equal rows share their
-    fate. A text without a word counts as one token.
-    """
-    path = new_work_dir(documents.sparkSession, "mixing")
+def _in_cells(documents: DataFrame, seed: int, margins: Sequence[str]) -> DataFrame:
+    """(document, the margins, n_tokens, draw): each row as a whole, its cell, and its number from 0 to 1."""
     text = F.col("text").cast("string")
     values = [(F.coalesce(F.concat(F.lit("="), F.col(m).cast("string")), F.lit("null")) if m in documents.columns
                else document_form(text)).alias(m) for m in margins]
     tokens = F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1)).cast("long")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 53)) / float(1 << 53)
-    docs = stage(documents.select("doc_id", *values, tokens.alias("n_tokens"), draw.alias("draw")), f"{path}/documents")
+    return documents.select(F.struct("*").alias("document"), *values, tokens.alias("n_tokens"), draw.alias("draw"))
+
 
+def _cell_weights(docs: DataFrame, exponent: float, rate: float, margins: Sequence[str], targets: dict[str, DataFrame] | None,
+                  path: str) -> DataFrame:
+    """(the margins, weight, expected): how often a document of each cell is taken on average."""
     cells = stage(docs.groupBy(*margins).agg(F.sum("n_tokens").cast("double").alias("n_tokens")), f"{path}/cells")
     wanted = {m: stage((targets or {}).get(m, None) or tempered_targets(cells, m, exponent), f"{path}/target-{m}") for m in margins}
     weights = rake(cells, wanted, f"{path}/rake")
-    largest = weights.agg(F.max("weight")).first()[0] or 1.0
-    weights = weights.select(*margins, "weight", (F.col("weight") / largest).alias("probability"))
-    plain = [F.when(F.col(m).startswith("="), F.substring(m, 2, 1 << 30)).when(F.col(m) != "null", F.col(m)).alias(m) for m in margins]
-    return docs.join(weights, list(margins)).select("doc_id", *plain, "n_tokens", "weight", "probability",
-                                                    (F.col("draw") < F.col("probability")).alias("sampled"))
+    present, weighted = weights.agg(F.sum("n_tokens"), F.sum(F.col("n_tokens") * F.col("weight"))).first()
+    scale = rate * present / weighted if weighted else 0.0
+    return weights.select(*margins, "weight", (F.col("weight") * scale).alias("expected"))
+
 
+def _copies() -> Column:
+    whole = F.floor("expected")
+    return (whole + (F.col("draw") < F.col("expected") - whole).cast("int")).cast("int")
 
-def sample_mixture(documents: DataFrame, exponent: float = 0.9, seed: int = 29) -> DataFrame:
-    """The rows of ``documents`` that the mixture samples."""
-    chosen = mixing_weights(documents, exponent, seed).where("sampled").select("doc_id").distinct()
-    return documents.join(chosen, "doc_id", "left_semi").select(*documents.columns)
+
+def mixing_weights(documents: DataFrame, exponent: float = 0.9, seed: int = 29, margins: Sequence[str] = MARGINS,
+                   targets: dict[str, DataFrame] | None = None, rate: float = 1.0) -> DataFrame:
+    """Per document row: doc_id, the margins, n_tokens, weight, probability, sampled and copies.
+
+    ``documents`` has doc_id and text; a margin that it lacks is the text's form (topic). Margins
+    are compared as text, and null is a value of its own. ``targets`` maps a margin to a table
+    (margin, target) of shares; the default flattens the present shares with ``exponent``.
+    The sample has ``rate`` times the tokens of ``documents`` on average. ``copies`` tells how
+    often it holds the document, ``sampled`` whether it does, and ``probability`` how likely that
+    was. ``copies`` depends on the seed, id and text: equal rows share their fate. A text
+    without a word counts as one token.
+    """
+    path = new_work_dir(documents.sparkSession, "mixing")
+    docs = stage(_in_cells(documents, seed, margins).select("document.doc_id", *margins, "n_tokens", "draw"), f"{path}/documents")
+    weights = _cell_weights(docs, exponent, rate, margins, targets, path)
+    plain = [F.when(F.col(m).startswith("="), F.substring(m, 2, 1 << 30)).when(F.col(m) != "null", F.col(m)).alias(m) for m in margins]
+    return docs.join(weights, list(margins)).select(
+        "doc_id", *plain, "n_tokens", "weight", F.least("expected", F.lit(1.0)).alias("probability"),
+        (_copies() > 0).alias("sampled"), _copies().alias("copies"))
+
+
+def sample_mixture(documents: DataFrame, exponent: float = 0.9, seed: int = 29, rate: float = 1.0) -> DataFrame:
+    """The rows of ``documents`` as often as the mixture takes them. Each row is decided where it
+    lies, so ids may be missing or repeated."""
+    docs = _in_cells(documents, seed, MARGINS)
+    weights = _cell_weights(docs, exponent, rate, MARGINS, None, new_work_dir(documents.sparkSession, "mixing"))
+    taken = docs.join(weights, list(MARGINS)).select("document", F.explode(F.array_repeat(F.lit(True), _copies())))
+    return taken.select("document.*")

@@ -149,6 +149,16 @@ def test_mixture_meets_its_targets(spark):
     assert found.probability.max() == pytest.approx(1) and found[found.probability == found.probability.max()].sampled.all()
 
 
+def test_a_stray_document_does_not_shrink_the_mixture(spark):
+    rows = [(i, "w " * 2000 + str(i), ("en", "de")[i % 2], "web") for i in range(400)] + [(400, "w w", "en", "stray")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for rate in (1.0, 0.5, 3.0):
+        taken = mixing.sample_mixture(docs, rate=rate).groupBy("doc_id").count().toPandas().set_index("doc_id")["count"]
+        assert taken.drop(400).sum() == pytest.approx(400 * rate, rel=0.15) and taken[400] > rate
+    found = mixing.mixing_weights(docs, rate=3.0).where("sampled").toPandas().set_index("doc_id").copies
+    assert found.to_dict() == taken.to_dict()
+
+
 def test_languages_and_rejection(spark):
     rng = random.Random(1)
     say = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
