@@ -28,6 +28,11 @@ def document_form(text: Column) -> Column:
             .when(lines * 80 > chars, "itemised").otherwise("prose"))
 
 
+def _value(column: Column) -> Column:
+    """A margin's value as text that tells null from every other value."""
+    return F.coalesce(F.concat(F.lit("="), column.cast("string")), F.lit("null"))
+
+
 def tempered_targets(cells: DataFrame, margin: str, exponent: float) -> DataFrame:
     """(margin, target): each value's share of all tokens to the power ``exponent``, scaled to 1.
     Below 1 it lifts small values and lowers large ones."""
@@ -36,6 +41,30 @@ def tempered_targets(cells: DataFrame, margin: str, exponent: float) -> DataFram
     return sizes.join(F.broadcast(total)).select(margin, (F.pow("n", F.lit(exponent)) / F.col("all")).alias("target"))
 
 
+def given_targets(cells: DataFrame, margin: str, given: DataFrame) -> DataFrame:
+    """(margin, target) for every value in ``cells``, from the caller's table of shares.
+
+    Values that the table lacks divide what its shares leave of 1, in proportion to their tokens.
+    If the shares add up to 1 or more (0.98 is enough, for rounded ones), such values keep their
+    present share, and the table's values divide the rest in proportion. Shares of values that
+    don't occur go to the others.
+    """
+    given = (given.select(_value(F.col(margin)).alias(margin), F.col("target").cast("double").alias("given"))
+             .where("given is not null").groupBy(margin).agg(F.sum("given").alias("given")))
+    total, least = given.agg(F.sum("given"), F.min("given")).first()
+    if least is not None and least < 0:
+        raise ValueError(f"a target share of {margin} is negative")
+    shares = cells.groupBy(margin).agg(F.sum("n_tokens").alias("n")).join(given, margin, "left")
+    n, listed, other = shares.agg(F.sum("n"), F.sum("given"), F.sum(F.when(F.col("given").isNull(), F.col("n")))).first()
+    n, listed, other, total = n or 1.0, listed or 0.0, other or 0.0, total or 0.0
+    if total < 0.98:
+        of_given, of_other = 1.0, (1 - total) / (other or 1.0)
+    else:
+        of_given, of_other = (1 - other / n) / (listed or 1.0), 1 / n
+    all_shares = listed * of_given + other * of_other or 1.0
+    return shares.select(margin, (F.coalesce(F.col("given") * of_given, F.col("n") * of_other) / all_shares).alias("target"))
+
+
 def rake(cells: DataFrame, targets: dict[str, DataFrame], path: str, tolerance: float = 1e-4, max_rounds: int = 30) -> DataFrame:
     """``cells`` (the margins, n_tokens) with ``weight``, so that every margin's weighted token shares
     meet its targets up to ``tolerance``, or as close as ``max_rounds`` rounds come if the targets
@@ -46,7 +75,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], path: str, tolerance:
         scaled, off = current, F.lit(0.0)
         for margin, target in targets.items():
             sums = scaled.groupBy(margin).agg(F.sum(F.col("n_tokens") * F.col("weight")).alias("now"))
-            factor = sums.join(target, margin).select(margin, (F.col("target") * all_tokens / F.col("now")).alias("factor"))
+            # Where other margins' targets of 0 have left nothing, there is nothing to scale.
+            factor = sums.join(target, margin).select(
+                margin, F.when(F.col("now") > 0, F.col("target") * all_tokens / F.col("now")).otherwise(1.0).alias("factor"))
             scaled = scaled.join(factor, margin).withColumn("weight", F.col("weight") * F.col("factor"))
             off = F.greatest(off, F.abs(F.col("factor") - 1))
             scaled = scaled.withColumn("off", off).drop("factor")
@@ -62,8 +93,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], path: str, tolerance:
 def _in_cells(documents: DataFrame, seed: int, margins: Sequence[str]) -> DataFrame:
     """(document, the margins, n_tokens, draw): each row as a whole, its cell, and its number from 0 to 1."""
     text = F.col("text").cast("string")
-    values = [(F.coalesce(F.concat(F.lit("="), F.col(m).cast("string")), F.lit("null")) if m in documents.columns
-               else document_form(text)).alias(m) for m in margins]
+    values = [(_value(F.col(m)) if m in documents.columns else _value(document_form(text))).alias(m) for m in margins]
     tokens = F.greatest(F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1)).cast("long")
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", text), F.lit(1 << 53)) / float(1 << 53)
     return documents.select(F.struct("*").alias("document"), *values, tokens.alias("n_tokens"), draw.alias("draw"))
@@ -73,7 +103,9 @@ def _cell_weights(docs: DataFrame, exponent: float, rate: float, margins: Sequen
                   path: str) -> DataFrame:
     """(the margins, weight, expected): how often a document of each cell is taken on average."""
     cells = stage(docs.groupBy(*margins).agg(F.sum("n_tokens").cast("double").alias("n_tokens")), f"{path}/cells")
-    wanted = {m: stage((targets or {}).get(m, None) or tempered_targets(cells, m, exponent), f"{path}/target-{m}") for m in margins}
+    given = targets or {}
+    wanted = {m: stage(given_targets(cells, m, given[m]) if m in given else tempered_targets(cells, m, exponent), f"{path}/target-{m}")
+              for m in margins}
     weights = rake(cells, wanted, f"{path}/rake")
     present, weighted = weights.agg(F.sum("n_tokens"), F.sum(F.col("n_tokens") * F.col("weight"))).first()
     scale = rate * present / weighted if weighted else 0.0
@@ -91,7 +123,8 @@ def mixing_weights(documents: DataFrame, exponent: float = 0.9, seed: int = 29,
 
     ``documents`` has doc_id and text; a margin that it lacks is the text's form (topic). Margins
     are compared as text, and null is a value of its own. ``targets`` maps a margin to a table
-    (margin, target) of shares; the default flattens the present shares with ``exponent``.
+    (margin, target) of shares, which may lack values (see ``given_targets``); the default
+    flattens the present shares with ``exponent``.
     The sample has ``rate`` times the tokens of ``documents`` on average. ``copies`` tells how
     often it holds the document, ``sampled`` whether it does, and ``probability`` how likely that
     was. ``copies`` depends on the seed, id and text: equal rows share their fate. A text
@@ -100,7 +133,7 @@ def mixing_weights(documents: DataFrame, exponent: float = 0.9, seed: int = 29,
     path = new_work_dir(documents.sparkSession, "mixing")
     docs = stage(_in_cells(documents, seed, margins).select("document.doc_id", *margins, "n_tokens", "draw"), f"{path}/documents")
     weights = _cell_weights(docs, exponent, rate, margins, targets, path)
-    plain = [F.when(F.col(m).startswith("="), F.substring(m, 2, 1 << 30)).when(F.col(m) != "null", F.col(m)).alias(m) for m in margins]
+    plain = [F.when(F.col(m).startswith("="), F.substring(m, 2, 1 << 30)).alias(m) for m in margins]
     return docs.join(weights, list(margins)).select(
         "doc_id", *plain, "n_tokens", "weight", F.least("expected", F.lit(1.0)).alias("probability"),
         (_copies() > 0).alias("sampled"), _copies().alias("copies"))

@@ -159,6 +159,22 @@ def test_a_stray_document_does_not_shrink_the_mixture(spark):
     assert found.to_dict() == taken.to_dict()
 
 
+@pytest.mark.parametrize(("targets", "shares"), [
+    ({"en": 0.7, "de": 0.2, None: 0.1}, {"en": 0.7, "de": 0.2, "?": 0.1}),
+    ({"en": 0.6}, {"en": 0.6, "de": 0.2, "?": 0.2}),  # the others divide what is left
+    ({"en": 0.5, "de": 0.3, "fr": 0.2}, {"en": 5 / 12, "de": 0.25, "?": 1 / 3}),  # nothing is left: null keeps its share
+    ({"en": 0, "de": 1}, {"en": 0, "de": 2 / 3, "?": 1 / 3}),
+])
+def test_mixture_meets_given_targets(spark, targets, shares):
+    rows = [(i, "w w", ("en", "de", None)[i % 3], "s") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    table = spark.createDataFrame([(k, float(v)) for k, v in targets.items()], "lang string, target double")
+    found = mixing.mixing_weights(docs, targets={"lang": table}).toPandas()
+    assert len(found) == 60
+    weighted = (found.n_tokens * found.weight).groupby(found.lang.fillna("?")).sum() / found.n_tokens.sum()
+    assert weighted.to_dict() == pytest.approx(shares, abs=1e-3)
+
+
 def test_languages_and_rejection(spark):
     rng = random.Random(1)
     say = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
