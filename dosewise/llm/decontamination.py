@@ -127,6 +127,10 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``documents`` without those that contain a window of a benchmark item."""
-    hit = contaminated_documents(documents, benchmark, window).where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(hit, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without those that contain a window of a benchmark item. The text alone
+    decides, so ids may be missing or repeated."""
+    key = F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+    found = contaminated_documents(documents.select(key.alias("key"), "text"), benchmark, window, id_column="key")
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct()
+    hit = stage(hit, f"{new_work_dir(documents.sparkSession, 'contaminated')}/texts")
+    return documents.join(hit, key == F.col("hit"), "left_anti")

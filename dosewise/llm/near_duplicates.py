@@ -393,7 +393,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
 
 
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``documents`` without near duplicates: of each group, the document with the smallest id stays."""
-    groups = near_duplicate_groups(documents, shingle_words, percent)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(*documents.columns)
+    """``documents`` without near duplicates: of each group, one row with the smallest id stays.
+
+    Rows are told apart by a stored key of their own, so ids may be missing or repeated.
+    """
+    path = new_work_dir(documents.sparkSession, "distinct-documents")
+    rows = stage(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), f"{path}/rows")
+    groups = near_duplicate_groups(rows, shingle_words, percent, "row", "document.text")
+    groups = stage(groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")), f"{path}/groups")
+    ids = rows.select("row", "document.doc_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
+    kept = groups.join(ids, "row").groupBy("group").agg(first.alias("first")).select("first.row")
+    dropped = stage(groups.select("row").join(kept, "row", "left_anti"), f"{path}/dropped")
+    return rows.join(dropped, "row", "left_anti").select("document.*")

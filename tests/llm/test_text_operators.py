@@ -266,3 +266,18 @@ def test_near_duplicates_with_repeated_and_missing_ids(spark):
     found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in found.collect() if r["n_shingles"]) == [
         (0, 57, 1), (1, 4, 1), (1, 56, 1), (1, 56, 1), (7, 57, 1)]
+
+
+def test_filters_decide_on_rows_not_on_ids(spark):
+    common, passage = (" ".join(f"{c}{i}" for i in range(60)) for c in "wp")
+    clean = [" ".join(f"{c}{i}" for i in range(40)) for c in "abc"]
+    schema = "doc_id long, text string, row string"
+    rows = [(1, common, "x"), (1, common, "x"), (1, clean[0], "x"), (None, common + " end", "x"), (None, clean[1], "x"), (None, None, "x"),
+            (5, passage, "x"), (5, clean[2], "x"), (None, passage + " end", "x")]
+    docs = spark.createDataFrame(rows, schema)
+    texts = lambda found: sorted(r["text"] or "" for r in found.collect())
+    assert texts(near_duplicates.keep_one_of_each_group(docs)) == sorted([common, *clean, passage, ""])
+    benchmark = spark.createDataFrame([(1, passage)], "item_id long, text string")
+    kept = decontamination.drop_contaminated(docs, benchmark)
+    assert kept.columns == docs.columns and texts(kept) == sorted([common, common, common + " end", *clean, ""])
+    assert {r["text"] for r in mixing.sample_mixture(docs.where("doc_id is null"), rate=4.0).collect()} == {common + " end", clean[1], None, passage + " end"}
