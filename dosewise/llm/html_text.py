@@ -25,6 +25,8 @@ RAW = frozenset("script style textarea title noscript template iframe".split())
 HIDDEN = frozenset("head script style title noscript template iframe textarea select svg object".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = SPACED | frozenset("html body div section article main header footer nav aside address form fieldset li dt dd tr caption thead tbody tfoot hr figcaption".split())
+HEAD = frozenset("head html title meta link base style script noscript template".split())  # tags that leave an open head open
+BLANKS = " \t\n\r\f"
 # An opening tag closes these open elements, up to the nearest element of the second set.
 IMPLIED_END = {
     "li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"),
@@ -51,13 +53,21 @@ def parse(page: str) -> Node:
         closing, tag = token[1], (token[2] or "").lower()
         if not tag:
             if not re.match(r"<[!?]", token[0]):
-                stack[-1].children.append(html.unescape(token[0]))
+                text = html.unescape(token[0])
+                if stack[-1].tag == "head" and text.strip(BLANKS):
+                    stack.pop()
+                stack[-1].children.append(text)
             continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
             if depth:
                 del stack[depth:]
             continue
+        if stack[-1].tag == "head":
+            if tag in ("head", "html"):
+                continue
+            if tag not in HEAD:
+                stack.pop()
         ends, within = IMPLIED_END.get(tag, (frozenset(), frozenset()))
         if not ends and tag in BLOCK:
             ends, within = frozenset({"p"}), frozenset({"table", "td", "th", "button"})

@@ -219,6 +219,8 @@ def test_archives_round_trip(spark):
     ("<ul><li>a<li>b</ul><ol><li>c<li>d</ol>", "- a\n- b\n\n1. c\n2. d"),
     ("<table><tr><td>ab<td>c<tr><td>d<td>efg</table>", "ab  c\nd   efg"),
     ("<div>shown</div><div style='display: none'>no</div><div hidden>no</div><p>end", "shown\n\nend"),
+    ("<head><title>t</title><p>Hello", "Hello"), ("<html><head> <meta charset=x>\n<script>x</script>Hello <b>you", "Hello you"),
+    ("<head><html><style>x</style><body>Hello", "Hello"),
     ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_visible_text(page, text):
