@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
-_HIDDEN_ATTRIBUTE = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s/=>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
+_MAY_HIDE = re.compile("hidden|none", re.I)
 
 # Elements by how they behave.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -43,6 +44,21 @@ class Node:
     children: list = field(default_factory=list)  # of Node and str
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element with these attributes isn't shown: it is named hidden, or its style says so."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden":
+            return True
+        if name.lower() == "style":
+            rules = (rule.partition(":") for rule in html.unescape("".join(values)).lower().split(";"))
+            style = {rule.strip(): value.replace("!important", "").strip() for rule, _, value in rules}
+            if style.get("display") == "none" or style.get("visibility") == "hidden":
+                return True
+    return False
+
+
 def parse(page: str) -> Node:
     """The element tree of a page; unknown closing tags are ignored and open elements closed at the end."""
     root = Node("html")
@@ -76,7 +92,7 @@ def parse(page: str) -> Node:
                 break
             if stack[i].tag in ends:
                 del stack[i:]
-        node = Node(tag, tag in HIDDEN or bool(token[3] and _HIDDEN_ATTRIBUTE.search(token[3])))
+        node = Node(tag, tag in HIDDEN or _hides(token[3]))
         stack[-1].children.append(node)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)

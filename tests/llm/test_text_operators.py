@@ -221,6 +221,8 @@ def test_archives_round_trip(spark):
     ("<div>shown</div><div style='display: none'>no</div><div hidden>no</div><p>end", "shown\n\nend"),
     ("<head><title>t</title><p>Hello", "Hello"), ("<html><head> <meta charset=x>\n<script>x</script>Hello <b>you", "Hello you"),
     ("<head><html><style>x</style><body>Hello", "Hello"),
+    ("<div class='nav hidden md:block'>a</div><p title=\"the hidden cost of x\">b</p><i aria-hidden=true>c</i>", "a\n\nb\n\nc"),
+    ("<b data-style='display:none'>a</b><b HIDDEN=''>no</b><b id=x style=\"color:red; Visibility : hidden !important\">no</b><b style=display:none>no</b>", "a"),
     ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_visible_text(page, text):
