@@ -27,12 +27,15 @@ HIDDEN = frozenset("head script style title noscript template iframe textarea se
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCK = SPACED | frozenset("html body div section article main header footer nav aside address form fieldset li dt dd tr caption thead tbody tfoot hr figcaption".split())
 HEAD = frozenset("head html title meta link base style script noscript template".split())  # tags that leave an open head open
+SECTIONS = frozenset("thead tbody tfoot tr".split())
+IN_TABLE = SECTIONS | frozenset("caption colgroup col td th".split())  # tags that may stand in a table outside its cells
 BLANKS = " \t\n\r\f"
 # An opening tag closes these open elements, up to the nearest element of the second set.
 IMPLIED_END = {
     "li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"),
     "th": ("td th", "tr table"), "thead": ("thead tbody tfoot tr td th", "table"), "tbody": ("thead tbody tfoot tr td th", "table"),
-    "tfoot": ("thead tbody tfoot tr td th", "table"), "option": ("option", "select"), "body": ("head", "html"),
+    "tfoot": ("thead tbody tfoot tr td th", "table"), "option": ("option", "select"),
+    "caption": ("thead tbody tfoot tr td th caption", "table"), "table": ("table p", "td th caption button"), "body": ("head", "html"),
 }
 IMPLIED_END = {tag: (frozenset(ends.split()), frozenset(within.split())) for tag, (ends, within) in IMPLIED_END.items()}
 
@@ -59,6 +62,32 @@ def _hides(attributes: str) -> bool:
     return False
 
 
+def _add(stack: list[Node], item: Node | str, in_table: bool) -> None:
+    """Add to the innermost open element. What can't stand in a table outside its cells moves before the table."""
+    depth = len(stack) - 1
+    while stack[depth].tag in SECTIONS:
+        depth -= 1
+    if stack[depth].tag == "table" and not in_table:
+        siblings = stack[depth - 1].children  # the open table is the last one
+        siblings.insert(len(siblings) - 1, item)
+    else:
+        stack[-1].children.append(item)
+
+
+def _open_row(stack: list[Node], tag: str) -> None:
+    """Before a part of a table: close what was moved out of the table, and supply the row of a cell without one."""
+    for depth in range(len(stack) - 1, 0, -1):
+        if stack[depth].tag in ("td", "th"):
+            return
+        if stack[depth].tag == "table" or stack[depth].tag in SECTIONS:
+            del stack[depth + 1:]
+            if tag in ("td", "th") and stack[-1].tag != "tr":
+                row = Node("tr")
+                stack[-1].children.append(row)
+                stack.append(row)
+            return
+
+
 def parse(page: str) -> Node:
     """The element tree of a page; unknown closing tags are ignored and open elements closed at the end."""
     root = Node("html")
@@ -72,7 +101,7 @@ def parse(page: str) -> Node:
                 text = html.unescape(token[0])
                 if stack[-1].tag == "head" and text.strip(BLANKS):
                     stack.pop()
-                stack[-1].children.append(text)
+                _add(stack, text, not text.strip(BLANKS))
             continue
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
@@ -92,8 +121,10 @@ def parse(page: str) -> Node:
                 break
             if stack[i].tag in ends:
                 del stack[i:]
+        if tag in IN_TABLE:
+            _open_row(stack, tag)
         node = Node(tag, tag in HIDDEN or _hides(token[3]))
-        stack[-1].children.append(node)
+        _add(stack, node, tag in IN_TABLE)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)

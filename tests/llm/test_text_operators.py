@@ -223,6 +223,10 @@ def test_archives_round_trip(spark):
     ("<head><html><style>x</style><body>Hello", "Hello"),
     ("<div class='nav hidden md:block'>a</div><p title=\"the hidden cost of x\">b</p><i aria-hidden=true>c</i>", "a\n\nb\n\nc"),
     ("<b data-style='display:none'>a</b><b HIDDEN=''>no</b><b id=x style=\"color:red; Visibility : hidden !important\">no</b><b style=display:none>no</b>", "a"),
+    ("<table><tbody><td>x<td>y<tr><td>z</table>", "x  y\nz"), ("<table><td>x</table>", "x"),
+    ("a<table>b<tr>c<td>x</td><i>d</i></tr><tbody>e<p>f<tr><td>y</table>g", "abcde\n\nf\n\nx\ny\n\ng"),
+    ("<table><form><caption>t<tr><td>x</form><td>y</table>", "t\nx  y"),
+    ("<table><tr><td>x<table><tr><td>y</table></table><table><tr><td>z<tr><table><td>w", "x y\n\nz\n\nw"),
     ("<div>" * 5000 + "deep", "deep"),
 ])
 def test_visible_text(page, text):
