@@ -127,10 +127,13 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, window: i
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``documents`` without those that contain a window of a benchmark item. The text alone
-    decides, so ids may be missing or repeated."""
+    """``documents`` without those that contain a full window of a benchmark item, or that consist
+    of benchmark passages by half or more. So a common word or phrase that is an item of its own
+    takes no text with it that merely uses it. The text alone decides: ids may be missing or repeated."""
     key = F.unhex(F.md5(F.coalesce(F.col("text").cast("string"), F.lit(""))))
-    found = contaminated_documents(documents.select(key.alias("key"), "text"), benchmark, window, id_column="key")
-    hit = found.where("n_hit > 0").select(F.col("doc_id").alias("hit")).distinct()
+    length = F.when(F.size(words_of(F.col("text"))) < window, "short").otherwise("full")
+    items = benchmark.where("item_id is not null").select(length.alias("item_id"), "text")
+    found = contaminated_documents(documents.select(key.alias("key"), "text"), items, window, id_column="key")
+    hit = found.where("array_contains(items, 'full') or (n_hit > 0 and 2 * n_hit >= n_words)").select(F.col("doc_id").alias("hit")).distinct()
     hit = stage(hit, f"{new_work_dir(documents.sparkSession, 'contaminated')}/texts")
     return documents.join(hit, key == F.col("hit"), "left_anti")

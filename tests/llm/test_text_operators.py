@@ -289,3 +289,11 @@ def test_filters_decide_on_rows_not_on_ids(spark):
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and texts(kept) == sorted([common, common, common + " end", *clean, ""])
     assert {r["text"] for r in mixing.sample_mixture(docs.where("doc_id is null"), rate=4.0).collect()} == {common + " end", clean[1], None, passage + " end"}
+
+
+def test_short_benchmark_items_drop_only_texts_made_of_them(spark):
+    passage = " ".join(f"p{i}" for i in range(12))
+    rows = [(1, "so the answer is on the next page of this book"), (2, "The answer"), (3, f"we read {passage} " + "and more " * 30), (4, None)]
+    benchmark = spark.createDataFrame([(1, "the"), (1, passage), (2, "the answer"), (None, "next page of this book")], "item_id long, text string")
+    kept = decontamination.drop_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
