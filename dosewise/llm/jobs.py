@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dosewise.llm import (
-    decontamination, html_text, language_id, mixing, near_duplicates, personal_data, quality, sharding, toxicity, warc,
+    decontamination, hard_negatives, html_text, language_id, mixing, near_duplicates, periodic_runs, personal_data, quality, secret_scan, sharding,
+    toxicity, warc,
 )
 from dosewise.session import new_work_dir
 from dosewise.sources.tables import read_table
@@ -79,11 +80,43 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(spark, path)
 
 
+def _places(spans: Column | str, kind: str) -> Column:
+    """Spans as ``kind:start:end``, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s[kind], s["start"], s["end"])), ",")
+
+
+def _counts(spans: str, field: str, kinds: tuple[str, ...]) -> list[Column]:
+    found = F.transform(spans, lambda s: s[field])
+    return [(F.size(found) - F.size(F.array_remove(found, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+
+
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind and the places of all spans."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
-    base = F.filter("spans", lambda s: s["base"])
-    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    kinds = F.transform("spans", lambda s: s["kind"])
-    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE]
-    return found.select("doc_id", *counts, F.sha2(places(base), 256).alias("base_sha256"), places("spans").alias("spans"))
+    return found.select("doc_id", *_counts("spans", "kind", personal_data.BASE),
+                        F.sha2(_places(F.filter("spans", lambda s: s["base"]), "kind"), 256).alias("base_sha256"), _places("spans", "kind").alias("spans"))
+
+
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passwords, keys and tokens in every document: counts per main rule and the places of all findings."""
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("path"), "text")
+    found = secret_scan.scan_secrets(docs, f"{new_work_dir(spark, 'secret-ledger')}/facts")
+    main = ("assign", "access", "hex")
+    return found.select(F.col("path").alias("doc_id"), *_counts("findings", "rule", main),
+                        F.sha2(_places(F.filter("findings", lambda s: s["rule"].isin(*main)), "rule"), 256).alias("base_sha256"),
+                        _places("findings", "rule").alias("spans"))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every fiftieth vector: of each of its five best positives, three rows of
+    other labels that score between 50 and 95 percent of it."""
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0, positives=5, negatives=3, lowest_percent=50, highest_percent=95)
+
+
+def report_periodic_runs(documents: DataFrame) -> DataFrame:
+    """The strongest periodic run of every document, with digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(documents).withColumn("top", periodic_runs.strongest_run(F.col("runs")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+                        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
