@@ -38,6 +38,8 @@ from dosewise.session import new_work_dir, stage
 BAND_RATIO = 1.3  # of the largest and the smallest set size in a band
 DEALS = 6  # how often a set with many empty parts is dealt anew
 ROWS_AT_ONCE = 500  # whose shingles a task holds in memory
+TEXT_BYTES = 1 << 18  # of texts that are split into shingles at once
+SEEN = 1 << 16  # sets that a task remembers, so as not to sign copies again; it affects speed only
 RARITY_BUCKETS = 1 << 18  # counters behind the order from rare to common; they affect speed only
 MARKS = 1 << 24  # bits that mark wanted rows before a join; they affect speed only
 
@@ -129,7 +131,7 @@ def signatures(elements: np.ndarray, sim: Similarity, starts: np.ndarray) -> np.
 
 def shingle_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
     """The sorted distinct k-word shingles (hashed) of each text; a shorter text is one shingle."""
-    for texts in slices(column):
+    for texts in slices(column, TEXT_BYTES):
         words = split_words(texts)
         hashes = hash_spans(texts, words.start, words.end)
         text, grams = grams_by_text(hashes, words.bounds, k)
@@ -147,16 +149,16 @@ def _node(elements: np.ndarray) -> int:
     return int(total.view(np.int64)[0])
 
 
-def _lists(arrays: list[np.ndarray]) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum([len(a) for a in arrays])]).astype(np.int32)
-    values = np.concatenate(arrays) if arrays else np.empty(0, dtype=np.uint64)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.uint64).view(np.int64)))
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
 
 def _describe(k: int):
     """Rows (doc_id, reader, text) to (doc_id, reader, node, set size)."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             sets = [(_node(elements) if len(elements) else None, len(elements)) for elements in shingle_sets(batch.column(2), k)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array([node for node, _ in sets], pa.int64()), pa.array([size for _, size in sets], pa.int64())],
@@ -166,14 +168,16 @@ def _describe(k: int):
 
 
 def _sign(k: int, percent: int):
-    """Texts to the (signature, node) rows of every set that the task hasn't seen before."""
+    """Texts to the (signature, node) rows of every set that the task hasn't seen lately."""
     sim = Similarity(percent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         starts = size_bands(1 << 10)
-        for batch in batches:
+        for batch in _pieces(batches):
             nodes, found = [], [np.empty(0, dtype=np.uint64)]
+            if len(seen) > SEEN:
+                seen.clear()
             for elements in shingle_sets(batch.column(0), k):
                 node = _node(elements)
                 if not len(elements) or node in seen:
@@ -225,40 +229,43 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _name_texts(k: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             nodes = [_node(s) if len(s) else None for s in shingle_sets(batch.column(0), k)]
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), *batch.columns], names=["node", "text", "crowded"])
 
     return name
 
 
-def _elements(k: int):
-    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_shingles(k: int):
+    """Texts to (slot, n): how many shingles of the task's texts fall into each rarity counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                part = batch.slice(start, ROWS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(shingle_sets(part.column(1), k)))],
-                                                 names=["node", "elements"])
+            for elements in shingle_sets(batch.column(0), k):
+                np.add.at(counts, _rarity_slots(elements), 1)
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "n"])
 
-    return elements
+    return count
 
 
-def _rare_shingles(percent: int, rarity):
-    """Of each set, the shingles that a similar set must share one of: the first ones from rare
+def _rarity_slots(elements: np.ndarray) -> np.ndarray:
+    return (elements % np.uint64(RARITY_BUCKETS)).astype(np.int64)
+
+
+def _rare_shingles(k: int, percent: int, rarity):
+    """Rows (node, text) to the shingles that a similar set must share one of: the first ones from rare
     to common, per band of the smaller set's size. ``reach`` is the largest partner that the
     shingle's place still allows."""
     sim = Similarity(percent)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = rarity.value
-        for batch in batches:
-            values = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-            ends = np.cumsum([0, *np.diff(batch.column(1).offsets.to_numpy(zero_copy_only=False))])
+        for batch in _pieces(batches):
             keys, places, sizes, nodes = [], [], [], []
-            for row, node in enumerate(batch.column(0).to_pylist()):
-                elements = values[ends[row]: ends[row + 1]]
+            for node, elements in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), k)):
                 size = len(elements)
-                order = np.lexsort((elements, counts[(elements % np.uint64(RARITY_BUCKETS)).astype(np.int64)]))
+                order = np.lexsort((elements, counts[_rarity_slots(elements)]))
                 starts = size_bands(size, 100 / percent)
                 least = sim.smallest_partner(size)
                 own = int(np.searchsorted(starts, size, side="right")) - 1
@@ -284,19 +291,18 @@ def _similar(k: int, percent: int):
     sim = Similarity(percent)
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                a, b, x, y = batch.slice(start, ROWS_AT_ONCE).columns
-                nodes, first = np.unique(np.concatenate([a.to_numpy(), b.to_numpy()]), return_index=True)
-                texts = pa.concat_arrays([x, y]).take(pa.array(first))  # a node in many pairs is split once
-                sets = dict(zip(nodes.tolist(), shingle_sets(texts, k)))
-                linked = []
-                for one, other in zip(a.to_pylist(), b.to_pylist()):
-                    s, t = sets[one], sets[other]
-                    least = sim.overlap(len(s), len(t))
-                    linked.append(min(len(s), len(t)) >= least and len(np.intersect1d(s, t, assume_unique=True)) >= least)
-                keep = pa.array(linked, pa.bool_())
-                yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], names=["a", "b"])
+        for batch in _pieces(batches):
+            a, b, x, y = batch.columns
+            nodes, first = np.unique(np.concatenate([a.to_numpy(), b.to_numpy()]), return_index=True)
+            texts = pa.concat_arrays([x, y]).take(pa.array(first))  # a node in many pairs is split once
+            sets = dict(zip(nodes.tolist(), shingle_sets(texts, k)))
+            linked = []
+            for one, other in zip(a.to_pylist(), b.to_pylist()):
+                s, t = sets[one], sets[other]
+                least = sim.overlap(len(s), len(t))
+                linked.append(min(len(s), len(t)) >= least and len(np.intersect1d(s, t, assume_unique=True)) >= least)
+            keep = pa.array(linked, pa.bool_())
+            yield pa.RecordBatch.from_arrays([a.filter(keep), b.filter(keep)], names=["a", "b"])
 
     return similar
 
@@ -356,12 +362,12 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     texts = texts.select("text", "crowded").mapInArrow(_name_texts(shingle_words), "node long, text string, crowded boolean")
     texts = stage(texts.where("node is not null"), f"{path}/texts")
 
-    rest = texts.where("crowded").select("node", "text").mapInArrow(_elements(shingle_words), "node long, elements array<long>")
-    slots = rest.select(F.explode("elements").alias("e")).groupBy(F.pmod("e", F.lit(RARITY_BUCKETS)).alias("slot")).count()
+    rest = texts.where("crowded").select("node", "text")
+    slots = rest.select("text").mapInArrow(_count_shingles(shingle_words), "slot long, n long").groupBy("slot").agg(F.sum("n"))
     counts, table = np.zeros(RARITY_BUCKETS, dtype=np.int64), slots.toArrow()  # at most RARITY_BUCKETS rows
     counts[table.column(0).to_numpy()] = table.column(1).to_numpy()
     rarity = spark.sparkContext.broadcast(counts)
-    rare = stage(rest.mapInArrow(_rare_shingles(percent, rarity),
+    rare = stage(rest.mapInArrow(_rare_shingles(shingle_words, percent, rarity),
                                  "key long, place long, size long, reach long, node long"), f"{path}/rare")
     shared = rare.groupBy("key").agg(F.min(F.struct("place", "node")).alias("typical"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = (rare.join(shared.select("key", F.col("typical.node").alias("a")), "key").where("node <> a")
