@@ -136,4 +136,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     found = contaminated_documents(documents.select(key.alias("key"), "text"), items, window, id_column="key")
     hit = found.where("array_contains(items, 'full') or (n_hit > 0 and 2 * n_hit >= n_words)").select(F.col("doc_id").alias("hit")).distinct()
     hit = stage(hit, f"{new_work_dir(documents.sparkSession, 'contaminated')}/texts")
-    return documents.join(hit, key == F.col("hit"), "left_anti")
+    rows = documents.select(F.struct("*").alias("document"), key.alias("hit"))
+    return rows.join(hit, "hit", "left_anti").select("document.*")

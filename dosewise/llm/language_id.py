@@ -2,7 +2,7 @@
 
 Per language an interpolated Kneser-Ney model over runs of four characters is fitted on a
 bounded sample of labelled documents. It is stored as sorted arrays of packed characters with
-their probabilities. A text gets the language whose model gives it the lowest cross-entropy
+their bits, so its size follows the runs of each language alone. A text gets the language whose model gives it the lowest cross-entropy
 per character. Each language's limit of plausible cross-entropy is calibrated on documents that
 the model wasn't fitted on; texts beyond it are rejected.
 """
@@ -57,32 +57,44 @@ def packed_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs[first], np.diff(np.append(first, n))
 
 
-def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def _known(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place in the sorted keys, whether it is there)."""
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, values[at], missing)
+    return at, keys[at] == wanted
 
 
 class KneserNey:
-    """Interpolated Kneser-Ney probabilities of a run's last character after the others."""
+    """Interpolated Kneser-Ney probabilities, in bits, of a run's last character after the others."""
 
     def __init__(self, runs: np.ndarray, counts: np.ndarray):
-        self.levels = []  # from single characters to full runs: (runs, share), (contexts, weight of the shorter run)
-        levels = []
+        counted = []
         for length in range(ORDER, 0, -1):
-            levels.append((runs, counts.astype(np.float64)))
+            counted.append((runs, counts.astype(np.float64)))
             shorter = runs & np.uint64((1 << (16 * (length - 1))) - 1)
             runs, counts = np.unique(shorter, return_counts=True)  # in how many places a run continues another
-        for runs, counts in reversed(levels):
+        self.levels = []  # from full runs to single characters: (runs, bits), (contexts, bits of going on without the first character)
+        for runs, counts in reversed(counted):
             context, at, kinds = np.unique(runs >> _BITS, return_inverse=True, return_counts=True)
             total = np.bincount(at, weights=counts)
-            self.levels.append((runs, (counts - DISCOUNT) / total[at], context, DISCOUNT * kinds / total))
-
-    def probability(self, runs: np.ndarray) -> np.ndarray:
-        p = np.full(len(runs), 1 / 65536)
-        for length, (known, share, contexts, rest) in enumerate(self.levels, 1):
-            suffix = runs & np.uint64((1 << (16 * length)) - 1) if length < ORDER else runs
-            p = _find(known, share, suffix, 0.0) + _find(contexts, rest, suffix >> _BITS, 1.0) * p
-        return p
+            rest = DISCOUNT * kinds / total
+            share = (counts - DISCOUNT) / total[at] + rest[at] * np.exp2(-self.bits(runs))
+            self.levels.insert(0, (runs, -np.log2(share), context, -np.log2(rest)))
+
+    def bits(self, runs: np.ndarray) -> np.ndarray:
+        """A run that the model doesn't know costs what its end costs, and the step to it."""
+        out, open_ = np.zeros(len(runs)), np.arange(len(runs))
+        for level, (known, bits, contexts, rest) in enumerate(self.levels):
+            length = len(self.levels) - level
+            suffix = runs[open_] & np.uint64((1 << (16 * length)) - 1) if length < ORDER else runs[open_]
+            at, found = _known(known, suffix)
+            out[open_[found]] += bits[at[found]]
+            open_, suffix = open_[~found], suffix[~found]
+            if not len(open_):
+                return out
+            at, found = _known(contexts, suffix >> _BITS)
+            out[open_[found]] += rest[at[found]]
+        out[open_] += 16
+        return out
 
 
 @dataclass
@@ -90,27 +102,11 @@ class LanguageModel:
     languages: list[str]
     models: list[KneserNey]
     limits: np.ndarray = field(default_factory=lambda: np.empty(0))
-    known: np.ndarray = field(default_factory=lambda: np.empty(0, dtype=np.uint64))
-    bits: np.ndarray = field(default_factory=lambda: np.empty((0, 0)))
-
-    def __post_init__(self):
-        """Work out the runs of the sample once; only others go through the levels again."""
-        if self.models:
-            self.known = np.unique(np.concatenate([m.levels[-1][0] for m in self.models]))
-            self.bits = self._bits(self.known)
-
-    def _bits(self, runs: np.ndarray) -> np.ndarray:
-        return np.stack([-np.log2(m.probability(runs)) for m in self.models], axis=1)
 
     def entropies(self, codes: np.ndarray) -> np.ndarray:
         """Bits per character under each language."""
         runs, counts = packed_runs(codes)
-        at = np.minimum(np.searchsorted(self.known, runs), len(self.known) - 1)
-        new = self.known[at] != runs
-        total = counts[~new] @ self.bits[at[~new]]
-        if new.any():
-            total = total + counts[new] @ self._bits(runs[new])
-        return total / counts.sum()
+        return np.array([counts @ model.bits(runs) for model in self.models]) / counts.sum()
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """(language, confidence from 0 to 1, accepted)."""
@@ -136,17 +132,20 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def fit_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, seed: int = 5) -> LanguageModel:
     """Fit on ``labelled`` (text, lang): about ``sample_documents`` rows of each language, picked by a
-    hash of the text. Rows without a text or language are left out; without any, every text is rejected."""
-    rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    sizes = rows.groupBy("lang").count().withColumn("share", F.least(F.lit(1.0), F.lit(float(sample_documents)) / F.col("count")))
+    hash of the text, of which four in five, and one at least, give the counts. Rows without a
+    text or language are left out; without any, every text is rejected."""
     draw = F.pmod(F.xxhash64(F.lit(seed), "text"), F.lit(1 << 40)) / float(1 << 40)
-    shares = {r["lang"]: r["share"] for r in sizes.collect()}  # one row per language
-    if not shares:
+    rows = labelled.where("text is not null and lang is not null").select("lang", "text", draw.alias("draw"))
+    share = F.least(F.lit(1.0), F.lit(float(sample_documents)) / F.count(F.lit(1)))
+    lettered = F.min(F.when(F.regexp_like("text", F.lit(r"\p{L}")), F.col("draw")))  # a text that can be counted
+    sizes = rows.groupBy("lang").agg(share.alias("share"), F.greatest(0.8 * share, F.coalesce(lettered, F.lit(0.0))).alias("fitted"))
+    found = sizes.collect()  # one row per language
+    if not found:
         return LanguageModel([], [])
-    share = F.element_at(
-        F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]), F.col("lang"))
-    sample = rows.withColumn("at", draw / share).where("at < 1")
-    table = (sample.where("at < 0.8").select("lang", "text").mapInArrow(_counts, "lang string, run long, n long")
+    bounds = [F.struct(F.lit(r["share"]).alias("share"), F.lit(r["fitted"]).alias("fitted")) for r in found]
+    of_language = F.element_at(F.create_map(*[x for r, limit in zip(found, bounds) for x in (F.lit(r["lang"]), limit)]), F.col("lang"))
+    sample = rows.withColumn("of", of_language).where("draw < of.share or draw <= of.fitted")
+    table = (sample.where("draw <= of.fitted").select("lang", "text").mapInArrow(_counts, "lang string, run long, n long")
              .groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow())
     langs, runs, counts = (table.column(i).to_numpy() for i in range(3))
     names, models = sorted(set(langs)), []
@@ -169,9 +168,10 @@ def fit_language_model(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUM
                     bits.append(float(shared.value.entropies(codes)[shared.value.languages.index(name)]))
             yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(bits, pa.float64())], names=["lang", "bits"])
 
-    held = sample.where("at >= 0.8").select("lang", "text").mapInArrow(own_entropy, "lang string, bits double")
+    held = sample.where("draw > of.fitted").select("lang", "text").mapInArrow(own_entropy, "lang string, bits double")
     limits = {r[0]: r[1] for r in held.groupBy("lang").agg(F.max("bits")).collect()}
-    model.limits = np.array([limits.get(name, np.inf) + 1.0 for name in names])
+    usual = max(limits.values(), default=np.inf)  # for languages with too few documents to tell
+    model.limits = np.array([limits.get(name, usual) + 1.0 for name in names])
     return model
 
 
