@@ -94,7 +94,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document: counts per kind and the places of all spans."""
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *_counts("spans", "kind", personal_data.BASE),
-                        F.sha2(_places(F.filter("spans", lambda s: s["base"]), "kind"), 256).alias("base_sha256"), _places("spans", "kind").alias("spans"))
+                        F.sha2(_places(F.filter("spans", lambda s: s["base"]), "kind"), 256).alias("base_sha256"), _places("spans", "kind").alias("spans"),
+                        F.size("spans").cast("long").alias("n_spans"))
 
 
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Personal data in texts, by weak supervision.
 
-Patterns find candidate spans. Three labelers vote on each one: its exact form, a gazetteer
-(domain endings, issuer digits, country codes, private networks) and the words beside it. How far
+Patterns find candidate spans. Three labelers vote on each one: its exact form, gazetteers
+(domain endings, card issuers, calling codes, networks) and the words beside it. How far
 each labeler can be trusted is estimated by expectation-maximisation from the counts of vote
-patterns alone, and the resulting probabilities train a classifier that also sees a span's shape.
+patterns alone, and the resulting probabilities train a naive Bayes classifier that also sees a
+span's length, its characters and what stands directly around it.
 Spans of the well-defined kinds are always kept; the classifier decides on the looser ones.
 
 Candidates stay in an array of their document, so no join is needed and equal or missing ids
@@ -18,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dosewise.llm.expressions import let
+from dosewise.llm.expressions import find_matches, let
+from dosewise.llm.secret_scan import RULES
 from dosewise.session import new_work_dir, stage
 
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
@@ -34,6 +36,16 @@ def passes_luhn(value: Column) -> Column:
     return F.aggregate(digits, F.lit(0), lambda s, d: s + F.when(d > 9, d - 9).otherwise(F.coalesce(d, F.lit(0)))) % 10 == 0
 
 
+# Gazetteers: the part of a value that is looked up, what speaks for the value and what against it.
+GENERIC_ENDINGS = ("app", "biz", "com", "dev", "edu", "gov", "info", "int", "io", "mil", "net", "org")
+FILE_ENDINGS = ("css", "gif", "htm", "html", "jpeg", "jpg", "js", "pdf", "png", "svg", "txt")
+CARD_ISSUERS = ("22", "23", "24", "25", "26", "27", "30", "34", "35", "36", "37", "38", "40", "41", "42", "43", "44", "45", "46", "47", "48", "49",
+                "51", "52", "53", "54", "55", "60", "62", "64", "65")  # first two digits
+UNUSED_CALLING_CODES = ("00", "01", "02", "03", "04", "05", "06", "07", "08", "09", "28", "83", "89")  # first two digits
+SPECIAL_NETWORKS = ("0", "10", "127", *map(str, range(224, 256)))  # first number: local, loopback, multicast and reserved
+PLACEHOLDERS = ("changeme", "example", "none", "null", "password", "secret", "token", "undefined", "xxxxxx", "xxxxxxxx")
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of span: where to look, which matches count, and what the labelers know of it."""
@@ -45,8 +57,10 @@ class Kind:
     digits: tuple[int, int] | None = None
     luhn: bool = False
     base: bool = True
-    known: str = ""  # gazetteer: values that look right
-    unlikely: str = ""  # gazetteer: values that look wrong
+    strict: str = ""  # the form that speaks for a looser kind
+    entry: str = ""  # the part that is looked up
+    known: tuple[str, ...] = ()
+    unlikely: tuple[str, ...] = ()
     cues: str = ""  # words beside it that speak for it
 
     def accepts(self, value: Column) -> Column:
@@ -61,39 +75,28 @@ class Kind:
 # Runs are matched possessively and from their start only, which finds the same spans in linear time.
 KINDS = (
     Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@",
-         known=r"\.(com|org|net|edu|gov|info|io|[a-z]{2})$", unlikely=r"\.(png|jpg|gif|css|js)$", cues="mail email contact write from to"),
+         entry=r"\.([A-Za-z]+)$", known=GENERIC_ENDINGS, unlikely=FILE_ENDINGS, cues="mail email contact write from to"),
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", valid=rf"^{_OCTET}(?:\.{_OCTET}){{3}}$",
-         known=r"^[1-9]", unlikely=r"^(0|10|127|192\.168)\.", cues="ip host server address login from"),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", "", digits=(12, 19), luhn=True, known="^[3-6]", unlikely="^0", cues="card visa credit debit account"),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", digits=(9, 15), known=r"^\+[1-9]", unlikely=r"^\+0", cues="tel phone call mobile fax"),
+         entry=r"^0*([0-9]+)\.", unlikely=SPECIAL_NETWORKS, cues="ip host server address login from"),
+    Kind("card", r"[0-9](?:[ -]?[0-9])++", "", digits=(12, 19), luhn=True, entry="^([0-9]{2})", known=CARD_ISSUERS, cues="card visa credit debit account"),
+    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", digits=(9, 15), entry=r"^\+([0-9]{2})", unlikely=UNUSED_CALLING_CODES, cues="tel phone call mobile fax"),
     Kind("written_email", r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?[(\[]at[)\]] ?[A-Za-z0-9-]++(?: ?[(\[]dot[)\]] ?[A-Za-z0-9-]++)++", "at",
-         base=False, known=r"(com|org|net|edu|gov|info|io|[a-z]{2})$", cues="mail email contact write from to"),
+         base=False, strict=r"[(\[]at[)\]]", entry="([A-Za-z]+)$", known=GENERIC_ENDINGS, unlikely=FILE_ENDINGS, cues="mail email contact write from to"),
     Kind("local_phone", r"(?<![0-9+().-])\(?[0-9]{3,5}\)?[ /-][0-9]{3,4}[ -][0-9]{4}(?![0-9.-])", "", digits=(10, 13), base=False,
-         known=r"^\(?0", unlikely=r"^\(?(19|20)[0-9]{2}\D", cues="tel phone call mobile fax"),
+         strict=r"^\(?0|\)", entry=r"^\(?([0-9]{2})", unlikely=("19", "20"), cues="tel phone call mobile fax"),
+    Kind("secret", RULES[0].pattern, "", valid=r"[A-Za-z0-9+/_.=-]{8}[\"']?$", base=False, strict=r"[0-9].*[0-9]",
+         entry="([A-Za-z]+)$", unlikely=PLACEHOLDERS, cues="key login user credentials auth"),
 )
 LABELERS = ("form", "gazetteer", "context")
 BASE = tuple(k.name for k in KINDS if k.base)
 
 
 def _spans(text: Column, order: int, kind: Kind) -> Column:
-    """The accepted matches of a kind with their places in code points: the text between matches and
-    the matches themselves add up to each start."""
-    def place(found: Column) -> Column:
-        gaps = F.split(text, kind.pattern, -1)
-        return let(gaps, lambda gap: F.aggregate(
-            F.sequence(F.lit(0), F.size(found) - 1),
-            F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,kind:int,end:int,value:string,before:string,after:string>>").alias("all")),
-            lambda s, i: let(F.struct((s["at"] + F.length(F.get(gap, i))).alias("start"), F.get(found, i).alias("value")), lambda m: F.struct(
-                (m["start"] + F.length(m["value"])).alias("at"),
-                F.when(kind.accepts(m["value"]), F.array_append(s["all"], F.struct(
-                    m["start"].alias("start"), F.lit(order).alias("kind"), (m["start"] + F.length(m["value"])).alias("end"), m["value"].alias("value"),
-                    F.lower(F.right(F.get(gap, i), F.lit(24))).alias("before"), F.lower(F.left(F.get(gap, i + 1), F.lit(24))).alias("after"))))
-                .otherwise(s["all"]).alias("all"))),
-            lambda s: s["all"]))
-
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    looked = let(found, lambda m: F.when(F.exists(m, kind.accepts), place(m)))
-    return F.coalesce(F.when(F.contains(text, F.lit(kind.hint)), looked) if kind.hint else looked, F.array())
+    """The accepted matches of a kind, with the text between them that the labelers look at."""
+    spans = F.transform(find_matches(text, kind.pattern, kind.accepts, beside=24), lambda m: F.struct(
+        m["start"].alias("start"), F.lit(order).alias("kind"), m["end"].alias("end"), m["value"].alias("value"),
+        F.lower(m["before"]).alias("before"), F.lower(m["after"]).alias("after")))
+    return F.when(F.contains(text, F.lit(kind.hint)), spans).otherwise(F.array()) if kind.hint else spans
 
 
 def find_candidates(documents: DataFrame) -> DataFrame:
@@ -120,17 +123,30 @@ def votes(span: Column) -> Column:
         return out
 
     value, beside = span["value"], F.concat(span["before"], F.lit(" "), span["after"])
-    like = lambda column, pattern: F.regexp_like(column, F.lit(pattern)) if pattern else F.lit(False)
-    form = by_kind(lambda k: F.lit(1) if k.base else _vote(like(value, r"^[^ ]+$|[()\[\]]"), F.length(value) > 40))
-    gazetteer = by_kind(lambda k: _vote(~like(F.lower(value), k.unlikely) & like(F.lower(value), k.known), like(F.lower(value), k.unlikely)))
+    like = lambda column, pattern: F.regexp_like(column, F.lit(pattern))
+
+    def looked_up(kind: Kind) -> Column:
+        entry = F.lower(F.regexp_extract(value, kind.entry, 1))
+        against = entry.isin(*kind.unlikely) if kind.unlikely else F.lit(False)
+        # Where only the exceptions are listed, any other value is a known one. Country endings have two letters.
+        return _vote(~against & ((entry.isin(*kind.known) | (like(entry, "^[a-z]{2}$") & F.lit("com" in kind.known))) if kind.known else F.lit(True)), against)
+
+    form = by_kind(lambda k: F.lit(1) if k.base else _vote(like(value, k.strict), F.length(value) > 200))
     context = by_kind(lambda k: _vote(like(beside, rf"\b({k.cues.replace(' ', '|')})\b"), like(beside, r"\b(version|isbn|section|page|id|no)\b")))
-    return F.struct(form.alias("form"), gazetteer.alias("gazetteer"), context.alias("context"))
+    return F.struct(form.alias("form"), by_kind(looked_up).alias("gazetteer"), context.alias("context"))
 
 
-def shape(span: Column) -> Column:
-    """A coarse shape that the classifier sees beside the votes."""
-    return F.concat_ws("/", span["kind"].cast("string"), F.least(F.length(span["value"]) / 4, F.lit(8)).cast("int").cast("string"),
-                       F.when(F.regexp_like(span["value"], F.lit("[ ()]")), "spaced").otherwise("solid"))
+def features(span: Column) -> Column:
+    """What the classifier sees beside the votes, each named with the span's kind."""
+    edge = lambda c: F.when(F.regexp_like(c, F.lit("[0-9]")), "digit").when(F.regexp_like(c, F.lit(r"\p{L}")), "letter").when(
+        F.regexp_like(c, F.lit(r"\s")), "space").otherwise("other")
+    seen = {
+        "length": F.least(F.length(span["value"]) / 4, F.lit(10)).cast("int").cast("string"),
+        "characters": F.when(F.regexp_like(span["value"], F.lit("[ ()]")), "spaced").otherwise("solid"),
+        "before": edge(F.right(span["before"], F.lit(1))),
+        "after": edge(F.left(span["after"], F.lit(1))),
+    }
+    return F.array(*[F.concat_ws("/", span["kind"].cast("string"), F.lit(name), value) for name, value in seen.items()])
 
 
 def estimate_reliabilities(patterns: list[tuple[int, tuple[int, ...], int]], rounds: int = 50) -> tuple[dict[int, float], list[float]]:
@@ -164,13 +180,13 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Per row of ``documents``: doc_id and ``spans``, an array of (start, kind, end, value, base, probability).
 
     Starts and ends count code points, the end is exclusive. Base kinds are email, ip, card and
-    phone. Null and empty texts have no spans. Other columns are ignored, and repeated rows give
+    phone, looser ones are kept if they are likelier right than wrong. Null and empty texts have no spans. Other columns are ignored, and repeated rows give
     repeated results.
     """
     path = new_work_dir(documents.sparkSession, "personal-data")
     found = stage(find_candidates(documents), f"{path}/candidates")
-    single = found.select(F.explode("spans").alias("span")).select(F.col("span.kind").alias("kind"), votes(F.col("span")).alias("v"), shape(F.col("span")).alias("shape"))
-    single = stage(single.groupBy("kind", "v", "shape").count(), f"{path}/patterns")
+    single = found.select(F.explode("spans").alias("span")).select(F.col("span.kind").alias("kind"), votes(F.col("span")).alias("v"), features(F.col("span")).alias("features"))
+    single = stage(single.groupBy("kind", "v", "features").count(), f"{path}/patterns")
     counted = single.groupBy("kind", "v").agg(F.sum("count").alias("n")).collect()
     share, trust = estimate_reliabilities([(r["kind"], tuple(r["v"]), r["n"]) for r in counted])
 
@@ -183,16 +199,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     def probability(logit: Column) -> Column:
         return 1 / (1 + F.exp(-logit))
 
-    # The classifier: how the shape moves the odds, learned from the probabilities above.
+    # The classifier: how each feature moves the odds, learned from the probabilities above.
     p = probability(voted(F.col("kind"), F.col("v")))
-    shapes = single.groupBy("kind", "shape").agg(F.sum(F.col("count") * p).alias("yes"), F.sum(F.col("count") * (1 - p)).alias("no")).collect()
-    lift = {r["shape"]: math.log((r["yes"] + 1) / (r["no"] + 1)) - prior[r["kind"]] for r in shapes}
+    seen = single.select("kind", F.explode("features").alias("feature"), (F.col("count") * p).alias("yes"), (F.col("count") * (1 - p)).alias("no"))
+    seen = seen.groupBy("kind", "feature").agg(F.sum("yes").alias("yes"), F.sum("no").alias("no")).collect()  # some 30 for each kind
+    lift = {r["feature"]: math.log((r["yes"] + 1) / (r["no"] + 1)) - prior[r["kind"]] for r in seen}
 
     def judged(span: Column) -> Column:
         base = span["kind"] < len(BASE)
         names = F.array(*[F.lit(k.name) for k in KINDS])
         return F.struct(span["start"].alias("start"), F.get(names, span["kind"]).alias("kind"), span["end"].alias("end"), span["value"].alias("value"),
-                        base.alias("base"), probability(voted(span["kind"], votes(span)) + _lookup(shape(span), lift, 0.0)).alias("probability"))
+                        base.alias("base"), probability(voted(span["kind"], votes(span)) + F.aggregate(
+                            features(span), F.lit(0.0), lambda total, f: total + _lookup(f, lift, 0.0))).alias("probability"))
 
     kept = F.filter(F.transform("spans", judged), lambda s: s["base"] | (s["probability"] >= 0.5))
     return found.select("doc_id", F.when(F.size("spans") > 0, kept).otherwise(F.array()).alias("spans"))
