@@ -9,27 +9,34 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|[^<]+|<""", re.S)
+# Comments, declarations, tags, text. A quote counts only after "=" and if another one ends it. What the page's end cuts off is no text.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')|=)*+)(?:>|\Z)|[^<]++|<""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s/=>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 _MAY_HIDE = re.compile("hidden|none", re.I)
 
 # Elements by how they behave.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe".split())
-HIDDEN = frozenset("head script style title noscript template iframe textarea select svg object".split())
+HIDDEN = frozenset("head script style title noscript template iframe textarea select object defs desc metadata symbol".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
-BLOCK = SPACED | frozenset("html body div section article main header footer nav aside address form fieldset li dt dd tr caption thead tbody tfoot hr figcaption".split())
+BLOCK = SPACED | frozenset("html body div section article main header footer nav aside address form fieldset li dt dd tr caption thead tbody tfoot hr figcaption text".split())
 HEAD = frozenset("head html title meta link base style script noscript template".split())  # tags that leave an open head open
 SECTIONS = frozenset("thead tbody tfoot tr".split())
+CELLS = frozenset({"td", "th"})
 IN_TABLE = SECTIONS | frozenset("caption colgroup col td th".split())  # tags that may stand in a table outside its cells
 BLANKS = " \t\n\r\f"
+NESTED_TABLES = 20  # deeper ones are laid out as plain blocks
+WIDEST_COLUMN = 200  # longer cells don't push the next column out
 # An opening tag closes these open elements, up to the nearest element of the second set.
 IMPLIED_END = {
     "li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"), "td": ("td th", "tr table"),
@@ -44,25 +51,55 @@ IMPLIED_END = {tag: (frozenset(ends.split()), frozenset(within.split())) for tag
 class Node:
     tag: str
     hidden: bool = False
+    number: int | None = None  # that a list or an item states
     children: list = field(default_factory=list)  # of Node and str
 
 
-def _hides(attributes: str) -> bool:
-    """Whether an element with these attributes isn't shown: it is named hidden, or its style says so."""
-    if not _MAY_HIDE.search(attributes):
-        return False
+def _element(tag: str, attributes: str) -> Node:
+    """An element isn't shown if its tag never is, if it has the attribute hidden, or if its style says so."""
+    node = Node(tag, tag in HIDDEN)
+    if tag not in ("ol", "li") and not _MAY_HIDE.search(attributes):
+        return node
     for name, *values in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "hidden":
-            return True
-        if name.lower() == "style":
-            rules = (rule.partition(":") for rule in html.unescape("".join(values)).lower().split(";"))
-            style = {rule.strip(): value.replace("!important", "").strip() for rule, _, value in rules}
-            if style.get("display") == "none" or style.get("visibility") == "hidden":
-                return True
-    return False
+        name, value = name.lower(), html.unescape("".join(values)).strip().lower()
+        if name == "hidden":
+            node.hidden = True
+        elif name == "style":
+            rules = (rule.partition(":") for rule in value.split(";"))
+            style = {rule.strip(): what.replace("!important", "").strip() for rule, _, what in rules}
+            node.hidden |= style.get("display") == "none" or style.get("visibility") == "hidden"
+        elif (tag, name) in (("ol", "start"), ("li", "value")) and re.fullmatch("-?[0-9]{1,9}", value):
+            node.number = int(value)
+    return node
 
 
-def _add(stack: list[Node], item: Node | str, in_table: bool) -> None:
+class OpenElements(list):
+    """The open elements from the root inwards, and at which depths each tag is open."""
+
+    def __init__(self, root: Node):
+        super().__init__([root])
+        self.depths: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, node: Node) -> None:
+        self.depths[node.tag].append(len(self))
+        self.append(node)
+
+    def close(self, depth: int) -> None:
+        """Close the element at ``depth`` and all in it."""
+        while len(self) > depth:
+            self.depths[self.pop().tag].pop()
+
+    def innermost(self, tags: frozenset[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
+
+    def outermost(self, tags: frozenset[str], within: int) -> int:
+        """The same for the outermost one inside the element at depth ``within``."""
+        inside = (self.depths[tag][bisect_right(self.depths[tag], within):][:1] for tag in tags if self.depths.get(tag) and self.depths[tag][-1] > within)
+        return min((depth for found in inside for depth in found), default=0)
+
+
+def _add(stack: OpenElements, item: Node | str, in_table: bool) -> None:
     """Add to the innermost open element. What can't stand in a table outside its cells moves before the table."""
     depth = len(stack) - 1
     while stack[depth].tag in SECTIONS:
@@ -74,24 +111,21 @@ def _add(stack: list[Node], item: Node | str, in_table: bool) -> None:
         stack[-1].children.append(item)
 
 
-def _open_row(stack: list[Node], tag: str) -> None:
+def _open_row(stack: OpenElements, tag: str) -> None:
     """Before a part of a table: close what was moved out of the table, and supply the row of a cell without one."""
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag in ("td", "th"):
-            return
-        if stack[depth].tag == "table" or stack[depth].tag in SECTIONS:
-            del stack[depth + 1:]
-            if tag in ("td", "th") and stack[-1].tag != "tr":
-                row = Node("tr")
-                stack[-1].children.append(row)
-                stack.append(row)
-            return
+    depth = stack.innermost(CELLS | SECTIONS | {"table"})
+    if depth and stack[depth].tag not in CELLS:
+        stack.close(depth + 1)
+        if tag in CELLS and stack[-1].tag != "tr":
+            row = Node("tr")
+            stack[-1].children.append(row)
+            stack.push(row)
 
 
 def parse(page: str) -> Node:
     """The element tree of a page; unknown closing tags are ignored and open elements closed at the end."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, at = OpenElements(root), 0
     while at < len(page):
         token = _TOKEN.match(page, at)
         at = token.end()
@@ -100,98 +134,151 @@ def parse(page: str) -> Node:
             if not re.match(r"<[!?]", token[0]):
                 text = html.unescape(token[0])
                 if stack[-1].tag == "head" and text.strip(BLANKS):
-                    stack.pop()
+                    stack.close(len(stack) - 1)
                 _add(stack, text, not text.strip(BLANKS))
             continue
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                del stack[depth:]
+            if depth := stack.innermost(frozenset({tag})):
+                stack.close(depth)
             continue
         if stack[-1].tag == "head":
             if tag in ("head", "html"):
                 continue
             if tag not in HEAD:
-                stack.pop()
+                stack.close(len(stack) - 1)
         ends, within = IMPLIED_END.get(tag, (frozenset(), frozenset()))
         if not ends and tag in BLOCK:
             ends, within = frozenset({"p"}), frozenset({"table", "td", "th", "button"})
-        for i in range(len(stack) - 1, 0, -1):
-            if stack[i].tag in within:
-                break
-            if stack[i].tag in ends:
-                del stack[i:]
+        if depth := stack.outermost(ends, stack.innermost(within)):
+            stack.close(depth)
         if tag in IN_TABLE:
             _open_row(stack, tag)
-        node = Node(tag, tag in HIDDEN or _hides(token[3]))
+        node = _element(tag, token[3])
         _add(stack, node, tag in IN_TABLE)
         if tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in VOID and not token[3].endswith("/"):
-            stack.append(node)
+            stack.push(node)
     return root
 
 
-def _table(node: Node) -> str:
-    rows, todo = [], [node]
+class Lines:
+    """Text as it flows into lines, with the breaks, the space and the list marker that are owed to the next word."""
+
+    def __init__(self):
+        self.out: list[str] = []
+        self.breaks, self.space = 1, False
+        self.margin, self.marker = "", None
+
+    def end_line(self, breaks: int) -> None:
+        if self.marker is None:  # a marker waits for its text
+            self.breaks = max(self.breaks, breaks)
+
+    def start(self) -> None:
+        if self.breaks or self.marker is not None:
+            self.out.append("\n" * self.breaks if self.out else "")
+            self.out.append(self.margin if self.marker is None else self.marker)
+            self.breaks, self.space, self.marker = 0, False, None
+
+    def add(self, text: str) -> None:
+        """Text whose white space counts as single spaces."""
+        words = " ".join(text.split())
+        self.space |= text[:1].isspace()
+        if words:
+            self.start()
+            self.out.append(f" {words}" if self.space else words)
+            self.space = text[-1].isspace()
+
+    def add_as_is(self, text: str) -> None:
+        if text:
+            self.start()
+            self.out.append(text.replace("\n", f"\n{self.margin}"))
+
+    def open_item(self, marker: str) -> None:
+        self.end_line(1)
+        self.marker = (self.margin if self.marker is None else self.marker) + marker
+        self.margin += " " * len(marker)
+
+    def close_item(self, marker: str) -> None:
+        if self.marker is not None:
+            self.start()
+        self.margin = self.margin[: -len(marker)]
+        self.end_line(1)
+
+    def text(self) -> str:
+        return "\n".join(line.rstrip() for line in "".join(self.out).split("\n")).strip("\n")
+
+
+def _table(node: Node, depth: int) -> str:
+    rows, loose, todo = [], [], [node]
+    shown = lambda part: [c for c in part.children if isinstance(c, Node) and not c.hidden]
     while todo:
         part = todo.pop()
         if part.tag == "tr":
-            rows.append([" ".join(render(c).split()) for c in part.children if isinstance(c, Node) and c.tag in ("td", "th") and not c.hidden])
+            rows.append([" ".join(render(c, depth + 1).split()) for c in shown(part) if c.tag in CELLS])
+        elif part is node or part.tag in SECTIONS:
+            todo.extend(c for c in reversed(shown(part)) if part is node or c.tag == "tr")
         else:
-            todo.extend(c for c in reversed(part.children) if isinstance(c, Node) and not c.hidden and (part is node or c.tag == "tr"))
-    loose = [render(c) for c in node.children if isinstance(c, Node) and c.tag not in ("tr", "thead", "tbody", "tfoot") and not c.hidden]
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
+            loose.append(render(part, depth + 1))
+    widths = [min(max(len(r[i]) for r in rows if i < len(r)), WIDEST_COLUMN) for i in range(max(map(len, rows), default=0))]
     lines = ["  ".join(cell.ljust(w) for cell, w in zip(row, widths)).rstrip() for row in rows]
-    return "\n".join([*filter(None, (x.strip() for x in loose)), *lines])
+    return "\n".join([*filter(None, loose), *lines]).strip("\n")
 
 
-def render(root: Node) -> str:
-    """The visible text of a tree. Works through a list of its own, so depth is no limit."""
-    out: list[str] = []
+def render(root: Node, depth: int = 0) -> str:
+    """The visible text of a tree. Works through a list of its own; only tables in tables go deeper."""
+    lines, lists, as_is = Lines(), 0, 0
     todo: list = [root]
     while todo:
         item = todo.pop()
-        if isinstance(item, tuple):
-            out.append(item[0])
+        if callable(item):
+            item()
         elif isinstance(item, str):
-            out.append(re.sub(r"\s+", " ", item))
+            lines.add_as_is(item) if as_is else lines.add(item)
+        elif isinstance(item, int):  # the end of a list, or of text that stands as it is
+            lists, as_is = lists - (item == 1), as_is - (item == 2)
+            if item == 2 and lines.out:
+                lines.out[-1] = lines.out[-1].rstrip()
         elif item.hidden:
             continue
         elif item.tag == "br":
-            out.append("\n")
-        elif item.tag == "pre":
-            out.append("\f" + "".join(_strings(item)).strip("\n") + "\f")
-        elif item.tag == "table" and item is not root:
-            out.append("\f" + _table(item) + "\f")
+            lines.breaks = min(lines.breaks + 1, 2) if lines.marker is None else 0
+        elif item.tag == "table" and item is not root and depth < NESTED_TABLES:
+            lines.end_line(2)
+            lines.add_as_is(_table(item, depth))
+            lines.end_line(2)
         else:
-            edge = "\f" if item.tag in SPACED else "\v" if item.tag in BLOCK else ""
-            children, number = [], 0
-            for child in item.children:
-                if isinstance(child, Node) and child.tag == "li" and not child.hidden:
-                    number += 1
-                    children.append(("\v" + (f"{number}. " if item.tag == "ol" else "- "),))
-                    children.extend(child.children)
-                    children.append(("\v",))
-                else:
-                    children.append(child)
-            todo.append((edge,))
-            todo.extend(reversed(children))
-            todo.append((edge,))
-    # Form feeds stand for blank lines, vertical tabs for line ends; neighbouring ones are one break.
-    text = re.sub(r" *[\v\f][ \v\f]*", lambda m: "\n\n" if "\f" in m[0] else "\n", "".join(out))
-    return re.sub(r"\n{3,}", "\n\n", re.sub(r"(?m)^ (?=\S)", "", text)).strip()
-
-
-def _strings(node: Node) -> Iterator[str]:
-    todo: list = [node]
-    while todo:
-        item = todo.pop()
-        if isinstance(item, str):
-            yield item
-        elif not item.hidden:
-            todo.extend(reversed(item.children))
+            edge = 0 if item.tag not in BLOCK else 1 if item.tag not in SPACED or (lists and item.tag in ("ul", "ol")) else 2
+            end = partial(lines.end_line, edge)
+            end()
+            inside: list = list(item.children)
+            if item.tag in ("ul", "ol"):
+                lists += 1
+                inside = [*_numbered(item, lines), 1]
+            elif item.tag == "pre":
+                as_is += 1
+                if inside and isinstance(inside[0], str):
+                    inside[0] = inside[0].removeprefix("\n")
+                inside.append(2)
+            todo.append(end)
+            todo.extend(reversed(inside))
+    return lines.text()
+
+
+def _numbered(of: Node, lines: Lines) -> Iterator:
+    """A list's children, with the steps that begin and end each item."""
+    number = 1 if of.number is None else of.number
+    for child in of.children:
+        if isinstance(child, Node) and child.tag == "li" and not child.hidden:
+            number = number if child.number is None else child.number
+            marker = f"{number}. " if of.tag == "ol" else "- "
+            yield partial(lines.open_item, marker)
+            yield from child.children
+            yield partial(lines.close_item, marker)
+            number += 1
+        else:
+            yield child
 
 
 def visible_text(page: str | None) -> str:

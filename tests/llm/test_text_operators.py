@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,6 +229,11 @@ def test_archives_round_trip(spark):
     ("<table><form><caption>t<tr><td>x</form><td>y</table>", "t\nx  y"),
     ("<table><tr><td>x<table><tr><td>y</table></table><table><tr><td>z<tr><table><td>w", "x y\n\nz\n\nw"),
     ("<div>" * 5000 + "deep", "deep"),
+    ("<pre>\n a\n  b<br>c \n\n\n d\n</pre>e", " a\n  b\nc\n\n\n d\n\ne"), ("a <b> b</b> <i> c</i>", "a b c"),
+    ("<ul><li>a<ul><li>b<li>c<br>d</ul><li><p>e<p>f</ul>g", "- a\n  - b\n  - c\n    d\n- e\n\n  f\n\ng"),
+    ("<ol start=5><li>a<li value='9'>b<li>c<li></ol>", "5. a\n9. b\n10. c\n11."), ("<ul><li><ul><li>a</ul></ul>", "- - a"),
+    ("x<svg><title>no</title><text>a</text><text>b</text></svg>", "x\na\nb"), ("a > b < c <", "a > b < c <"), ("a<b title='>'>b</b> <i x=\"y>c", "ab c"),
+    ("<table><tr><td>" * 3000 + "deep", "deep"), ("a <b", "a"),
 ])
 def test_visible_text(page, text):
     assert html_text.visible_text(page) == text
@@ -244,6 +250,16 @@ def test_personal_data_spans(spark):
     assert spans[3] == spans[4] == spans[5] == [] and len(found) == 7 and spans[None] == [("email", "x@y.z", 0)]
 
 
+@pytest.mark.parametrize("page", [
+    "<div>" * 20000 + "x", "<p><button>" + "<div>" * 20000 + "x", '<a b="' * 7000 + "x", "<a b='" * 7001 + ">x", '<a b="x>' * 5001 + "x", "<!" * 20000,
+    "<a " * 20000, "<div>" * 10000 + "<td>" * 10000, "</p>" * 20000, "<ul><li>" * 5000, "<i>" * 20000 + "</b>" * 20000, "<b x='" + '="' * 20000,
+])
+def test_damaged_pages_take_no_longer_than_others(page):
+    began = time.monotonic()
+    html_text.visible_text(page)
+    assert time.monotonic() - began < 1
+
+
 def test_empty_tables(spark, documents):
     none = documents.limit(0)
     benchmark = spark.createDataFrame([], "item_id long, text string")
