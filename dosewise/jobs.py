@@ -8,6 +8,8 @@ warehouse, the stream) work in a fresh folder under the session's shared folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,11 @@ from dosewise.model import (
     SPECS,
 )
 from dosewise.operators import aggregates, dedup, filters, joins, projection
-from dosewise.plans import analysis, load, normalize, reports, validate
+from dosewise.plans import analysis, changes, cube, followup, load, normalize, patients, reports, validate
 from dosewise.session import new_work_dir, stage
 from dosewise.sources import feed, snapshot, warehouse
 from dosewise.sources.tables import read_stored_warehouse, read_table
-from dosewise.streaming import feed_stream
+from dosewise.streaming import dose_counts, feed_stream
 
 
 # Default SQL of ``sql_over_tables``: how widely each municipality's facilities spread their vaccine lots.
@@ -449,9 +451,9 @@ def _built(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [normalize.build(raw, name) for name in names]
 
 
-def daily_dose_trend(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Doses per vaccine and calendar day of ``year``, with seven-day average and running total."""
-    return analysis.daily_dose_trend(*_built(spark, data_dir, "Aplicacao"), year)
+def daily_dose_trend(spark: SparkSession, data_dir: str, ano: int = 2025) -> DataFrame:
+    """Doses per vaccine and calendar day of the year ``ano``, with seven-day average and running total."""
+    return analysis.daily_dose_trend(*_built(spark, data_dir, "Aplicacao"), ano)
 
 
 def double_registered_doses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,10 +477,126 @@ def vaccine_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_decoded_doses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the warehouse, then export every dose as one flat row with its codes decoded.
-
-    The export is written as Parquet files in a new folder and read back.
-    """
+    """Load the warehouse, then export every dose as one flat row with its codes decoded."""
     work = new_work_dir(spark, "export")
     load.full_refresh(_records(spark, data_dir), f"{work}/warehouse")
-    return stage(analysis.decoded_doses(warehouse.Warehouse(spark, f"{work}/warehouse").tables()), f"{work}/doses")
+    return load.publish_export(analysis.decoded_doses(warehouse.Warehouse(spark, f"{work}/warehouse").tables()), f"{work}/doses")
+
+
+# ---------------------------------------------------------------- versions of the warehouse
+
+def _try_load(job, *args) -> None:
+    """A load without any record publishes nothing, and the version before it stays."""
+    try:
+        job(*args)
+    except warehouse.EmptyInputError:
+        pass
+
+
+def prune_warehouse_versions(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """Load the warehouse from the snapshot files, the feed and the flat records, one after the other, and
+    remove all versions but the newest ``keep``. Returns the row counts of those that remain, 1 being the current one."""
+    if keep < 1:
+        raise ValueError("the current version can't be removed: keep must be at least 1")
+    work = new_work_dir(spark, "versions")
+    root = f"{work}/warehouse"
+    _try_load(load.reload_from_array_files, read_table(spark, data_dir, "snapshot_files"), f"{work}/files", root)
+    _try_load(load.collect_and_load, read_table(spark, data_dir, "feed_pages"), f"{work}/feed", root)
+    _try_load(load.full_refresh, _records(spark, data_dir), root)
+    wh = warehouse.Warehouse(spark, root)
+    wh.prune(keep)
+    rows = [wh.manifest(version).select(F.lit(i).alias("versao"), "tabela", "linhas") for i, version in enumerate(wh.published_versions(), 1)]
+    if not rows:
+        return spark.createDataFrame([], "versao int, tabela string, linhas long")
+    return reduce(DataFrame.unionByName, rows)
+
+
+def warehouse_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse from the snapshot files, then from the flat records, and list every row that changed."""
+    work = new_work_dir(spark, "changes")
+    wh = warehouse.Warehouse(spark, f"{work}/warehouse")
+    _try_load(load.reload_from_array_files, read_table(spark, data_dir, "snapshot_files"), f"{work}/files", wh.root)
+    old = wh.current_version()
+    before = wh.tables(old) if old else {name: spark.createDataFrame([], spec.schema) for name, spec in SPECS.items()}
+    _try_load(load.full_refresh, _records(spark, data_dir), wh.root)
+    new = wh.current_version()
+    return changes.version_changes(before, wh.tables(new) if new else before)
+
+
+def dose_cube(spark: SparkSession, data_dir: str, cutoff: int | None = None) -> DataFrame:
+    """Dose counts for every mix of state, vaccine, age band and month, subtotals included.
+
+    The counts of the records below ``cutoff`` (by default the median arrival number) are stored,
+    then the others are merged in.
+    """
+    records = _records(spark, data_dir)
+    if cutoff is None:
+        cutoff = records.select(F.percentile_approx(ORDER_COLUMN, 0.5)).first()[0] or 0
+    work = new_work_dir(spark, "cube")
+    wh = warehouse.Warehouse(spark, f"{work}/warehouse")
+    _try_load(load.full_refresh, records.where(F.col(ORDER_COLUMN) < cutoff), wh.root)
+    stored = before = None
+    if old := wh.current_version():
+        before = wh.table("Aplicacao", old)
+        stored = stage(cube.dose_cells(wh.tables(old)), f"{work}/cells-0")
+    _try_load(load.merge_load, records.where(F.col(ORDER_COLUMN) >= cutoff), wh.root)
+    if not wh.current_version():
+        return cube.dose_cube(*(spark.createDataFrame([], t) for t in ("municipio_fk string, vacina_fk string, faixa_etaria string, mes string, doses long", MUNICIPIO.schema)))
+    tables = wh.tables()
+    new = cube.dose_cells(tables, before)
+    cells = stage(new if stored is None else cube.merge_cells(stored, new), f"{work}/cells-1")
+    return cube.dose_cube(cells, tables["Municipio"])
+
+
+# ---------------------------------------------------------------- patients, facilities and places through time
+
+def live_dose_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the flat records and return the doses per day and facility municipality after the last one."""
+    work = new_work_dir(spark, "live")
+    # As a pattern the path may be one file or a folder of files; a stream takes no plain file.
+    source = f"{data_dir.rstrip('/')}/dose_records.parque[t]"
+    dose_counts.start_dose_counts(spark, source, f"{work}/out", f"{work}/checkpoint").awaitTermination()
+    return dose_counts.read_dose_counts(spark, f"{work}/out")
+
+
+def doses_too_early(spark: SparkSession, data_dir: str, dias: int = 28, dias_por_vacina: dict[str, int] | None = None) -> DataFrame:
+    """Doses given fewer than ``dias`` days after the patient's previous dose of the same vaccine."""
+    return followup.doses_too_early(*_built(spark, data_dir, "Aplicacao"), dias, dias_por_vacina)
+
+
+def vaccination_campaigns(spark: SparkSession, data_dir: str, pausa: int = 7) -> DataFrame:
+    """The periods in which each facility vaccinated without a pause of more than ``pausa`` days."""
+    return followup.vaccination_campaigns(*_built(spark, data_dir, "Aplicacao"), pausa)
+
+
+def vaccine_sequences(spark: SparkSession, data_dir: str, minimo: float = 1.0) -> DataFrame:
+    """The orders of vaccines that at least ``minimo`` percent of the patients follow."""
+    return followup.vaccine_sequences(*_built(spark, data_dir, "Aplicacao"), new_work_dir(spark, "sequences"), minimo)
+
+
+def vaccination_coverage(spark: SparkSession, data_dir: str, habitantes: DataFrame | None = None) -> DataFrame:
+    """The share of known patients that got each vaccine, per home municipality and age band."""
+    return followup.vaccination_coverage(*_built(spark, data_dir, "Aplicacao", "Paciente", "Vacina", "Municipio"), habitantes)
+
+
+def catchment_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipalities grouped into the areas that their patients travel in, each around its centre."""
+    return followup.catchment_areas(patient_flows(spark, data_dir), *_built(spark, data_dir, "Municipio"), new_work_dir(spark, "areas"))
+
+
+def probable_same_patient(spark: SparkSession, data_dir: str, peso_minimo: float | None = None) -> DataFrame:
+    """Pairs of patient ids that probably stand for one person, with the weight of the evidence."""
+    work = new_work_dir(spark, "same-patient")
+    people = stage(*_built(spark, data_dir, "Paciente"), f"{work}/patients")
+    return patients.probable_same_patient(people, work, peso_minimo)
+
+
+def patient_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each patient, with the arrival numbers between which it held."""
+    return patients.patient_history(_records(spark, data_dir))
+
+
+def patients_by_any_period(spark: SparkSession, data_dir: str, ano: int = 2025) -> DataFrame:
+    """About how many different people got a dose in each municipality, state and the country, for every run of months."""
+    monthly = patients.monthly_patients(*_built(spark, data_dir, "Aplicacao", "Estabelecimento", "Municipio"), ano)
+    return patients.patients_by_any_period(stage(monthly, f"{new_work_dir(spark, 'periods')}/monthly"))

@@ -466,3 +466,85 @@ SELECT CASE WHEN delay IS NULL THEN 'sem data' WHEN delay < 0 THEN 'antes da dos
        count(*) AS documentos
 FROM d GROUP BY 1
 """
+
+# -- patients, facilities and places through time --------------------------------------------
+
+_DATED = f"SELECT *, {_UTC_DATE.format(d='data_aplicacao')} AS dia FROM ({FACT_APLICACAO})"
+
+DOSES_TOO_EARLY = f"""
+WITH d AS (SELECT paciente_fk, vacina_fk, dia, list(id ORDER BY id) AS ids FROM ({_DATED})
+           WHERE paciente_fk IS NOT NULL AND vacina_fk IS NOT NULL AND dia IS NOT NULL GROUP BY ALL),
+p AS (SELECT *, lag(dia) OVER w AS dia_anterior, lag(ids) OVER w AS anteriores FROM d
+      WINDOW w AS (PARTITION BY paciente_fk, vacina_fk ORDER BY dia))
+SELECT unnest(ids) AS id, paciente_fk, vacina_fk, dia, dia_anterior, anteriores, CAST(dia - dia_anterior AS INTEGER) AS intervalo
+FROM p WHERE dia - dia_anterior < 28
+"""
+
+VACCINATION_CAMPAIGNS = f"""
+WITH d AS (SELECT estabelecimento_fk, dia, paciente_fk FROM ({_DATED}) WHERE estabelecimento_fk IS NOT NULL AND dia IS NOT NULL),
+f AS (SELECT *, CASE WHEN coalesce(dia - lag(dia) OVER w, 8) > 7 THEN 1 ELSE 0 END AS new
+      FROM (SELECT DISTINCT estabelecimento_fk, dia FROM d) WINDOW w AS (PARTITION BY estabelecimento_fk ORDER BY dia)),
+p AS (SELECT *, sum(new) OVER (PARTITION BY estabelecimento_fk ORDER BY dia) AS period FROM f)
+SELECT estabelecimento_fk, min(dia) AS inicio, max(dia) AS fim, count(DISTINCT dia) AS dias_ativos, count(*) AS doses,
+       count(DISTINCT paciente_fk) AS pacientes
+FROM d JOIN p USING (estabelecimento_fk, dia) GROUP BY estabelecimento_fk, period
+"""
+
+VACCINATION_COVERAGE = f"""
+WITH people AS (SELECT id, municipio_fk, {band_sql('idade')} AS faixa_etaria FROM ({ENTITY_PACIENTE})),
+g AS (SELECT municipio_fk, faixa_etaria, count(*) AS populacao FROM people GROUP BY ALL),
+r AS (SELECT p.municipio_fk, p.faixa_etaria, a.vacina_fk, count(DISTINCT p.id) AS n FROM ({FACT_APLICACAO}) a JOIN people p ON a.paciente_fk = p.id GROUP BY ALL)
+SELECT g.municipio_fk, m.nome AS municipio, g.faixa_etaria, v.id AS vacina_fk, g.populacao, coalesce(r.n, 0) AS vacinados,
+       coalesce(r.n, 0) / g.populacao AS cobertura
+FROM g CROSS JOIN ({ENTITY_VACINA}) v
+LEFT JOIN r ON r.municipio_fk IS NOT DISTINCT FROM g.municipio_fk AND r.faixa_etaria = g.faixa_etaria AND r.vacina_fk = v.id
+LEFT JOIN ({DIM_MUNICIPIO}) m ON m.codigo = g.municipio_fk
+"""
+
+_TRAITS = "sexo, idade, cep, nacionalidade, raca_cor_fk, municipio_fk, etnia_indigena_fk"
+
+PATIENT_HISTORY = f"""
+WITH r AS (
+  SELECT codigo_paciente AS id, _ord, tipo_sexo_paciente AS sexo, {age_sql('numero_idade_paciente')} AS idade, numero_cep_paciente AS cep,
+         descricao_nacionalidade_paciente AS nacionalidade, codigo_raca_cor_paciente AS raca_cor_fk,
+         codigo_municipio_paciente AS municipio_fk, codigo_etnia_indigena_paciente AS etnia_indigena_fk
+  FROM dose_records WHERE codigo_paciente IS NOT NULL
+),
+s AS (SELECT *, row({_TRAITS}) AS now, lag(row({_TRAITS})) OVER w AS was, lag(_ord) OVER w AS last FROM r WINDOW w AS (PARTITION BY id ORDER BY _ord)),
+v AS (SELECT *, sum(CASE WHEN last IS NULL OR now IS DISTINCT FROM was THEN 1 ELSE 0 END) OVER (PARTITION BY id ORDER BY _ord) AS versao FROM s),
+g AS (SELECT id, versao, {', '.join(f'any_value({c}) AS {c}' for c in _TRAITS.split(', '))}, min(_ord) AS desde, count(*) AS registros FROM v GROUP BY id, versao)
+SELECT id, CAST(versao AS INTEGER) AS versao, {_TRAITS}, desde, lead(desde) OVER (PARTITION BY id ORDER BY versao) AS ate, registros FROM g
+"""
+
+DOSE_CUBE = f"""
+WITH a AS (
+  SELECT m.uf_sigla AS uf, d.vacina_fk, CASE WHEN p.id IS NOT NULL THEN {band_sql('p.idade')} END AS faixa_etaria, strftime(d.dia, '%Y-%m') AS mes
+  FROM ({_DATED}) d LEFT JOIN ({ENTITY_PACIENTE}) p ON p.id = d.paciente_fk
+  LEFT JOIN ({ENTITY_ESTABELECIMENTO}) e ON e.id = d.estabelecimento_fk LEFT JOIN ({DIM_MUNICIPIO}) m ON m.codigo = e.municipio_fk
+)
+SELECT concat(1 - grouping(uf), 1 - grouping(vacina_fk), 1 - grouping(faixa_etaria), 1 - grouping(mes)) AS nivel, uf, vacina_fk, faixa_etaria, mes, count(*) AS doses
+FROM a GROUP BY CUBE (uf, vacina_fk, faixa_etaria, mes)
+"""
+
+LIVE_DOSE_COUNTS = f"""
+WITH d AS (SELECT data_vacina, codigo_municipio_estabelecimento AS municipio FROM dose_records WHERE codigo_documento IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY codigo_documento ORDER BY _ord) = 1)
+SELECT {_UTC_DATE.format(d='data_vacina')} AS dia, municipio, count(*) AS doses FROM d GROUP BY ALL
+"""
+
+CATCHMENT_AREAS = f"""
+WITH RECURSIVE flows AS (
+  SELECT p.municipio_fk AS origem, e.municipio_fk AS destino, count(*) AS doses
+  FROM ({FACT_APLICACAO}) a JOIN ({ENTITY_PACIENTE}) p ON p.id = a.paciente_fk JOIN ({ENTITY_ESTABELECIMENTO}) e ON e.id = a.estabelecimento_fk
+  WHERE p.municipio_fk IS NOT NULL AND e.municipio_fk IS NOT NULL GROUP BY ALL
+),
+size AS (SELECT municipio, sum(doses) AS n FROM (SELECT destino AS municipio, doses FROM flows UNION ALL SELECT origem, 0 FROM flows) GROUP BY ALL),
+goal AS (SELECT origem, destino FROM flows WHERE origem <> destino QUALIFY row_number() OVER (PARTITION BY origem ORDER BY doses DESC, destino) = 1),
+up AS (SELECT s.municipio, CASE WHEN t.n > s.n OR (t.n = s.n AND t.municipio < s.municipio) THEN t.municipio END AS pertence_a
+       FROM size s LEFT JOIN goal g ON g.origem = s.municipio LEFT JOIN size t ON t.municipio = g.destino),
+way AS (SELECT municipio, municipio AS centro, 0 AS passos FROM up
+        UNION ALL SELECT w.municipio, u.pertence_a, w.passos + 1 FROM way w JOIN up u ON u.municipio = w.centro WHERE u.pertence_a IS NOT NULL)
+SELECT u.municipio, m.nome, u.pertence_a, w.centro, w.passos
+FROM (SELECT * FROM way QUALIFY row_number() OVER (PARTITION BY municipio ORDER BY passos DESC) = 1) w
+JOIN up u USING (municipio) LEFT JOIN ({DIM_MUNICIPIO}) m ON m.codigo = u.municipio
+"""

@@ -132,8 +132,12 @@ def _build_version(wh: Warehouse, dims: DataFrame, entities: dict[str, DataFrame
     jobs, so they are submitted together and share the cluster.
     """
     version = wh.new_version()
-    vdir = wh.version_path(version)
+    with wh.writing(version) as vdir:
+        return _write_version(wh, version, vdir, dims, entities, order, kind, base, parallelism)
 
+
+def _write_version(wh: Warehouse, version: str, vdir: str, dims: DataFrame, entities: dict[str, DataFrame],
+                   order: Sequence[str], kind: str, base: str | None, parallelism: int) -> str:
     def dimensions() -> dict[str, DataFrame]:
         won = first_rows(dims, DIMENSION_KEYS, order, f"{vdir}/_keys/_dimensions", few_keys=True)
         path = f"{vdir}/_state/_dimensions"
@@ -239,3 +243,23 @@ def reload_from_array_files(files: DataFrame, work_dir: str, warehouse_root: str
     stage(snapshot.rejected_array_files(files), f"{work_dir}/rejected")
     records = snapshot.scan_array_files(files).withColumn(ORDER_COLUMN, arrival_order(*FILE_ORDER))
     return full_refresh(stage(records, f"{work_dir}/records"), warehouse_root)
+
+
+def publish_export(rows: DataFrame, root: str) -> DataFrame:
+    """Write ``rows`` as Parquet files under ``root`` and make them the current export in place of the one
+    before, in one step: readers of :func:`current_export` see either of them whole."""
+    exports = Warehouse(rows.sparkSession, root, {})
+    version = exports.new_version()
+    with exports.writing(version) as path:
+        stage(rows, path)
+        exports.commit([version], "export")
+    exports.prune(1)
+    return current_export(rows.sparkSession, root)
+
+
+def current_export(spark: SparkSession, root: str) -> DataFrame:
+    exports = Warehouse(spark, root, {})
+    version = exports.current_version()
+    if version is None:
+        raise LookupError(f"nothing was exported to {root}")
+    return spark.read.parquet(exports.version_path(version))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewise.functions.json import is_object
+from dosewise.functions.json import is_object, numbers_as_text
 from dosewise.model import PAGE_MEMBER, RECORD_FIELDS, RECORD_SCHEMA
 from dosewise.operators.dedup import keep_first
 
@@ -119,10 +119,10 @@ def kept_pages(pages: DataFrame, prefix: DataFrame) -> DataFrame:
 def unnest(pages: DataFrame) -> DataFrame:
     """(run_id, page, pos, 51 record fields): one row per element of each page's record array.
 
-    Strings are taken as is with escapes decoded; a JSON number becomes its text; null or
+    Strings are taken as is with escapes decoded; a JSON number becomes its text as written; null or
     absent fields give null; members outside the declared 51 are ignored.
     """
-    env = F.from_json(F.col("body"), ENVELOPE_SCHEMA)
+    env = F.from_json(numbers_as_text(F.col("body")), ENVELOPE_SCHEMA)
     exploded = pages.select("run_id", "page", F.posexplode(env[PAGE_MEMBER]).alias("pos", "__r"))
     return exploded.select(
         "run_id", "page", F.col("pos").cast("int").alias("pos"), *[F.col(f"__r.{f}").alias(f) for f in RECORD_FIELDS]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dosewise.functions.json import is_array
+from dosewise.functions.json import is_array, numbers_as_text
 from dosewise.model import RECORD_FIELDS, RECORD_SCHEMA
 
 ARRAY_SCHEMA = T.ArrayType(RECORD_SCHEMA)
@@ -40,7 +40,7 @@ def parse_array_files(files: DataFrame, id_column: str = "file_id", text_column:
     """(id, ok, records): each file's text parsed as a JSON array of records; ``ok`` is false
     for text that is not a JSON array (a truncated file, an object, junk)."""
     text = F.col(text_column)
-    parsed = F.from_json(text, ARRAY_SCHEMA)
+    parsed = F.from_json(numbers_as_text(text), ARRAY_SCHEMA)
     return files.select(
         F.col(id_column),
         (is_array(text) & parsed.isNotNull()).alias("ok"),

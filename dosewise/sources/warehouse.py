@@ -12,14 +12,18 @@ then appends one commit line. Readers take the newest committed version, so the
 tables stay readable until every new table has passed, and then all 20 switch together.
 Parquet enforces no keys, which is why the checks run on the written tables before the
 commit. Uncommitted versions (a failed check, a lost job) are never read.
+
+Replaced versions are removed on request only, and only those that this process wrote: it knows
+them to be complete and its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +40,11 @@ COMMIT_SCHEMA = T.StructType([
 ])
 
 
+# Version folders that this process made, and whether their load has ended.
+_MADE: dict[str, bool] = {}
+REMOVED = "removed"
+
+
 class KeyViolationError(RuntimeError):
     """A freshly written version broke a primary or foreign key; it was not published."""
 
@@ -86,12 +95,16 @@ class Warehouse:
                 return None
             raise
 
-    def current_version(self) -> str | None:
+    def published_versions(self) -> list[str]:
+        """The versions that readers can use, the current one first."""
         commits = self._commits()
         if commits is None:
-            return None
-        row = commits.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-        return row[0] if row else None
+            return []
+        kept = commits.groupBy("version").agg(F.min("committed_at").alias("at"), F.max(F.col("kind") == REMOVED).alias("gone")).where("not gone")
+        return [r[0] for r in kept.orderBy(F.col("at").desc(), F.col("version").desc()).select("version").collect()]
+
+    def current_version(self) -> str | None:
+        return next(iter(self.published_versions()), None)
 
     def _version_dir(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
@@ -150,11 +163,16 @@ class Warehouse:
         ``base`` is the version the load started from (None: there was none); if another
         one is current by now, nothing is published.
         """
-        from dosewise.plans.validate import warehouse_violations
-
         version = version or self.new_version()
-        vdir = self._version_dir(version)
-        already = set(state_written)
+        with self.writing(version) as vdir:
+            self._write_checked(state, order, parallelism, version, vdir, set(state_written))
+            if (now := self.current_version()) != base:
+                raise ConcurrentLoadError(f"version {version} not published: it started from {base}, but {now} is current")
+            self.commit([version], kind)
+        return version
+
+    def _write_checked(self, state: Mapping[str, DataFrame], order: Sequence[str], parallelism: int, version: str, vdir: str, already: set[str]) -> None:
+        from dosewise.plans.validate import warehouse_violations
 
         def write(name: str) -> None:
             spec = self.specs[name]
@@ -175,9 +193,41 @@ class Warehouse:
         violations = stage(warehouse_violations(new_tables, self.specs), f"{vdir}/_violations")
         if count := violations.count():
             raise KeyViolationError(version, count, f"{vdir}/_violations", violations.take(5))
-        if (now := self.current_version()) != base:
-            raise ConcurrentLoadError(f"version {version} not published: it started from {base}, but {now} is current")
+
+    def commit(self, versions: Sequence[str], kind: str) -> None:
+        """Add a line for each version to the log that tells readers what to use."""
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        commit = self.spark.createDataFrame([(version, stamp, kind)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
-        return version
+        lines = self.spark.createDataFrame([(version, stamp, kind) for version in versions], COMMIT_SCHEMA)
+        lines.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+
+    @contextmanager
+    def writing(self, version: str) -> Iterator[str]:
+        """The folder of a new version, known as this process's own and as unfinished until the end."""
+        path = self.version_path(version)
+        _MADE[path] = False
+        try:
+            yield path
+        finally:
+            _MADE[path] = True
+
+    def prune(self, keep: int = 2) -> list[str]:
+        """Remove replaced versions from storage, all but the newest ``keep``, and what failed loads
+        left behind. Returns the names of the removed versions.
+
+        Only versions that this process wrote are removed. Readers stop using a version before its
+        files go. Doing it twice equals doing it once, and the current version always stays.
+        """
+        if keep < 1:
+            raise ValueError("the current version can't be removed: keep must be at least 1")
+        published = self.published_versions()
+        replaced = [v for v in published[keep:] if _MADE.get(self.version_path(v))]
+        if replaced:
+            self.commit(replaced, REMOVED)
+        folder = f"{self.root}/versions/"
+        failed = [path.removeprefix(folder) for path, ended in _MADE.items() if ended and path.startswith(folder)]
+        removed = [*replaced, *(v for v in failed if v not in published)]
+        for version in removed:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.version_path(version))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            del _MADE[self.version_path(version)]
+        return removed

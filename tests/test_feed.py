@@ -8,6 +8,7 @@ import json
 
 from dosewise.sources import feed
 from dosewise.sources.feed_api import fetch_run, register_feed_source
+from dosewise.sources.snapshot import scan_array_files
 
 T0 = dt.datetime(2026, 1, 5)
 
@@ -112,3 +113,14 @@ def test_a_run_with_no_page_below_the_cap_stops_at_zero(spark):
     resp = spark.createDataFrame(rows, "run_id bigint, page int, status int, body string, fetched_at timestamp")
     got = {r.run_id: (r.stop_page, r.kept_pages, r.failed) for r in feed.run_outcomes(resp, max_pages=3).collect()}
     assert got == {1: (1, 1, False), 2: (0, 0, False)}
+
+
+def test_numbers_stay_as_written(spark):
+    text = 'quoted \\" 1.50, [2.50, {"x": 3.50'.replace('"x"', '\\"x\\"')
+    record = '{"numero_idade_paciente": 34.50, "codigo_vacina":1e2, "codigo_dose_vacina" : -0, "codigo_documento": "%s", "codigo_paciente": 12}' % text
+    body = '{"doses_aplicadas_pni": [%s,\n%s], "total": 2.0}' % (record, record)
+    found = feed.unnest_records(_responses(spark, [(200, body)])).collect()
+    assert [(r.numero_idade_paciente, r.codigo_vacina, r.codigo_dose_vacina, r.codigo_documento, r.codigo_paciente) for r in found] == [
+        ("34.50", "1e2", "-0", 'quoted " 1.50, [2.50, {"x": 3.50', "12")] * 2
+    files = spark.createDataFrame([(1, f"[{record}]")], "file_id long, content string")
+    assert scan_array_files(files).first().numero_idade_paciente == "34.50"
