@@ -50,6 +50,6 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def stage(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back: later jobs scan only
     the columns they need, and a lost executor does not replay the lineage before it."""
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     # Read with the written schema: an empty result (no data files) still reads back.
     return df.sparkSession.read.schema(df.schema).parquet(path)
