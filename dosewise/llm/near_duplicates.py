@@ -28,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dosewise.llm.components import connected_components
@@ -307,6 +307,17 @@ def _similar(k: int, percent: int):
     return similar
 
 
+def _marks(slots: DataFrame, slot: Column) -> DataFrame:
+    """(part, bits): one bit for each slot, in pieces of 32768."""
+    return slots.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+
+
+def _is_marked(slot: Column) -> Column:
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.getbit(byte, (place % 8).cast("int")) == 1
+
+
 def _only_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is in ``wanted`` (distinct keys, stored), with its other columns.
 
@@ -314,12 +325,8 @@ def _only_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     the join shuffles them; the join itself decides.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(MARKS)) + 1
-    marks = wanted.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    place = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring("bits", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = (rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("part"))
-              .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*rows.columns))
-    return marked.join(wanted, key)
+    marked = rows.join(F.broadcast(_marks(wanted, slot)), F.bitmap_bucket_number(slot) == F.col("part")).where(_is_marked(slot))
+    return marked.select(*rows.columns).join(wanted, key)
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
@@ -350,11 +357,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     signed = docs.select("text").mapInArrow(_sign(shingle_words, percent), "signature long, node long")
     found = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_candidates, "a long, b long")
     found = stage(found.distinct(), f"{path}/candidates")
+    # Crowded nodes are compared with each other below, so pairs of two of them are left to that.
+    crowd = found.where("b is null").select("a")
     pairs = found.where("b is not null")
+    inside = pairs.join(crowd, "a", "left_semi").join(crowd.select(F.col("a").alias("b")), "b", "left_semi").select("a", "b")
+    pairs = stage(pairs.join(inside, ["a", "b"], "left_anti"), f"{path}/pairs")
 
     # Read the text of one document of every candidate node again. Only repeated ids can bring
     # a node twice, which repeats some pairs below and changes no result.
-    wanted = found.select(F.col("a").alias("node"), F.col("b").isNull().alias("crowded")).union(pairs.select("b", F.lit(False)))
+    wanted = crowd.select(F.col("a").alias("node"), F.lit(True).alias("crowded")).union(pairs.select(F.explode(F.array("a", "b")), F.lit(False)))
     readers = (described.where("node is not null").groupBy("node").agg(F.min("reader").alias("reader"))
                .join(wanted.groupBy("node").agg(F.max("crowded").alias("crowded")), "node")
                .groupBy("reader").agg(F.max("crowded").alias("crowded")))
@@ -410,5 +421,8 @@ def keep_one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent
     ids = rows.select("row", "document.doc_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
     kept = groups.join(ids, "row").groupBy("group").agg(first.alias("first")).select("first.row")
-    dropped = stage(groups.select("row").join(kept, "row", "left_anti"), f"{path}/dropped")
-    return rows.join(dropped, "row", "left_anti").select("document.*")
+    # Rows are numbered densely, so a bit for each tells which ones go.
+    place = F.col("row") + 1
+    dropped = stage(_marks(groups.select("row").join(kept, "row", "left_anti"), place), f"{path}/dropped")
+    marked = rows.join(dropped, F.bitmap_bucket_number(place) == F.col("part"), "left")
+    return marked.where(F.col("bits").isNull() | ~_is_marked(place)).select("document.*")
