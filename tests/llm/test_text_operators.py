@@ -198,11 +198,20 @@ def test_toxicity_learns_marked_words(spark):
     assert score[9000] == score[9001] < 0.7
 
 
-def test_archives_round_trip(spark):
+@pytest.fixture
+def small_ranges(spark, request):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", request.param)
+    yield
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+@pytest.mark.parametrize("small_ranges, compression", [("128m", "gzip"), ("1999", "none")], indirect=["small_ranges"])
+def test_archives_round_trip(spark, small_ranges, compression):
     inner = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 2\r\n\r\nhi\r\n\r\n"  # a made-up record in a payload
-    rows = [(3, "u", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "a b\n", None), (4, "u", ""), (5, "u", f"x{inner}{inner}y"), (6, "u", inner), (6, "u", inner)]
+    rows = [(3, "u", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "a b\n", None), (4, "u", ""), (5, "u", f"x{inner * 50}y"), (6, "u", inner), (6, "u", inner)]
     path = f"{new_work_dir(spark, 't-warc')}/files"
-    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path, records_per_file=3)
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2), path, 3, compression)
     found = sorted(tuple(r) for r in warc.read_archives(spark, path).collect())
     first = {}
     for i, _, h in sorted(rows, key=lambda r: r[0]):
@@ -211,7 +220,22 @@ def test_archives_round_trip(spark):
     for i, _, h in rows:
         data, f = (h or "").encode(), first[h or ""]
         want.append((i, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode(), "response" if f == i else "revisit", None if f == i else f))
-    assert found == sorted(want)
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("small_ranges", ["1500"], indirect=True)
+def test_foreign_and_damaged_archives(spark, small_ranges):
+    path = f"{new_work_dir(spark, 't-warc')}/files"
+
+    def record(i: int, block: str, size: int | None = None) -> str:  # made-up records
+        return f"WARC/1.1\r\nwarc-type: response\r\nWARC-Record-ID: <urn:page:{i}>\r\nContent-Length: {size or len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    files = [record(1, "WARC/1.0 is a format\n" * 300) + record(2, "a\r\n") + record(3, "WARC/1.0\r\n\nWARC/1.0\r\nx: y\r\n\r") + record(4, "broken off", 5000),
+             "no record\r\n\r\n" + record(5, "unreachable"), record(6, "", 0) + "junk" + record(7, "unreachable")]
+    for file in files:
+        spark.createDataFrame([(file,)], "value string").coalesce(1).write.mode("append").text(path)
+    found = {r["page_id"]: r["payload_bytes"] for r in warc.read_archives(spark, path).collect()}
+    assert found == {1: 6300, 2: 3, 3: 28, 6: 0}
 
 
 @pytest.mark.parametrize(("page", "text"), [
