@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dosewise.functions.dates import utc_day
 from dosewise.model import LOOKUPS, MUNICIPIO, ORDER_COLUMN, RECORD_FIELDS, UF, VACINA
+from dosewise.session import new_work_dir, stage
 
 DOCUMENT = "codigo_documento"
 
@@ -26,12 +27,15 @@ def correction_log(raw: DataFrame) -> DataFrame:
     """(codigo_documento, _ord, campo, anterior, novo): what each re-sent record changed.
 
     A record is compared with the one of the same document just before it, field by field.
-    Null equals null only. An exact re-send gives no row.
+    Null equals null only. An exact re-send gives no row. Few documents are sent again, so these are
+    found by their ids first, and only their records are sorted with all fields.
     """
+    resent = raw.where(F.col(DOCUMENT).isNotNull()).groupBy(DOCUMENT).count().where("count > 1").select(DOCUMENT)
+    resent = stage(resent, f"{new_work_dir(raw.sparkSession, 'corrections')}/documents")  # its size then decides how it is joined
     fields = [f for f in RECORD_FIELDS if f != DOCUMENT]
     record = F.struct(*fields)
     before = F.lag(record).over(Window.partitionBy(DOCUMENT).orderBy(ORDER_COLUMN))
-    versions = (raw.where(F.col(DOCUMENT).isNotNull())
+    versions = (raw.join(resent, DOCUMENT, "left_semi")
                 .select(DOCUMENT, ORDER_COLUMN, record.alias("now"), before.alias("before"))
                 .where(F.col("before").isNotNull()))
     compared = F.array(*[
