@@ -6,14 +6,14 @@ an earlier decision: a stop page that arrives late cuts off pages already ingest
 a malformed page fails its whole run. So the state that matters is per *run*, and every
 run has at most ``max_pages`` pages: each micro-batch
 
-1. writes its deliveries into a delivery log partitioned by bucket and batch id
+1. writes its deliveries into a delivery log partitioned by run group and batch id
    (overwriting only that batch's partitions, so a replayed batch writes the same files);
-2. reads back the log of the buckets it touched and recomputes their runs with the batch
+2. reads back the log of the groups it touched and recomputes their runs with the batch
    operators of :mod:`dosewise.sources.feed`;
-3. overwrites exactly those buckets of the snapshot (dynamic partition overwrite).
+3. overwrites exactly those groups of the snapshot (dynamic partition overwrite).
 
-Runs are dealt to a fixed number of buckets, so neither the folders nor what the driver
-knows of a batch grow with the runs. Each run always has one header row (``pos`` null, with
+Runs with neighbouring numbers form a group. Numbers rise with time, so a batch touches the newest
+groups and those of its late deliveries, and the rest of the history stays as it is. Each run always has one header row (``pos`` null, with
 its outcome), so a run whose records all disappear is still replaced. Progress is checkpointed by
 Structured Streaming; after a stop and restart the last batch is replayed with the same
 id and data, and both writes are idempotent, so no record is lost or written twice.
@@ -36,28 +36,29 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampType()),
 ])
 
-LOG_SCHEMA = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+LOG_SCHEMA = T.StructType([*RESPONSE_SCHEMA.fields, T.StructField("first_run", T.LongType()), T.StructField("batch_id", T.LongType())])
 
-BUCKETS = 64
+RUNS_PER_GROUP = 16  # fixed: a run must stay in the group where it was stored
 
 
-def bucket_of_run() -> Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+def group_of_run() -> Column:
+    """The lowest run number that its group can hold."""
+    return (F.col("run_id") - F.pmod("run_id", F.lit(RUNS_PER_GROUP))).cast("long").alias("first_run")
 
 
 SNAPSHOT_SCHEMA = T.StructType(
     [T.StructField("page", T.IntegerType()), T.StructField("pos", T.IntegerType())]
     + [T.StructField(f, T.StringType()) for f in RECORD_FIELDS]
     + [T.StructField("stop_page", T.IntegerType()), T.StructField("kept_pages", T.IntegerType()),
-       T.StructField("failed", T.BooleanType()), T.StructField("run_id", T.LongType()), T.StructField("bucket", T.IntegerType())]
+       T.StructField("failed", T.BooleanType()), T.StructField("run_id", T.LongType()), T.StructField("first_run", T.LongType())]
 )
 
 
-def _run_rows(spark: SparkSession, log_path: str, buckets: list[int], max_pages: int | None) -> DataFrame:
-    """Header row and record rows of all runs in the given buckets, recomputed from their whole delivery log."""
-    folders = [f"{log_path}/bucket={b}" for b in buckets]
+def _run_rows(spark: SparkSession, log_path: str, groups: list[int], max_pages: int | None) -> DataFrame:
+    """Header row and record rows of all runs in the given groups, recomputed from their whole delivery log."""
+    folders = [f"{log_path}/first_run={g}" for g in groups]
     log = spark.read.schema(LOG_SCHEMA).option("basePath", log_path).parquet(*folders)
-    responses = log.drop("bucket", "batch_id")
+    responses = log.drop("first_run", "batch_id")
     pages = feed.earliest_deliveries(responses, max_pages)
     prefix = feed.run_outcomes(responses, max_pages)
     records = feed.unnest(feed.kept_pages(pages, prefix))
@@ -79,16 +80,16 @@ def ingest_batch(batch: DataFrame, batch_id: int, output_dir: str, max_pages: in
     spark = batch.sparkSession
     log_path, snap_path = f"{output_dir}/deliveries", f"{output_dir}/snapshot"
     rows = batch.select(*[F.col(f.name).cast(f.dataType) for f in RESPONSE_SCHEMA]).where(F.col("run_id").isNotNull())
-    (rows.select("*", bucket_of_run(), F.lit(batch_id).cast("long").alias("batch_id"))
+    (rows.select("*", group_of_run(), F.lit(batch_id).cast("long").alias("batch_id"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch_id").parquet(log_path))
-    buckets = [r[0] for r in rows.select(bucket_of_run()).distinct().collect()]  # at most BUCKETS
-    if not buckets:
+     .partitionBy("first_run", "batch_id").parquet(log_path))
+    groups = [r[0] for r in rows.select(group_of_run()).distinct().collect()]  # one number for up to 16 runs of the batch
+    if not groups:
         return
-    out = _run_rows(spark, log_path, buckets, max_pages).select("*", bucket_of_run())
-    (out.repartition("run_id").sortWithinPartitions("bucket", "run_id", "page", "pos")
+    out = _run_rows(spark, log_path, groups, max_pages).select("*", group_of_run())
+    (out.repartition("run_id").sortWithinPartitions("first_run", "run_id", "page", "pos")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("ignoreNullFields", "false")
-     .partitionBy("bucket").json(snap_path))
+     .partitionBy("first_run").json(snap_path))
 
 
 def start_feed_stream(spark: SparkSession, source: str, output_dir: str, checkpoint: str,

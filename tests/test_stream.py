@@ -48,3 +48,17 @@ def test_stream_equals_batch_across_restart(spark):
     assert _records(feed_stream.read_snapshot(spark, out)) == expected
     outcomes = {r.run_id: r.failed for r in feed_stream.read_run_outcomes(spark, out).collect()}
     assert outcomes == {1: False, 2: True, 3: False}
+
+
+def test_old_runs_stay_untouched(spark):
+    out = f"{new_work_dir(spark, 't-stream')}/out"
+
+    def deliver(batch_id: int, *rows: tuple) -> dict[str, set[str]]:
+        feed_stream.ingest_batch(spark.createDataFrame(rows, SCHEMA), batch_id, out)
+        files = spark.read.schema(feed_stream.SNAPSHOT_SCHEMA).json(f"{out}/snapshot").inputFiles()
+        return {old: {f for f in files if f"first_run={old}/" in f} for old in (-16, 0, 16)}
+
+    first = deliver(0, (-1, 0, 200, _body("m"), T0), (15, 0, 200, _body("a"), T0), (16, 0, 200, _body("b"), T0))
+    second = deliver(1, (17, 0, 200, _body("c"), T0), (16, 1, 200, _body("d"), T0))
+    assert all(first.values()) and second[-16] == first[-16] and second[0] == first[0] and not second[16] & first[16]
+    assert _records(feed_stream.read_snapshot(spark, out)) == [(-1, 0, 0, "m"), (15, 0, 0, "a"), (16, 0, 0, "b"), (16, 1, 0, "d"), (17, 0, 0, "c")]
