@@ -3,9 +3,10 @@
 Two sets of similar size whose Jaccard similarity reaches the threshold differ in at most k
 elements. PartEnum deals the element domain into k + 1 parts (and some spare ones), so one
 part at least holds the same elements of both: a set's signatures are the hashes of its
-parts, one list for each band of set sizes, and every similar pair shares a signature.
+parts, one list for each band of set sizes, and every similar pair shares a signature. A few
+more parts make it share several ones, which texts with a common phrase rarely do.
 
-What shares a signature is then checked exactly:
+What shares as many signatures as a similar pair must is then checked exactly:
 
 * Documents with the same set are one node from the start.
 * A signature of two nodes gives that pair.
@@ -36,6 +37,7 @@ from dosewise.llm.text_arrays import gram_hashes, grams_by_text, hash_spans, mix
 from dosewise.session import new_work_dir, stage
 
 BAND_RATIO = 1.3  # of the largest and the smallest set size in a band
+MOST_SHARED = 8  # signatures that a pair is asked to share; three bits hold the number
 DEALS = 6  # how often a set with many empty parts is dealt anew
 ROWS_AT_ONCE = 500  # whose shingles a task holds in memory
 TEXT_BYTES = 1 << 18  # of texts that are split into shingles at once
@@ -78,13 +80,21 @@ def size_bands(largest: int, ratio: float = BAND_RATIO) -> np.ndarray:
 
 
 @lru_cache(maxsize=4096)
-def _parts(start: int, end: int, sim: Similarity) -> tuple[int, int]:
-    """(number of parts, spare parts) for pairs whose larger set has ``start`` to ``end`` elements."""
+def _parts(start: int, end: int, sim: Similarity) -> tuple[int, int, int]:
+    """(number of parts, how many may be empty, signatures that a similar pair shares at least) for
+    pairs whose larger set has ``start`` to ``end`` elements."""
     k = sim.differences(2 * end)
     if k == 0:
-        return 1, 0
+        return 1, 0, 1
     spare = math.ceil(1.1 * (k + 1) * math.exp(-sim.smallest_partner(start) / (k + 1)) + 2)
-    return k + 1 + spare, spare
+    shared = min(1 + (k + 1) // 12, MOST_SHARED)
+    return k + spare + shared, spare, shared
+
+
+def _tagged(hashes: np.ndarray, band: int, deal: int, shared: int) -> np.ndarray:
+    """Signatures whose lowest five bits tell ``shared`` - 1 and which band and deal they are counted with.
+    48 bits keep them apart well enough, and zeros compress."""
+    return (hashes >> np.uint64(16) & ~np.uint64(31)) | np.uint64((shared - 1) | (band % 2) << 3 | (deal % 2) << 4)
 
 
 @lru_cache(maxsize=4096)
@@ -95,10 +105,10 @@ def _range_starts(n: int) -> np.ndarray:
 def signatures(elements: np.ndarray, sim: Similarity, starts: np.ndarray) -> np.ndarray:
     """PartEnum signatures of one set of hashed elements.
 
-    Of n = k + 1 + spare parts, ``spare + 1`` at least are the same in both sets of a similar
-    pair, but they may be empty in both. Empty parts have no signature. A set with more than
-    ``spare`` empty parts therefore also takes part in the next deal, with other parts; its
-    partner does too if it has as many, and otherwise they share a part that isn't empty.
+    Of n = k + spare + shared parts, ``spare + shared`` at least are the same in both sets of a
+    similar pair, but they may be empty in both. Empty parts have no signature. A set with more
+    than ``spare`` empty parts therefore also takes part in the next deal, with other parts; its
+    partner does too if it has as many, and otherwise they share ``shared`` parts that aren't empty.
     A set that stays so sparse in all deals gets one common signature.
     """
     size = len(elements)
@@ -115,12 +125,13 @@ def signatures(elements: np.ndarray, sim: Similarity, starts: np.ndarray) -> np.
         for band in range(own, last + 1) if deal == 0 else again:
             tag = np.uint64((band << 40) | (deal << 32))
             if deal == DEALS:
-                out.append(mix(np.array([tag], dtype=np.uint64)))
+                out.append(_tagged(mix(np.array([tag], dtype=np.uint64)), band, deal, 1))
                 continue
-            n, spare = _parts(int(starts[band]), int(starts[band + 1]) - 1, sim)
+            n, spare, shared = _parts(int(starts[band]), int(starts[band + 1]) - 1, sim)
             cuts = np.append(np.searchsorted(dealt, _range_starts(n)), size)
             full = np.flatnonzero(cuts[1:] > cuts[:-1])
-            out.append(mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mix(tag + full.astype(np.uint64))))
+            hashes = mix((sums[cuts[full + 1]] - sums[cuts[full]]) ^ mix(tag + full.astype(np.uint64)))
+            out.append(_tagged(hashes, band, deal, shared))
             if n - len(full) > spare:
                 sparse.append(band)
         again = sparse
@@ -196,7 +207,8 @@ def _sign(k: int, percent: int):
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by (signature, node) to the pair of each two-node group, or (node, null) for
-    every node of a larger one. Between batches at most three nodes are carried over."""
+    every node of a larger one, with the signature's tag. Between batches at most three nodes are
+    carried over."""
     rest_s, rest_n = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
 
     def groups(s: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
@@ -206,9 +218,10 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.flatnonzero(np.concatenate([[True], s[1:] != s[:-1]])) if len(s) else np.empty(0, dtype=np.int64)
         count = np.diff(np.append(start, len(s)))
         pairs = start[count == 2]
-        crowded = np.unique(n[np.repeat(count > 2, count)])
+        crowded = np.flatnonzero(np.repeat(count > 2, count))
         b = pa.concat_arrays([pa.array(n[pairs + 1]), pa.nulls(len(crowded), pa.int64())])
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate([n[pairs], crowded])), b], names=["a", "b"])
+        a = np.concatenate([pairs, crowded])
+        return pa.RecordBatch.from_arrays([pa.array(n[a]), b, pa.array(s[a] & 31)], names=["a", "b", "tag"])
 
     for batch in batches:
         s = np.concatenate([rest_s, batch.column(0).to_numpy(zero_copy_only=False)])
@@ -227,6 +240,13 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield groups(rest_s, rest_n)
 
 
+def _likely_nodes(found: DataFrame, path: str) -> DataFrame:
+    """(a): the nodes that share as many signatures with others as a similar pair shares at least."""
+    nodes = found.select("a", "tag", "n").union(found.where("b is not null").select("b", "tag", "n"))
+    enough = F.sum("n") > F.col("tag").bitwiseAND(7)
+    return stage(nodes.groupBy("a", "tag").agg(enough.alias("enough")).where("enough").select("a").distinct(), path)
+
+
 def _name_texts(k: int):
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
@@ -255,14 +275,14 @@ def _rarity_slots(elements: np.ndarray) -> np.ndarray:
 
 def _rare_shingles(k: int, percent: int, rarity):
     """Rows (node, text) to the shingles that a similar set must share one of: the first ones from rare
-    to common, per band of the smaller set's size. ``reach`` is the largest partner that the
-    shingle's place still allows."""
+    to common, per band of the smaller set's size. ``own`` tells whether that is the set's own band, and
+    ``reach`` is the largest partner that the shingle's place still allows."""
     sim = Similarity(percent)
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = rarity.value
         for batch in _pieces(batches):
-            keys, places, sizes, nodes = [], [], [], []
+            keys, places, sizes, owns, nodes = [], [], [], [], []
             for node, elements in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1), k)):
                 size = len(elements)
                 order = np.lexsort((elements, counts[_rarity_slots(elements)]))
@@ -274,6 +294,7 @@ def _rare_shingles(k: int, percent: int, rarity):
                     keys.append(mix(elements[order[:prefix]] ^ mix(np.array([band], dtype=np.uint64))))
                     places.append(np.arange(prefix))
                     sizes.append(np.full(prefix, size))
+                    owns.append(np.full(prefix, band == own))
                     nodes.append(np.full(prefix, node))
             if not keys:
                 continue
@@ -281,7 +302,7 @@ def _rare_shingles(k: int, percent: int, rarity):
             reach = (size - place) * (100 + percent) // percent - size
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)), pa.array(place), pa.array(size), pa.array(reach),
-                 pa.array(np.concatenate(nodes))], names=["key", "place", "size", "reach", "node"])
+                 pa.array(np.concatenate(owns)), pa.array(np.concatenate(nodes))], names=["key", "place", "size", "reach", "own", "node"])
 
     return rare
 
@@ -355,11 +376,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     described = stage(docs.mapInArrow(_describe(shingle_words), "doc_id long, reader long, node long, n_shingles long"), f"{path}/described")
     # Signatures are worth more disk than a second look at the texts: they go straight into the shuffle.
     signed = docs.select("text").mapInArrow(_sign(shingle_words, percent), "signature long, node long")
-    found = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_candidates, "a long, b long")
-    found = stage(found.distinct(), f"{path}/candidates")
+    found = signed.repartition("signature").sortWithinPartitions("signature", "node").mapInArrow(_candidates, "a long, b long, tag long")
+    found = stage(found.groupBy("a", "b", "tag").agg(F.count(F.lit(1)).alias("n")), f"{path}/candidates")
+    likely = _likely_nodes(found, f"{path}/likely")
     # Crowded nodes are compared with each other below, so pairs of two of them are left to that.
-    crowd = found.where("b is null").select("a")
-    pairs = found.where("b is not null")
+    crowd = found.where("b is null").select("a").distinct().join(likely, "a", "left_semi")
+    pairs = (found.where("b is not null").select("a", "b").distinct().join(likely, "a", "left_semi")
+             .join(likely.select(F.col("a").alias("b")), "b", "left_semi").select("a", "b"))
     inside = pairs.join(crowd, "a", "left_semi").join(crowd.select(F.col("a").alias("b")), "b", "left_semi").select("a", "b")
     pairs = stage(pairs.join(inside, ["a", "b"], "left_anti"), f"{path}/pairs")
 
@@ -379,7 +402,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     counts[table.column(0).to_numpy()] = table.column(1).to_numpy()
     rarity = spark.sparkContext.broadcast(counts)
     rare = stage(rest.mapInArrow(_rare_shingles(shingle_words, percent, rarity),
-                                 "key long, place long, size long, reach long, node long"), f"{path}/rare")
+                                 "key long, place long, size long, reach long, own boolean, node long"), f"{path}/rare")
     shared = rare.groupBy("key").agg(F.min(F.struct("place", "node")).alias("typical"), F.count(F.lit(1)).alias("n")).where("n > 1")
     stars = (rare.join(shared.select("key", F.col("typical.node").alias("a")), "key").where("node <> a")
              .select("a", F.col("node").alias("b")).distinct())
@@ -391,6 +414,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     x, y = labelled.alias("x"), labelled.alias("y")
     across = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.node") < F.col("y.node"))
                      & (F.col("x.component") != F.col("y.component"))
+                     & (F.col("x.own") | F.col("y.own"))  # the band of the smaller set
                      & (F.col("x.size") <= F.col("y.reach")) & (F.col("y.size") <= F.col("x.reach")))
               .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     across = stage(across, f"{path}/across")

@@ -9,6 +9,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +72,21 @@ def test_near_duplicate_groups_equal_all_pairs(documents, texts, k, percent):
     assert found == {i: (len(sets[i]), group[i]) for i in range(len(texts))}
 
 
+def test_a_common_phrase_alone_makes_no_candidates(spark):
+    """Made-up texts: 60 with one phrase of 12 words in common, and a pair of near copies among them."""
+    rng = random.Random(8)
+    texts = [" ".join([*(f"w{rng.random()}" for _ in range(300)), *(f"phrase{i}" for i in range(12))]) for _ in range(60)]
+    texts.append(texts[0].replace("phrase5", "other"))
+    sim = near_duplicates.Similarity(80)
+    sets = list(near_duplicates.shingle_sets(pa.array(texts), 5))
+    rows = [(int(s), i) for i, x in enumerate(sets) for s in near_duplicates.signatures(x, sim, near_duplicates.size_bands(1 << 10)).view("int64")]
+    signed = spark.createDataFrame(rows, "signature long, node long").repartition("signature").sortWithinPartitions("signature", "node")
+    found = signed.mapInArrow(near_duplicates._candidates, "a long, b long, tag long").withColumn("n", F.lit(1))
+    likely = near_duplicates._likely_nodes(found, f"{new_work_dir(spark, 't-likely')}/likely")
+    nodes = {r["a"] for r in likely.collect()}
+    assert {0, 60} <= nodes and len(nodes) < 10
+
+
 def test_near_duplicates_keep_one_and_all_columns(documents):
     kept = near_duplicates.keep_one_of_each_group(documents)
     assert kept.columns == documents.columns
