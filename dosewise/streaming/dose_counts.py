@@ -1,51 +1,50 @@
 """Doses per day and facility municipality, up to date while records arrive.
 
 A dose is described by its record with the lowest arrival number, whenever that one is
-delivered. For each dose document the stream keeps where its dose counts now. A record that
-changes this gives two corrections: one dose less at the old place, one more at the new one.
-Repeated and later records change nothing. Corrections are summed up per place and stored by
-batch, so a batch that is replayed after a restart writes the same files, and anyone can read
-the current counts at any time.
+delivered. Every batch is first reduced to one record per dose document. Those that come before
+what earlier batches had of their document are stored as its new place, together with the old
+one. They give two corrections: one dose less at the old place, one more at the new one.
+Repeated and later records change nothing. Places and corrections are stored by batch, so a
+batch that is replayed after a restart writes the same files, and anyone can read the current
+counts at any time.
 
-The kept state grows with the documents. For very many of them, let Spark keep it on disk with
-``spark.sql.streaming.stateStore.providerClass`` set to its RocksDB provider.
+A batch reads the ids of the documents stored before it, and the places of its own documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dosewise.model import FLAT_SCHEMA, ORDER_COLUMN
-from dosewise.plans.analysis import dose_date
+from dosewise.plans.analysis import DOCUMENT, dose_date
 
+PLACE = "struct<place: long, dia: date, municipio: string>"
+PLACES = f"{DOCUMENT} string, now {PLACE}, before {PLACE}, batch_id long"
 COUNTS = "dia date, municipio string, doses long, batch_id long"
 
 
-def _move_dose(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The corrections that the new records of one document bring."""
-    old = state.get if state.exists else None
-    best = old
-    for part in records:
-        for place in zip(part["place"].tolist(), part["dia"].tolist(), part["municipio"].tolist()):
-            if best is None or place[0] < best[0]:
-                best = place
-    if best is old:
-        return
-    state.update(best)
-    if old is None or best[1:] != old[1:]:
-        moves = [(*best[1:], 1)] + ([] if old is None else [(*old[1:], -1)])
-        yield pd.DataFrame(moves, columns=["dia", "municipio", "doses"])
+def _write(rows: DataFrame, batch_id: int, path: str) -> None:
+    (rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(path))
 
 
 def _store(batch: DataFrame, batch_id: int, output_dir: str) -> None:
-    changes = batch.groupBy(F.col("dia").cast("date").alias("dia"), "municipio").agg(F.sum("doses").alias("doses")).where("doses <> 0")
-    (changes.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{output_dir}/changes"))
+    spark, path = batch.sparkSession, f"{output_dir}/places"
+    places = batch.groupBy(DOCUMENT).agg(F.min(F.struct("place", "dia", "municipio")).alias("now"))
+    if batch_id:
+        stored = spark.read.schema(PLACES).parquet(path).where(F.col("batch_id") < batch_id)
+        known = stored.join(batch.select(DOCUMENT).distinct(), DOCUMENT, "left_semi").groupBy(DOCUMENT).agg(F.min("now").alias("before"))
+        places = places.join(known, DOCUMENT, "left").where("before is null or now.place < before.place")
+    else:
+        places = places.withColumn("before", F.lit(None).cast(PLACE))
+    _write(places, batch_id, path)
+
+    moved = spark.read.schema(PLACES).parquet(path).where(F.col("batch_id") == batch_id)
+    gone = moved.where("before is not null").select("before.dia", "before.municipio", F.lit(-1).alias("doses"))
+    changes = (moved.select("now.dia", "now.municipio", F.lit(1).alias("doses")).unionByName(gone)
+               .groupBy("dia", "municipio").agg(F.sum("doses").alias("doses")).where("doses <> 0"))
+    _write(changes, batch_id, f"{output_dir}/changes")
 
 
 def start_dose_counts(spark: SparkSession, source: str, output_dir: str, checkpoint: str, files_per_batch: int | None = None,
@@ -55,13 +54,10 @@ def start_dose_counts(spark: SparkSession, source: str, output_dir: str, checkpo
     reader = spark.readStream.schema(FLAT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # Dates travel as text: pandas has no plain dates with nulls.
-    doses = reader.parquet(source).where("codigo_documento is not null").select(
-        "codigo_documento", F.col(ORDER_COLUMN).alias("place"), dose_date("data_vacina").cast("string").alias("dia"),
+    doses = reader.parquet(source).where(F.col(DOCUMENT).isNotNull()).select(
+        DOCUMENT, F.col(ORDER_COLUMN).alias("place"), dose_date("data_vacina").alias("dia"),
         F.col("codigo_municipio_estabelecimento").alias("municipio"))
-    moves = doses.groupBy("codigo_documento").applyInPandasWithState(
-        _move_dose, "dia string, municipio string, doses long", "place long, dia string, municipio string", "append", GroupStateTimeout.NoTimeout)
-    writer = moves.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda df, i: _store(df, i, output_dir))
+    writer = doses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda df, i: _store(df, i, output_dir))
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
 

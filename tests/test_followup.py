@@ -144,3 +144,11 @@ def test_live_counts_across_a_restart(spark, order):
             first.setdefault(r.codigo_documento, (r.dia, r.codigo_municipio_estabelecimento))
     want = {place: list(first.values()).count(place) for place in first.values()}
     assert {(r.dia, r.municipio): r.doses for r in dose_counts.read_dose_counts(spark, f"{work}/out").collect()} == want
+
+
+def test_live_counts_keep_no_state_document_by_document(spark):
+    work = new_work_dir(spark, "t-live")
+    edge_records(spark).coalesce(1).write.parquet(f"{work}/in")
+    query = dose_counts.start_dose_counts(spark, f"{work}/in", f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["numInputRows"] > 0 and not query.lastProgress["stateOperators"]
