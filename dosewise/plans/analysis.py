@@ -51,8 +51,10 @@ def description_conflicts(raw: DataFrame) -> DataFrame:
 
     ``mantida`` marks the description that a load keeps: that of the earliest record, where
     the patient side of a record goes before every facility side. A null description counts
-    as one. All tables are counted in one pass, and only the counts are compared.
+    as one. All tables are counted in one pass, and only the counts are compared. The earliest
+    records are plain numbers, one for each side, so that the counting needs no sort.
     """
+    sides = range(max(len(spec.roles) for spec in (*LOOKUPS, VACINA, UF, MUNICIPIO)))
     occurrences = [
         F.struct(F.lit(spec.name).alias("tabela"), F.col(role[0][1]).alias("codigo"),
                  F.col(role[1][1]).alias("descricao"), F.lit(rank).alias("rank"))
@@ -61,7 +63,9 @@ def description_conflicts(raw: DataFrame) -> DataFrame:
     ]
     counts = (raw.select(ORDER_COLUMN, F.inline(F.array(*occurrences))).where(F.col("codigo").isNotNull())
               .groupBy("tabela", "codigo", "descricao")
-              .agg(F.count(F.lit(1)).alias("ocorrencias"), F.min(F.struct("rank", ORDER_COLUMN)).alias("first")))
+              .agg(F.count(F.lit(1)).alias("ocorrencias"), *[F.min(F.when(F.col("rank") == i, F.col(ORDER_COLUMN))).alias(f"first_{i}") for i in sides]))
+    first = F.coalesce(*[F.when(F.col(f"first_{i}").isNotNull(), F.struct(F.lit(i).alias("rank"), F.col(f"first_{i}").alias("at"))) for i in sides])
+    counts = counts.withColumn("first", first)
     code = Window.partitionBy("tabela", "codigo")
     return (counts.withColumn("mantida", F.col("first") == F.min("first").over(code))
             .withColumn("n", F.count(F.lit(1)).over(code)).where("n > 1")

@@ -104,3 +104,8 @@ def test_no_records_give_no_rows(spark):
     for result in (analysis.correction_log(none), analysis.description_conflicts(none), analysis.daily_dose_trend(t["Aplicacao"]),
                    analysis.double_registered_doses(t["Aplicacao"]), analysis.vaccine_dropout(t["Aplicacao"], t["Vacina"])):
         assert result.isEmpty()
+
+
+def test_conflicts_are_counted_without_a_sort_of_all_occurrences(raw):
+    plan = analysis.description_conflicts(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
