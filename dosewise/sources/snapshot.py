@@ -19,16 +19,20 @@ from dosewise.functions.json import is_array, numbers_as_text
 from dosewise.model import RECORD_FIELDS, RECORD_SCHEMA
 
 ARRAY_SCHEMA = T.ArrayType(RECORD_SCHEMA)
+FILE_RECORDS = 200_000  # of a packed snapshot file
 
 
 def write_json_lines(records: DataFrame, path: str, order: Sequence[str] = ()) -> None:
     """Replace the snapshot at ``path`` with ``records``: every column, nulls too.
 
+    Every line repeats the field names, so the files are packed with gzip. As a packed file is read
+    by one task, none has more than ``FILE_RECORDS`` records.
     Rows are sorted by ``order`` within each file, which keeps files readable in arrival
     order without a global sort.
     """
     out = records.sortWithinPartitions(*order) if order else records
-    (out.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path))
+    (out.write.mode("overwrite").option("ignoreNullFields", "false").option("encoding", "UTF-8")
+     .option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).json(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

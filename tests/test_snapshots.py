@@ -102,3 +102,13 @@ def test_array_files_read_from_storage(spark, tmp_path):
     recs = snapshot.scan_array_files(files).collect()
     assert sorted(r.codigo_documento for r in recs) == ["d1", "d2"]
     assert snapshot.rejected_array_files(files).count() == 1
+
+
+def test_snapshot_files_are_packed_and_of_bounded_length(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "FILE_RECORDS", 100)
+    rows = spark.range(0, 250, 1, 1).select(F.col("id").alias("_ord"), F.lit("São José").alias("nome"))
+    path = f"{new_work_dir(spark, 't-snap')}/packed"
+    snapshot.write_json_lines(rows, path, ["_ord"])
+    back = snapshot.read_json_lines(spark, path, rows.schema)
+    assert len(back.inputFiles()) == 3 and all(f.endswith(".json.gz") for f in back.inputFiles())
+    assert _rows(back) == _rows(rows)
