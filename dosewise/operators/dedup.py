@@ -17,6 +17,7 @@ from dosewise.model import ORDER_COLUMN, RANK_COLUMN, ROLE_COLUMN, TableSpec
 from dosewise.operators.projection import conform_types, drop_null_keys, project_rename
 
 _RN = "__rn"
+_AT = "__at"
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = (ORDER_COLUMN,)) -> DataFrame:
@@ -29,8 +30,16 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]
 
 
 def dedup_keep_first(df: DataFrame, key: str, order: Sequence[str] = (ORDER_COLUMN,)) -> DataFrame:
-    """Drop rows with a null key, then keep the earliest whole row per key."""
-    return keep_first(drop_null_keys(df, key), [key], order)
+    """Drop rows with a null key, then keep the earliest whole row per key.
+
+    Only keys and places in the order are compared; whole rows are looked up afterwards. So no
+    task sorts all columns of the part of the input that it reads.
+    """
+    rows = drop_null_keys(df, key).withColumn(_AT, F.struct(*order))
+    first = keep_first(rows.select(key, _AT), [key], [_AT])
+    # Copies of a row share its place, and one of them stays. They are brought together before anything is sorted.
+    found = rows.repartition(key, _AT).join(first, [key, _AT], "left_semi")
+    return keep_first(found, [key, _AT], [_AT]).select(*df.columns)
 
 
 def union_roles(

@@ -54,3 +54,12 @@ def test_hot_key_keeps_one_row_per_task_before_the_shuffle(spark):
     df = spark.createDataFrame([(i, "hot" if i % 10 else f"k{i}") for i in range(1000)], "_ord long, k string")
     plan = dedup_keep_first(df, "k")._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_keep_first_deals_whole_rows_out_before_it_sorts_them(spark):
+    df = spark.createDataFrame([(2, "a", "late"), (1, "a", None), (1, "a", None), (3, None, "x"), (4, "", "y")], "_ord long, k string, v string")
+    found = dedup_keep_first(df, "k")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, "a", None), (4, "", "y")]
+    assert found.columns == df.columns
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert any("hashpartitioning(k#" in line and ", __at#" in line for line in plan.split("\n"))
